@@ -32,9 +32,9 @@ from pyspark.sql.types import DecimalType
 DEFAULT_ACCURACY = 10_000
 
 
-def _middle(vals: DataFrame, g: list[str], accuracy: int) -> DataFrame:
+def _middle(vals: DataFrame, g: list[str], accuracy: int, delta: float) -> DataFrame:
     """Per group: n, the two target ranks and the sketch bracket [lo, hi]."""
-    delta = 3.0 / accuracy
+    delta = min(max(delta, 0.0), 0.5)
     stats = vals.groupBy(*g).agg(
         F.count("_v").alias("_n"),
         F.percentile_approx("_v", [0.5 - delta, 0.5 + delta], accuracy).alias("_b"))
@@ -47,13 +47,19 @@ def _middle(vals: DataFrame, g: list[str], accuracy: int) -> DataFrame:
 
 def exact_group_median(df: DataFrame, group_cols: list[str], value_col: str,
                        out_col: str = "median", out_type: DecimalType = DecimalType(18, 4),
-                       accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                       accuracy: int = DEFAULT_ACCURACY, bracket: float | None = None
+                       ) -> DataFrame:
     """Exact median of ``value_col`` per group (mean of the two middle values when even).
 
     Null values are ignored; a group with no value has no row. A null group
     key forms no group. With ``group_cols=[]`` the result is one row holding
     the median of the whole column (no row when it is empty). The mean of the
     two middle values is rounded half away from zero to ``out_type``'s scale.
+
+    ``bracket`` is the half-width, in quantile units, of the band around the
+    middle that is ranked exactly; it defaults to three times the sketch's
+    relative error ``1/accuracy``. Narrower brackets rank fewer rows but send
+    more groups to the whole-histogram path.
     """
     g = list(group_cols)
     vals = df.select(*g, F.col(value_col).alias("_v")).where(F.col("_v").isNotNull())
@@ -63,7 +69,7 @@ def exact_group_median(df: DataFrame, group_cols: list[str], value_col: str,
         vals = vals.withColumn("_g", F.lit(0))
         g = ["_g"]
 
-    stats = _middle(vals, g, accuracy)
+    stats = _middle(vals, g, accuracy, 3.0 / accuracy if bracket is None else bracket)
     hist = vals.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c"))
     h = hist.join(stats, g)
 

@@ -66,6 +66,11 @@ def _extras(df: DataFrame, known: list[str]) -> list[str]:
     return [c for c in df.columns if c not in known]
 
 
+def _present(df: DataFrame, cols: list[str]) -> list[str]:
+    """``cols`` in order, skipping optional ones (such as loaded_at) the input lacks."""
+    return [c for c in cols if c in df.columns]
+
+
 # ----------------------------------------------------------------------------- customers
 
 def customer_fields(raw: DataFrame, tokens: tuple[str, ...] = MISSING_TOKENS,
@@ -92,7 +97,8 @@ def customer_fields(raw: DataFrame, tokens: tuple[str, ...] = MISSING_TOKENS,
 
 def customer_field_normalization(raw: DataFrame) -> DataFrame:
     """Cleaned fields of every raw customer record, keyed by line_no."""
-    return customer_fields(raw).select(*CUSTOMER_FIELD_COLUMNS)
+    fields = customer_fields(raw)
+    return fields.select(*_present(fields, CUSTOMER_FIELD_COLUMNS))
 
 
 def _latest_signup_first(date_col: Column) -> list[Column]:
@@ -118,7 +124,8 @@ def clean_customers(raw: DataFrame, tokens: tuple[str, ...] = MISSING_TOKENS,
     """The clean customer table: cleaned fields, one latest record per customer_id."""
     fields = customer_fields(raw, tokens, formats)
     kept = latest_per_key(fields, "customer_id", _latest_signup_first(F.col("signup_date")))
-    return kept.select(*CLEAN_CUSTOMER_COLUMNS, *_extras(kept, CLEAN_CUSTOMER_COLUMNS))
+    return kept.select(*_present(kept, CLEAN_CUSTOMER_COLUMNS),
+                       *_extras(kept, CLEAN_CUSTOMER_COLUMNS))
 
 
 # ----------------------------------------------------------------------------- orders
@@ -155,7 +162,8 @@ def order_fields(raw: DataFrame, tokens: tuple[str, ...] = MISSING_TOKENS,
 
 
 def order_field_normalization(raw: DataFrame) -> DataFrame:
-    return order_fields(raw).select(*ORDER_FIELD_COLUMNS)
+    fields = order_fields(raw)
+    return fields.select(*_present(fields, ORDER_FIELD_COLUMNS))
 
 
 def product_median_amounts(fields: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
@@ -224,5 +232,5 @@ def clean_orders(raw: DataFrame, tokens: tuple[str, ...] = MISSING_TOKENS,
     Orders are not deduplicated: a re-sent line is a separate line.
     """
     imputed = impute_amounts(order_fields(raw, tokens, formats), accuracy)
-    return imputed.select(*CLEAN_ORDER_COLUMNS,
+    return imputed.select(*_present(imputed, CLEAN_ORDER_COLUMNS),
                           *_extras(imputed, CLEAN_ORDER_COLUMNS + ["amount_source"]))
