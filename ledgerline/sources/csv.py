@@ -3,18 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from ledgerline.functions.text import MISSING_TOKENS
 from ledgerline.plans.cleaning import with_missing_as_null
 
+
+
+def _extract_schema(*text_cols: str) -> StructType:
+    """Text columns, then the record position and landing time."""
+    return StructType([StructField(c, StringType()) for c in text_cols]
+                      + [StructField("line_no", LongType()),
+                         StructField("loaded_at", TimestampType())])
+
+
 #: The order extract's columns: ids and fields stay text, so '007' stays '007'.
-ORDER_EXTRACT_SCHEMA = StructType.fromDDL(
-    "order_id STRING, customer_id STRING, product STRING, amount STRING, order_date STRING, "
-    "status STRING, line_no BIGINT, loaded_at TIMESTAMP")
-CUSTOMER_EXTRACT_SCHEMA = StructType.fromDDL(
-    "customer_id STRING, name STRING, email STRING, region STRING, signup_date STRING, "
-    "line_no BIGINT, loaded_at TIMESTAMP")
+ORDER_EXTRACT_SCHEMA = _extract_schema("order_id", "customer_id", "product", "amount",
+                                       "order_date", "status")
+CUSTOMER_EXTRACT_SCHEMA = _extract_schema("customer_id", "name", "email", "region",
+                                          "signup_date")
 
 
 def _check_file(spark: SparkSession, path: str) -> None:
