@@ -5,7 +5,8 @@ from ledgerline.functions.text import (
     normalize_email, is_valid_email, fill_unknown,
 )
 from ledgerline.functions.dates import (
-    SIGNUP_DATE_FORMATS, ORDER_DATE_FORMATS, parse_mixed_date, year_month,
+    SIGNUP_DATE_FORMATS, ORDER_DATE_FORMATS, parse_mixed_date, read_date_formats, in_date_range,
+    year_month,
 )
 from ledgerline.functions.status import STATUS_SPELLINGS, normalize_status
 from ledgerline.functions.amounts import AMOUNT_PATTERN, parse_amount, exact_sum_as_double

@@ -16,9 +16,12 @@ AMOUNT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 AMOUNT_TYPE = DecimalType(18, 4)
 
 
-def parse_amount(c: Column | str, dtype: DecimalType = AMOUNT_TYPE) -> Column:
+def parse_amount(c: Column | str, dtype: DecimalType = AMOUNT_TYPE, trimmed: bool = False
+                 ) -> Column:
     """Decimal amount from text; junk, non-finite and overflowing values become null."""
-    text = strip_unicode(F.col(c) if isinstance(c, str) else c)
+    text = F.col(c) if isinstance(c, str) else c
+    if not trimmed:
+        text = strip_unicode(text)
     return F.when(text.rlike(AMOUNT_PATTERN), text.try_cast(dtype))
 
 

@@ -34,19 +34,37 @@ def _shape(fmt: str) -> str:
     return "^" + "".join(out) + "$"
 
 
-def parse_mixed_date(c: Column | str, formats: tuple[str, ...] = ORDER_DATE_FORMATS) -> Column:
+def read_date_formats(c: Column | str, formats: tuple[str, ...] = ORDER_DATE_FORMATS,
+                      trimmed: bool = False) -> Column:
     """Date read by the first format that matches the whole trimmed text, else null.
 
     Each format is guarded by a shape regex, because Spark's lenient ``M`` and
     ``d`` also accept three digits and ``yyyy`` accepts signed five-digit years.
-    ``try_to_date`` then rejects impossible dates such as 31/02.
+    ``try_to_date`` then rejects impossible dates such as 31/02. The result is
+    not yet limited to :data:`MIN_DATE`..:data:`MAX_DATE` (see :func:`in_date_range`).
     """
-    text = strip_unicode(F.col(c) if isinstance(c, str) else c)
-    parsed = F.coalesce(*[
+    text = F.col(c) if isinstance(c, str) else c
+    if not trimmed:
+        text = strip_unicode(text)
+    return F.coalesce(*[
         F.when(text.rlike(_shape(fmt)), F.try_to_date(text, fmt)) for fmt in formats
     ])
-    return F.when(parsed.between(F.lit(MIN_DATE).cast("date"), F.lit(MAX_DATE).cast("date")),
-                  parsed)
+
+
+def in_date_range(c: Column | str) -> Column:
+    """The date when within :data:`MIN_DATE`..:data:`MAX_DATE`, else null."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.when(c.between(F.lit(MIN_DATE).cast("date"), F.lit(MAX_DATE).cast("date")), c)
+
+
+def parse_mixed_date(c: Column | str, formats: tuple[str, ...] = ORDER_DATE_FORMATS,
+                     trimmed: bool = False) -> Column:
+    """Date read by the first accepted format, within the supported range, else null.
+
+    For wide tables prefer staging :func:`read_date_formats` in its own column
+    and applying :func:`in_date_range` to it, so the parse runs once per row.
+    """
+    return in_date_range(read_date_formats(c, formats, trimmed))
 
 
 def year_month(c: Column | str) -> Column:

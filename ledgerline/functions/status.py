@@ -27,9 +27,10 @@ STATUSES = ("completed", "pending", "cancelled", "refunded")
 
 
 def normalize_status(c: Column | str, spellings: dict[str, str] = STATUS_SPELLINGS,
-                     default: str = DEFAULT_STATUS) -> Column:
+                     default: str = DEFAULT_STATUS, trimmed: bool = False) -> Column:
     """One of the four statuses, from a free-text status."""
-    key = F.lower(strip_unicode(F.col(c) if isinstance(c, str) else c))
+    text = F.col(c) if isinstance(c, str) else c
+    key = F.lower(text if trimmed else strip_unicode(text))
     by_status: dict[str, list[str]] = {}
     for spelling, status in spellings.items():
         by_status.setdefault(status, []).append(spelling)

@@ -32,12 +32,14 @@ def _clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_customers(_customers_raw(spark, data_dir))
 
 
-def _clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_orders(_orders_raw(spark, data_dir))
+def _order_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed recoverable order lines, stored once in a fresh run folder."""
+    layout = batch.Layout(new_run_dir(spark, "order_lines"))
+    return batch.order_lines_stage(spark, _orders_raw(spark, data_dir), layout, False)
 
 
-def _order_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.order_fields(_orders_raw(spark, data_dir))
+def _clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.clean_order_lines(_order_fields(spark, data_dir))
 
 
 def _enriched(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -106,7 +108,7 @@ def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     craw, oraw = _customers_raw(spark, data_dir), _orders_raw(spark, data_dir)
     return (quality.null_profile("customers", craw, cleaning.clean_customers(craw))
-            .unionByName(quality.null_profile("orders", oraw, cleaning.clean_orders(oraw))))
+            .unionByName(quality.null_profile("orders", oraw, _clean_orders(spark, data_dir))))
 
 
 def row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,8 +129,8 @@ def customer_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = _orders_raw(spark, data_dir)
-    return quality.order_quality_report(raw, cleaning.clean_orders(raw))
+    return quality.order_quality_report(_orders_raw(spark, data_dir),
+                                        _clean_orders(spark, data_dir))
 
 
 def load_batch_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -326,7 +328,7 @@ def report_json_records(spark: SparkSession, data_dir: str,
 
 # ----------------------------------------------------------------------------- views
 
-def _ranked_top(spark: SparkSession, data_dir: str) -> DataFrame:
+def ranked_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     enriched, customers = _enriched(spark, data_dir)
     return reports.ranked_top_customers(enriched, customers)
 
@@ -337,13 +339,13 @@ def revenue_month_range(spark: SparkSession, data_dir: str, start: str | None =
 
 
 def search_customers(spark: SparkSession, data_dir: str, term: str = "") -> DataFrame:
-    return views.search_customers(_ranked_top(spark, data_dir), term)
+    return views.search_customers(ranked_top_customers(spark, data_dir), term)
 
 
 def sort_customers(spark: SparkSession, data_dir: str, key: str = "total_spend",
                    direction: str | None = None) -> DataFrame:
-    return views.sort_customers(_ranked_top(spark, data_dir), key, direction)
+    return views.sort_customers(ranked_top_customers(spark, data_dir), key, direction)
 
 
 def formatted_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.formatted_top_customers(_ranked_top(spark, data_dir))
+    return views.formatted_top_customers(ranked_top_customers(spark, data_dir))

@@ -29,6 +29,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+#: Sketch accuracy used to bracket the middle for exact medians: the band
+#: ranked exactly holds about 0.6% of a group's values (fewer once duplicates
+#: are counted together), and smaller sketches keep the first pass cheap.
+BRACKET_ACCURACY = 1_000
+#: Sketch accuracy of approximate medians: rank error at most n/10,000.
 DEFAULT_ACCURACY = 10_000
 
 
@@ -47,7 +52,7 @@ def _middle(vals: DataFrame, g: list[str], accuracy: int, delta: float) -> DataF
 
 def exact_group_median(df: DataFrame, group_cols: list[str], value_col: str,
                        out_col: str = "median", out_type: DecimalType = DecimalType(18, 4),
-                       accuracy: int = DEFAULT_ACCURACY, bracket: float | None = None
+                       accuracy: int = BRACKET_ACCURACY, bracket: float | None = None
                        ) -> DataFrame:
     """Exact median of ``value_col`` per group (mean of the two middle values when even).
 
@@ -65,11 +70,11 @@ def exact_group_median(df: DataFrame, group_cols: list[str], value_col: str,
     vals = df.select(*g, F.col(value_col).alias("_v")).where(F.col("_v").isNotNull())
     for c in g:
         vals = vals.where(F.col(c).isNotNull())
+    delta = 3.0 / accuracy if bracket is None else bracket
     if not g:
-        vals = vals.withColumn("_g", F.lit(0))
-        g = ["_g"]
+        return _whole_column_median(vals, out_col, out_type, accuracy, delta)
 
-    stats = _middle(vals, g, accuracy, 3.0 / accuracy if bracket is None else bracket)
+    stats = _middle(vals, g, accuracy, delta)
     hist = vals.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c"))
     h = hist.join(stats, g)
 
@@ -100,8 +105,38 @@ def exact_group_median(df: DataFrame, group_cols: list[str], value_col: str,
         F.min(F.when(F.col("_cum") >= F.col("_k_hi"), F.col("_v"))).alias("_v_hi"))
 
     median = F.round((F.col("_v_lo") + F.col("_v_hi")) / F.lit(2), out_type.scale).cast(out_type)
-    out = picked.select(*g, median.alias(out_col))
-    return out.drop("_g") if g == ["_g"] else out
+    return picked.select(*g, median.alias(out_col))
+
+
+def _whole_column_median(vals: DataFrame, out_col: str, out_type: DecimalType, accuracy: int,
+                         delta: float) -> DataFrame:
+    """The same selection for a single group, with scalar subqueries instead of joins.
+
+    The bracket, the counts below and inside it, and the fallback decision are
+    one-row results used as constants, so no join on a constant key (which
+    would plan as a nested-loop join) is needed. Only the band is ranked in
+    one task.
+    """
+    vals = vals.withColumn("_g", F.lit(0))
+    stats = _middle(vals, ["_g"], accuracy, delta).drop("_g")
+    st = stats.select(F.struct("*")).scalar()
+    lo, hi, k_lo, k_hi = st["_lo"], st["_hi"], st["_k_lo"], st["_k_hi"]
+    hist = vals.groupBy("_v").agg(F.count(F.lit(1)).alias("_c"))
+    fit = hist.agg(
+        F.coalesce(F.sum(F.when(F.col("_v") < lo, F.col("_c"))), F.lit(0)).alias("_below"),
+        F.coalesce(F.sum(F.when(F.col("_v").between(lo, hi), F.col("_c"))), F.lit(0))
+         .alias("_inside")).select(F.struct("*")).scalar()
+    ok = F.coalesce((fit["_below"] < k_lo) & (fit["_below"] + fit["_inside"] >= k_hi),
+                    F.lit(False))
+    band = hist.where(~ok | F.col("_v").between(lo, hi))
+    w = Window.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = band.withColumn("_cum", F.sum("_c").over(w)
+                             + F.when(ok, fit["_below"]).otherwise(F.lit(0)))
+    picked = ranked.agg(
+        F.min(F.when(F.col("_cum") >= k_lo, F.col("_v"))).alias("_v_lo"),
+        F.min(F.when(F.col("_cum") >= k_hi, F.col("_v"))).alias("_v_hi"))
+    median = F.round((F.col("_v_lo") + F.col("_v_hi")) / F.lit(2), out_type.scale).cast(out_type)
+    return picked.where(F.col("_v_lo").isNotNull()).select(median.alias(out_col))
 
 
 def approx_group_median(df: DataFrame, group_cols: list[str], value_col: str,

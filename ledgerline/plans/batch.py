@@ -49,11 +49,26 @@ def clean_customers_stage(spark: SparkSession, raw: DataFrame, layout: Layout,
     return stored.read_table(spark, layout.customers_clean)
 
 
+def order_lines_stage(spark: SparkSession, raw: DataFrame, layout: Layout,
+                      resume: bool = True) -> DataFrame:
+    """Store the parsed, recoverable order lines once; return the stored table.
+
+    Median fills read the lines several times (counts, sketches, histograms);
+    reading them from a stored columnar table parses the extract once and
+    reads only the product and amount columns, and a lost executor never
+    re-parses the raw text.
+    """
+    path = layout.path("order_lines")
+    if not (resume and stored.is_complete(spark, path)):
+        stored.write_table(cleaning.order_fields(raw), path)
+    return stored.read_table(spark, path)
+
+
 def clean_orders_stage(spark: SparkSession, raw: DataFrame, layout: Layout,
                        resume: bool = True) -> DataFrame:
     """Store the clean order table and its cleaning report; return the stored table."""
     if not (resume and stored.is_complete(spark, layout.orders_clean)):
-        clean = cleaning.clean_orders(raw)
+        clean = cleaning.clean_order_lines(order_lines_stage(spark, raw, layout, resume))
         stored.write_table(clean, layout.orders_clean)
         stored.write_table(quality.order_quality_report(raw, stored.read_table(
             spark, layout.orders_clean)).coalesce(1), layout.path("order_quality_report"))

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ledgerline.functions.amounts import AMOUNT_TYPE, parse_amount
-from ledgerline.functions.dates import ORDER_DATE_FORMATS, SIGNUP_DATE_FORMATS, parse_mixed_date, year_month
+from ledgerline.functions.dates import (ORDER_DATE_FORMATS, SIGNUP_DATE_FORMATS, in_date_range,
+                                        parse_mixed_date, read_date_formats, year_month)
 from ledgerline.functions.status import normalize_status
-from ledgerline.functions.text import (MISSING_TOKENS, clean_text, fill_unknown, is_valid_email,
-                                       missing_to_null, normalize_email)
+from ledgerline.functions.text import (MISSING_TOKENS, blank_to_null, fill_unknown,
+                                       is_valid_email, missing_to_null, strip_unicode)
 from ledgerline.operators.dedup import latest_per_key
-from ledgerline.operators.median import DEFAULT_ACCURACY, approx_group_median, exact_group_median
+from ledgerline.operators.median import (BRACKET_ACCURACY, DEFAULT_ACCURACY, approx_group_median,
+                                         exact_group_median)
 
 CUSTOMER_REQUIRED = ("customer_id", "name", "email", "region", "signup_date")
 ORDER_REQUIRED = ("order_id", "customer_id", "product", "amount", "order_date", "status")
@@ -62,6 +64,22 @@ def with_sequence(df: DataFrame, seq: str = SEQ) -> DataFrame:
     return df.withColumn(seq, F.monotonically_increasing_id())
 
 
+def _staged_text(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Add ``_t_<col>``: the trimmed text of each column, computed once per row.
+
+    Later expressions read these columns instead of re-running the trim regex
+    in every branch; Catalyst keeps the stage because the regex is not cheap to
+    duplicate.
+    """
+    return df.withColumns({f"_t_{c}": strip_unicode(F.col(c)) for c in cols})
+
+
+def _with_date(df: DataFrame, src: str, dst: str, formats: tuple[str, ...]) -> DataFrame:
+    """Parse ``src`` (already trimmed) into ``dst`` once, then apply the range check."""
+    return (df.withColumn("_d", read_date_formats(src, formats, trimmed=True))
+              .withColumn(dst, in_date_range("_d")).drop("_d"))
+
+
 def _extras(df: DataFrame, known: list[str]) -> list[str]:
     return [c for c in df.columns if c not in known]
 
@@ -83,16 +101,15 @@ def customer_fields(raw: DataFrame, tokens: tuple[str, ...] = MISSING_TOKENS,
     accepted spellings. Ids are kept raw (missing as null).
     """
     require_columns(raw, CUSTOMER_REQUIRED, "customer extract")
-    df = with_missing_as_null(with_sequence(raw), tokens)
-    email = normalize_email("email")
-    cleaned = df.withColumns({
-        "name": clean_text("name"),
-        "email": email,
-        "region": fill_unknown(clean_text("region"), unknown),
-        "signup_date": parse_mixed_date("signup_date", formats),
-        "is_valid_email": is_valid_email(email),
-    })
-    return cleaned
+    text = ["name", "email", "region", "signup_date"]
+    df = _staged_text(with_missing_as_null(with_sequence(raw), tokens), text)
+    df = df.withColumns({
+        "name": blank_to_null("_t_name"),
+        "email": blank_to_null(F.lower(F.col("_t_email"))),
+        "region": fill_unknown(blank_to_null("_t_region"), unknown),
+    }).withColumn("is_valid_email", is_valid_email("email"))
+    df = _with_date(df, "_t_signup_date", "signup_date", formats)
+    return df.drop(*[f"_t_{c}" for c in text])
 
 
 def customer_field_normalization(raw: DataFrame) -> DataFrame:
@@ -153,12 +170,17 @@ def order_fields(raw: DataFrame, tokens: tuple[str, ...] = MISSING_TOKENS,
                  formats: tuple[str, ...] = ORDER_DATE_FORMATS) -> DataFrame:
     """Recoverable order lines with parsed fields, before any amount fill."""
     df = drop_unrecoverable_orders(raw, tokens)
-    return df.withColumns({
-        "product": clean_text("product"),
-        "amount": parse_amount(_amount_text(df)),
-        "order_date": parse_mixed_date("order_date", formats),
-        "status": normalize_status("status"),
-    }).withColumn("order_year_month", year_month("order_date"))
+    df = df.withColumn("amount", _amount_text(df))
+    text = ["product", "amount", "order_date", "status"]
+    df = _staged_text(df, text)
+    df = df.withColumns({
+        "product": blank_to_null("_t_product"),
+        "amount": parse_amount("_t_amount", trimmed=True),
+        "status": normalize_status("_t_status", trimmed=True),
+    })
+    df = _with_date(df, "_t_order_date", "order_date", formats)
+    return (df.withColumn("order_year_month", year_month("order_date"))
+              .drop(*[f"_t_{c}" for c in text]))
 
 
 def order_field_normalization(raw: DataFrame) -> DataFrame:
@@ -166,7 +188,7 @@ def order_field_normalization(raw: DataFrame) -> DataFrame:
     return fields.select(*_present(fields, ORDER_FIELD_COLUMNS))
 
 
-def product_median_amounts(fields: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+def product_median_amounts(fields: DataFrame, accuracy: int = BRACKET_ACCURACY) -> DataFrame:
     """Exact median amount per non-null product, over all statuses."""
     return exact_group_median(fields, ["product"], "amount", "median_amount", AMOUNT_TYPE,
                               accuracy)
@@ -191,7 +213,7 @@ def _fill_by_product(fields: DataFrame, medians: DataFrame) -> DataFrame:
                   .withColumn("_filled", F.coalesce(F.col("amount"), F.col("_pm"))))
 
 
-def global_median_amount(fields: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+def global_median_amount(fields: DataFrame, accuracy: int = BRACKET_ACCURACY) -> DataFrame:
     """One row: exact median of all amounts after the product fill (null if none)."""
     filled = _fill_by_product(fields, product_median_amounts(fields, accuracy))
     med = exact_group_median(filled, [], "_filled", "median_amount", AMOUNT_TYPE, accuracy)
@@ -205,7 +227,7 @@ def approx_global_median_amount(fields: DataFrame, accuracy: int = DEFAULT_ACCUR
     return filled.agg(F.percentile_approx("_filled", 0.5, accuracy).alias("approx_median"))
 
 
-def impute_amounts(fields: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+def impute_amounts(fields: DataFrame, accuracy: int = BRACKET_ACCURACY) -> DataFrame:
     """Recoverable lines with the final amount and the rule that supplied it.
 
     ``amount_source`` is 'given', 'product_median', 'global_median' or 'none'.
@@ -224,13 +246,23 @@ def impute_amounts(fields: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> DataF
                   .drop("_pm", "_filled"))
 
 
+def clean_order_lines(fields: DataFrame, accuracy: int = BRACKET_ACCURACY) -> DataFrame:
+    """The clean order table from parsed lines (see :func:`order_fields`).
+
+    Medians read the lines several times, so callers with large inputs should
+    pass stored lines (see ``plans.batch.order_lines_stage``) rather than a
+    lazily parsed extract.
+    """
+    imputed = impute_amounts(fields, accuracy)
+    return imputed.select(*_present(imputed, CLEAN_ORDER_COLUMNS),
+                          *_extras(imputed, CLEAN_ORDER_COLUMNS + ["amount_source"]))
+
+
 def clean_orders(raw: DataFrame, tokens: tuple[str, ...] = MISSING_TOKENS,
                  formats: tuple[str, ...] = ORDER_DATE_FORMATS,
-                 accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                 accuracy: int = BRACKET_ACCURACY) -> DataFrame:
     """The clean order table: one row per recoverable line, amounts filled by medians.
 
     Orders are not deduplicated: a re-sent line is a separate line.
     """
-    imputed = impute_amounts(order_fields(raw, tokens, formats), accuracy)
-    return imputed.select(*_present(imputed, CLEAN_ORDER_COLUMNS),
-                          *_extras(imputed, CLEAN_ORDER_COLUMNS + ["amount_source"]))
+    return clean_order_lines(order_fields(raw, tokens, formats), accuracy)

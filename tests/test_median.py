@@ -58,6 +58,10 @@ def test_global_median_and_empty_input(spark):
     df = spark.createDataFrame(rows, "g string, v decimal(18,4)")
     [row] = exact_group_median(df, [], "v", "m").collect()
     assert row.m == brute_median([v for _, v in rows if v is not None])
+    [narrow] = exact_group_median(df, [], "v", "m", bracket=0.0).collect()
+    assert narrow.m == row.m
+    pair = spark.createDataFrame([(Decimal(1),), (Decimal(2),)], "v decimal(18,4)")
+    assert exact_group_median(pair, [], "v", "m", bracket=0.0).collect()[0].m == Decimal("1.5")
     empty = df.where("v is null")
     assert exact_group_median(empty, [], "v", "m").collect() == []
 
