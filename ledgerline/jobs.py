@@ -38,8 +38,15 @@ def _order_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.order_lines_stage(spark, _orders_raw(spark, data_dir), layout, False)
 
 
+def _imputed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines with final amounts and their source; lines and medians stored first."""
+    layout = batch.Layout(new_run_dir(spark, "orders"))
+    return batch.imputed_lines(spark, _orders_raw(spark, data_dir), layout, False)
+
+
 def _clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_order_lines(_order_fields(spark, data_dir))
+    imputed = _imputed(spark, data_dir)
+    return imputed.select(*[c for c in cleaning.CLEAN_ORDER_COLUMNS if c in imputed.columns])
 
 
 def _enriched(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -71,7 +78,9 @@ def product_median_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def global_median_amount(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.global_median_amount(_order_fields(spark, data_dir))
+    layout = batch.Layout(new_run_dir(spark, "orders"))
+    lines = batch.order_lines_stage(spark, _orders_raw(spark, data_dir), layout, False)
+    return batch.median_stage(spark, lines, layout, False)[1]
 
 
 def approx_product_median_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,12 +92,11 @@ def approx_global_median_amount(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def impute_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    imputed = cleaning.impute_amounts(_order_fields(spark, data_dir))
-    return imputed.select("line_no", "amount", "amount_source")
+    return _imputed(spark, data_dir).select("line_no", "amount", "amount_source")
 
 
 def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.imputation_audit(cleaning.impute_amounts(_order_fields(spark, data_dir)))
+    return quality.imputation_audit(_imputed(spark, data_dir))
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,11 +64,39 @@ def order_lines_stage(spark: SparkSession, raw: DataFrame, layout: Layout,
     return stored.read_table(spark, path)
 
 
+def median_stage(spark: SparkSession, lines: DataFrame, layout: Layout,
+                 resume: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Store the exact product medians, then the global median after the product fill.
+
+    Both are small (one row per product, one row) and feed the fill as a
+    broadcast join and a constant; storing them means a retry never
+    recomputes a median.
+    """
+    pm_path, gm_path = layout.path("product_medians"), layout.path("global_median")
+    if not (resume and stored.is_complete(spark, pm_path)):
+        stored.write_table(cleaning.product_median_amounts(lines), pm_path)
+    pm = stored.read_table(spark, pm_path)
+    if not (resume and stored.is_complete(spark, gm_path)):
+        stored.write_table(cleaning.global_median_amount(lines, product_medians=pm).coalesce(1),
+                           gm_path)
+    return pm, stored.read_table(spark, gm_path)
+
+
+def imputed_lines(spark: SparkSession, raw: DataFrame, layout: Layout,
+                  resume: bool = True) -> DataFrame:
+    """Recoverable lines with final amounts and their source, from stored stages."""
+    lines = order_lines_stage(spark, raw, layout, resume)
+    pm, gm = median_stage(spark, lines, layout, resume)
+    return cleaning.impute_amounts(lines, product_medians=pm, global_median=gm)
+
+
 def clean_orders_stage(spark: SparkSession, raw: DataFrame, layout: Layout,
                        resume: bool = True) -> DataFrame:
     """Store the clean order table and its cleaning report; return the stored table."""
     if not (resume and stored.is_complete(spark, layout.orders_clean)):
-        clean = cleaning.clean_order_lines(order_lines_stage(spark, raw, layout, resume))
+        lines = order_lines_stage(spark, raw, layout, resume)
+        pm, gm = median_stage(spark, lines, layout, resume)
+        clean = cleaning.clean_order_lines(lines, product_medians=pm, global_median=gm)
         stored.write_table(clean, layout.orders_clean)
         stored.write_table(quality.order_quality_report(raw, stored.read_table(
             spark, layout.orders_clean)).coalesce(1), layout.path("order_quality_report"))

@@ -213,47 +213,58 @@ def _fill_by_product(fields: DataFrame, medians: DataFrame) -> DataFrame:
                   .withColumn("_filled", F.coalesce(F.col("amount"), F.col("_pm"))))
 
 
-def global_median_amount(fields: DataFrame, accuracy: int = BRACKET_ACCURACY) -> DataFrame:
+def _global_median_of(filled: DataFrame, accuracy: int) -> DataFrame:
+    return exact_group_median(filled, [], "_filled", "median_amount", AMOUNT_TYPE, accuracy)
+
+
+def global_median_amount(fields: DataFrame, accuracy: int = BRACKET_ACCURACY,
+                         product_medians: DataFrame | None = None) -> DataFrame:
     """One row: exact median of all amounts after the product fill (null if none)."""
-    filled = _fill_by_product(fields, product_median_amounts(fields, accuracy))
-    med = exact_group_median(filled, [], "_filled", "median_amount", AMOUNT_TYPE, accuracy)
+    pm = product_medians if product_medians is not None else product_median_amounts(fields, accuracy)
+    med = _global_median_of(_fill_by_product(fields, pm), accuracy)
     return fields.sparkSession.range(1).select(med.select("median_amount").scalar()
                                                .alias("median_amount"))
 
 
 def approx_global_median_amount(fields: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """One row: approximate median of all amounts after the exact product fill."""
-    filled = _fill_by_product(fields, product_median_amounts(fields, accuracy))
+    filled = _fill_by_product(fields, product_median_amounts(fields))
     return filled.agg(F.percentile_approx("_filled", 0.5, accuracy).alias("approx_median"))
 
 
-def impute_amounts(fields: DataFrame, accuracy: int = BRACKET_ACCURACY) -> DataFrame:
+def impute_amounts(fields: DataFrame, accuracy: int = BRACKET_ACCURACY,
+                   product_medians: DataFrame | None = None,
+                   global_median: DataFrame | None = None) -> DataFrame:
     """Recoverable lines with the final amount and the rule that supplied it.
 
     ``amount_source`` is 'given', 'product_median', 'global_median' or 'none'.
-    The global median is a scalar subquery: computed once, then used as a
-    constant by every task (no join, no broadcast of a table).
+    The global median enters as a scalar subquery: computed once, then used as
+    a constant by every task (no join). Precomputed (stored) medians can be
+    passed in; otherwise both are derived from ``fields``.
     """
-    filled = _fill_by_product(fields, product_median_amounts(fields, accuracy))
-    med = exact_group_median(filled, [], "_filled", "median_amount", AMOUNT_TYPE, accuracy)
-    global_median = med.select("median_amount").scalar()
+    pm = product_medians if product_medians is not None else product_median_amounts(fields, accuracy)
+    filled = _fill_by_product(fields, pm)
+    gm = global_median if global_median is not None else _global_median_of(filled, accuracy)
+    global_value = gm.select("median_amount").scalar()
     source = (F.when(F.col("amount").isNotNull(), F.lit("given"))
                .when(F.col("_pm").isNotNull(), F.lit("product_median"))
-               .when(global_median.isNotNull(), F.lit("global_median"))
+               .when(global_value.isNotNull(), F.lit("global_median"))
                .otherwise(F.lit("none")))
     return (filled.withColumn("amount_source", source)
-                  .withColumn("amount", F.coalesce(F.col("_filled"), global_median))
+                  .withColumn("amount", F.coalesce(F.col("_filled"), global_value))
                   .drop("_pm", "_filled"))
 
 
-def clean_order_lines(fields: DataFrame, accuracy: int = BRACKET_ACCURACY) -> DataFrame:
+def clean_order_lines(fields: DataFrame, accuracy: int = BRACKET_ACCURACY,
+                      product_medians: DataFrame | None = None,
+                      global_median: DataFrame | None = None) -> DataFrame:
     """The clean order table from parsed lines (see :func:`order_fields`).
 
     Medians read the lines several times, so callers with large inputs should
-    pass stored lines (see ``plans.batch.order_lines_stage``) rather than a
+    pass stored lines and stored medians (see ``plans.batch``) rather than a
     lazily parsed extract.
     """
-    imputed = impute_amounts(fields, accuracy)
+    imputed = impute_amounts(fields, accuracy, product_medians, global_median)
     return imputed.select(*_present(imputed, CLEAN_ORDER_COLUMNS),
                           *_extras(imputed, CLEAN_ORDER_COLUMNS + ["amount_source"]))
 

@@ -23,6 +23,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         raise FileNotFoundError(f"input table {name} not found at {path}") from exc
 
 
+def spread_small_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the cluster has task slots.
+
+    A raw extract written as one large row group is read by a single task, and
+    the row-wise parsing fused into the scan would then run on one core. Large
+    inputs arrive as many splits and pass through unchanged, so this adds a
+    shuffle only where it buys parallelism.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def require_rows(df: DataFrame, name: str) -> DataFrame:
     """Fail when an input has no rows (reads at most one row)."""
     if df.isEmpty():
@@ -35,7 +49,7 @@ def customer_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, ORDER_EXTRACT)
+    return spread_small_scan(read_table(spark, data_dir, ORDER_EXTRACT))
 
 
 def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

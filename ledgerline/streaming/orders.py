@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions.dates import ORDER_DATE_FORMATS, parse_mixed_date
 from ledgerline.plans import enrich, reports
+from ledgerline.plans.batch import Layout, median_stage
 from ledgerline.plans.cleaning import (CLEAN_ORDER_COLUMNS, impute_amounts, order_fields,
                                        unrecoverable, with_missing_as_null)
 from ledgerline.sources.stored import read_table, write_table
@@ -42,8 +43,10 @@ def rebuild(spark: SparkSession, out_dir: str, outputs: tuple[str, ...] = DERIVE
             customers: DataFrame | None = None, catalog: DataFrame | None = None) -> None:
     """Rebuild the derived tables from every stored line."""
     lines = read_table(spark, f"{out_dir}/lines").drop("batch_id")
-    clean = impute_amounts(lines).select(*CLEAN_ORDER_COLUMNS)
-    write_table(clean, f"{out_dir}/clean_orders")
+    medians = Layout(f"{out_dir}/medians")
+    pm, gm = median_stage(spark, lines, medians, resume=False)
+    clean = impute_amounts(lines, product_medians=pm, global_median=gm)
+    write_table(clean.select(*CLEAN_ORDER_COLUMNS), f"{out_dir}/clean_orders")
     if {"monthly_revenue", "category_performance"} & set(outputs):
         if customers is None or catalog is None:
             raise ValueError("revenue tables need the clean customers and the catalog")
