@@ -284,29 +284,15 @@ def regional_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row checking that monthly, category and regional revenue agree exactly."""
-    enriched, customers = _enriched(spark, data_dir)
-    done = reports.completed(enriched)
-    exact = F.coalesce(F.sum("amount"), F.lit(0))
-    monthly = (done.where(F.col("order_year_month").isNotNull())
-               .groupBy("order_year_month").agg(exact.alias("r")).agg(F.sum("r")).scalar())
-    category = (done.groupBy(F.coalesce(F.col("category"), F.lit("Unknown")))
-                .agg(exact.alias("r")).agg(F.sum("r")).scalar())
-    region = (enriched.groupBy(F.coalesce(F.col("region"), F.lit("Unknown")))
-              .agg(F.coalesce(F.sum(F.when(F.col("status") == "completed", F.col("amount"))),
-                              F.lit(0)).alias("r")).agg(F.sum("r")).scalar())
-    totals = done.agg(exact.alias("completed_revenue"),
-                      F.coalesce(F.sum(F.when(F.col("order_year_month").isNull(),
-                                              F.col("amount"))), F.lit(0)).alias("undated"))
-    m, c, r = (F.coalesce(x, F.lit(0)) for x in (monthly, category, region))
-    return totals.select(
-        F.col("completed_revenue").cast("double").alias("completed_revenue"),
-        F.col("undated").cast("double").alias("undated_revenue"),
-        m.cast("double").alias("monthly_total"), c.cast("double").alias("category_total"),
-        r.cast("double").alias("region_total"),
-        ((m + F.col("undated") == F.col("completed_revenue"))
-         & (c == F.col("completed_revenue")) & (r == F.col("completed_revenue")))
-        .alias("consistent"))
+    """One row checking that monthly, category and regional revenue agree exactly.
+
+    The enriched table is stored once; each total is then the exact sum over
+    that report's own grouping, read from the stored table.
+    """
+    enriched_dir = f"{new_run_dir(spark, 'reconciliation')}/enriched"
+    stored.write_table(_enriched(spark, data_dir)[0], enriched_dir)
+    enriched = stored.read_table(spark, enriched_dir)
+    return reports.revenue_reconciliation(enriched)
 
 
 def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -134,7 +134,10 @@ def load_batch_accounting(raw_orders: DataFrame, tokens: tuple[str, ...] = MISSI
     require_columns(raw_orders, ORDER_REQUIRED + ("loaded_at",), "order extract")
     df = with_missing_as_null(raw_orders, tokens)
     lost = unrecoverable(df)
-    return (df.groupBy(F.to_date(F.col("loaded_at")).alias("load_date"))
+    # UTC calendar day from epoch microseconds, whatever the session time zone is
+    day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("loaded_at")) / 86_400_000_000)
+                                .cast("int"))
+    return (df.groupBy(day.alias("load_date"))
               .agg(F.count(F.lit(1)).alias("rows_received"),
                    F.count_if(lost).alias("unrecoverable_rows"),
                    F.count_if(~lost & parse_mixed_date("order_date", formats).isNull())

@@ -194,6 +194,34 @@ def regional_analysis(enriched: DataFrame, customers: DataFrame) -> DataFrame:
             .orderBy("region"))
 
 
+# ----------------------------------------------------------------------------- checks
+
+def revenue_reconciliation(enriched: DataFrame) -> DataFrame:
+    """One row: completed revenue against the monthly, category and regional totals.
+
+    Each total sums that report's per-group exact sums, so the check fails if
+    a report drops or double-counts a group. Totals enter as scalar subqueries.
+    """
+    done = completed(enriched)
+    exact = F.coalesce(F.sum("amount"), F.lit(0))
+    monthly = (done.where(F.col("order_year_month").isNotNull())
+               .groupBy("order_year_month").agg(exact.alias("r")).agg(F.sum("r")).scalar())
+    category = (done.groupBy(_label("category")).agg(exact.alias("r"))
+                .agg(F.sum("r")).scalar())
+    region = _region_orders_and_revenue(enriched).agg(F.sum("_rev")).scalar()
+    totals = done.agg(exact.alias("completed"),
+                      F.coalesce(F.sum(F.when(F.col("order_year_month").isNull(),
+                                              F.col("amount"))), F.lit(0)).alias("undated"))
+    m, c, r = (F.coalesce(x, F.lit(0)) for x in (monthly, category, region))
+    return totals.select(
+        F.col("completed").cast("double").alias("completed_revenue"),
+        F.col("undated").cast("double").alias("undated_revenue"),
+        m.cast("double").alias("monthly_total"), c.cast("double").alias("category_total"),
+        r.cast("double").alias("region_total"),
+        ((m + F.col("undated") == F.col("completed")) & (c == F.col("completed"))
+         & (r == F.col("completed"))).alias("consistent"))
+
+
 # ----------------------------------------------------------------------------- suite
 
 def report_rows(enriched: DataFrame, customers: DataFrame) -> dict[str, DataFrame]:
