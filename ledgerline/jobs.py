@@ -190,6 +190,14 @@ def unmatched_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
                                           _catalog(spark, data_dir))
 
 
+def product_price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog list prices against the exact median order amount of each product."""
+    layout = batch.Layout(new_run_dir(spark, "orders"))
+    lines = batch.order_lines_stage(spark, _orders_raw(spark, data_dir), layout, False)
+    medians = batch.median_stage(spark, lines, layout, False)[0]
+    return enrich.product_price_drift(medians, _catalog(spark, data_dir))
+
+
 def duplicate_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.duplicate_product_names(_catalog(spark, data_dir))
 
@@ -249,6 +257,15 @@ def regional_churn_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("churn_rate", F.col("churned_customers") / F.col("customers")))
 
 
+def customer_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.customer_monthly_spend(_enriched(spark, data_dir)[0])
+
+
+def churn_by_signup_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    enriched, customers = _enriched(spark, data_dir)
+    return reports.churn_by_signup_cohort(customers, enriched)
+
+
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     enriched, customers = _enriched(spark, data_dir)
     return reports.top_customers(enriched, customers)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.amounts import parse_amount
 from ledgerline.operators.joins import broadcast_if_small, null_safe_anti_join, null_safe_left_join
 from ledgerline.plans.cleaning import with_missing_as_null
 
@@ -70,6 +71,25 @@ def unmatched_product_names(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     return null_safe_anti_join(per_product, names, "product", "product_name")
 
 
+def product_price_drift(product_medians: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per catalog row: its list price against the exact median amount ordered.
+
+    ``product_medians`` has one row per product name (see
+    ``cleaning.product_median_amounts``). The catalog price is read with the
+    same strict amount rule as order amounts, so junk prices are null.
+    ``price_ratio`` is median / list price, null when either is missing or the
+    price is not positive. Catalog rows whose name was never ordered keep a
+    null median.
+    """
+    cat = catalog_table(catalog).withColumn("list_price", parse_amount("unit_price"))
+    med = product_medians.select(F.col("product").alias("product_name"), "median_amount")
+    joined = cat.join(med, "product_name", "left")
+    ratio = F.when(F.col("list_price") > 0,
+                   (F.col("median_amount") / F.col("list_price")).cast("double"))
+    return joined.select("product_id", "product_name", "category", "list_price",
+                         "median_amount", ratio.alias("price_ratio"))
+
+
 def duplicate_product_names(catalog: DataFrame) -> DataFrame:
     """Catalog names listed more than once, with their product ids in ascending order."""
     cat = catalog_table(catalog).where(F.col("product_name").isNotNull())

@@ -120,6 +120,34 @@ def top_customers_by_region(enriched: DataFrame, n: int = TOP_N) -> DataFrame:
                          F.col("_spend").cast("double").alias("total_spend"))
 
 
+def customer_monthly_spend(enriched: DataFrame) -> DataFrame:
+    """Completed spend and order lines per (customer_id, month); null id is one customer.
+
+    The grain of cohort and retention analysis. Partial aggregation before the
+    shuffle keeps hot accounts to one row per task and month.
+    """
+    return (completed(enriched).where(F.col("order_year_month").isNotNull())
+            .groupBy("customer_id", "order_year_month")
+            .agg(exact_sum_as_double("amount").alias("total_spend"),
+                 F.count(F.lit(1)).alias("order_rows")))
+
+
+def churn_by_signup_cohort(customers: DataFrame, enriched: DataFrame,
+                           days: int = CHURN_DAYS) -> DataFrame:
+    """Per signup month of known customers: customers, churned customers and churn rate.
+
+    Customers without a readable signup date form the cohort with a null month.
+    """
+    flags = churn_flags(customers, enriched, days).where(F.col("customer_id").isNotNull())
+    cohort = customers.where(F.col("customer_id").isNotNull()).select(
+        "customer_id", F.date_format("signup_date", "yyyy-MM").alias("signup_month"))
+    joined = cohort.join(flags.select("customer_id", "churned"), "customer_id")
+    return (joined.groupBy("signup_month")
+            .agg(F.count(F.lit(1)).alias("customers"),
+                 F.count_if(F.col("churned")).alias("churned_customers"))
+            .withColumn("churn_rate", F.col("churned_customers") / F.col("customers")))
+
+
 # ----------------------------------------------------------------------------- categories
 
 def category_performance(enriched: DataFrame) -> DataFrame:

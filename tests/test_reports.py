@@ -128,3 +128,36 @@ def test_top_per_region(spark):
     got = top.where(F.col("region") == "North").orderBy("rank").collect()
     assert [r.customer_id for r in got] == [f"C{i}" for i in range(29, 9, -2)]
     assert [r.rank for r in got] == list(range(1, 11))
+
+
+def test_monthly_spend_and_cohorts(spark):
+    ref = D(2024, 6, 30)
+    orders, customers, catalog = tables(spark, [
+        o("1", "A", "w", 10, D(2024, 6, 1), "completed", 1),
+        o("2", "A", "w", 5, D(2024, 6, 9), "completed", 2),
+        o("3", "A", "w", 7, D(2024, 5, 9), "completed", 3),
+        o("4", None, "w", 1, D(2024, 5, 9), "completed", 4),
+        o("5", "B", "w", 3, ref, "pending", 5),
+    ], [("A", "a", None, "North", D(2023, 1, 5), False, 1),
+        ("B", "b", None, "North", D(2023, 1, 20), False, 2),
+        ("C", "c", None, "South", None, False, 3)], [("P1", "w", "Tools", "1")])
+    enriched = enrich.enrich_orders(orders, customers, catalog)
+    spend = {(r.customer_id, r.order_year_month): (r.total_spend, r.order_rows)
+             for r in reports.customer_monthly_spend(enriched).collect()}
+    assert spend == {("A", "2024-06"): (15.0, 2), ("A", "2024-05"): (7.0, 1),
+                     (None, "2024-05"): (1.0, 1)}
+    cohorts = {r.signup_month: (r.customers, r.churned_customers, r.churn_rate)
+               for r in reports.churn_by_signup_cohort(customers, enriched).collect()}
+    assert cohorts == {"2023-01": (2, 1, 0.5), None: (1, 1, 1.0)}
+
+
+def test_price_drift(spark):
+    medians = spark.createDataFrame([("w", Decimal("12.5")), ("v", Decimal("3"))],
+                                    "product string, median_amount decimal(18,4)")
+    catalog = spark.createDataFrame(
+        [("P1", "w", "Tools", "10"), ("P2", "v", "Bath", "call"), ("P3", "u", None, "4"),
+         ("P4", "w", "Tools", "0")], CATALOG)
+    got = {r.product_id: (r.median_amount, r.price_ratio)
+           for r in enrich.product_price_drift(medians, catalog).collect()}
+    assert got == {"P1": (Decimal("12.5"), 1.25), "P2": (Decimal("3"), None),
+                   "P3": (None, None), "P4": (Decimal("12.5"), None)}
