@@ -11,7 +11,7 @@ from ledgerline.plans.cleaning import with_missing_as_null
 
 CUSTOMER_ATTRIBUTES = ["name", "email", "region", "signup_date", "is_valid_email"]
 CATALOG_ATTRIBUTES = ["product_id", "product_name", "category", "unit_price"]
-#: The catalog is a bounded reference table; it is broadcast when it holds at
+#: The catalog is a bounded lookup table; it is broadcast when it holds at
 #: most this many rows (checked), and shuffle-joined otherwise.
 CATALOG_BROADCAST_ROWS = 1_000_000
 

@@ -1,15 +1,22 @@
 """Cleaning order lines as they land, and keeping revenue tables current.
 
-Each micro-batch is parsed by the cleaning rules (no row is filled yet) and
-stored under its batch id, with its counters (lines received, dropped,
-unparsed dates). Writing to a batch-id folder in overwrite mode makes a
-replayed batch replace its own output, so with the stream checkpoint every
-line is counted exactly once after any restart.
-
-Amount fills use medians over all lines received so far, so a later line can
-change the fill of an earlier one. After each batch the derived tables (clean
-orders and, if asked, monthly revenue and category performance) are rebuilt
-from the stored lines with the same batch operators; the medians read only the
+Each micro-batch is parsed by the cleaning rules and stored under its batch id,
+with its counters (lines received, dropped, unparsed dates). Writing to a
+batch-id folder in overwrite mode makes a replayed batch replace its own
+output, so with the stream checkpoint every line counts exactly once after any
+restart.
+
+A line's clean values are final when it lands, except for a missing amount:
+its fill is a median over every line received so far, so a later line can
+change it. The clean table is therefore kept in two parts:
+
+* ``clean/given/batch_id=N``: lines whose amount was given, written once;
+* ``clean/filled``: lines with a missing amount, re-filled after every batch
+  from the current medians (a small share of all lines).
+
+Monthly revenue and category performance are additive, so each batch also
+stores the exact partial sums of its given lines, and only the re-filled
+lines' partials are recomputed. The medians themselves are recomputed from the
 stored product and amount columns.
 """
 
@@ -20,13 +27,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions.dates import ORDER_DATE_FORMATS, parse_mixed_date
-from ledgerline.plans import enrich, reports
+from ledgerline.plans import enrich
 from ledgerline.plans.batch import Layout, median_stage
 from ledgerline.plans.cleaning import (CLEAN_ORDER_COLUMNS, impute_amounts, order_fields,
                                        unrecoverable, with_missing_as_null)
+from ledgerline.plans.reports import REVENUE_STATUS, UNKNOWN
 from ledgerline.sources.stored import read_table, write_table
 
-DERIVED = ("clean_orders", "monthly_revenue", "category_performance")
+REVENUE_TABLES = ("monthly_revenue", "category_performance")
 
 
 def _counters(batch: DataFrame, batch_id: int) -> DataFrame:
@@ -39,25 +47,79 @@ def _counters(batch: DataFrame, batch_id: int) -> DataFrame:
                    .alias("dates_unparsed"))
 
 
-def rebuild(spark: SparkSession, out_dir: str, outputs: tuple[str, ...] = DERIVED,
+def _monthly_parts(enriched: DataFrame) -> DataFrame:
+    done = enriched.where((F.col("status") == REVENUE_STATUS)
+                          & F.col("order_year_month").isNotNull())
+    return done.groupBy("order_year_month").agg(F.sum("amount").alias("rev"))
+
+
+def _category_parts(enriched: DataFrame) -> DataFrame:
+    done = enriched.where(F.col("status") == REVENUE_STATUS)
+    return (done.groupBy(F.coalesce(F.col("category"), F.lit(UNKNOWN)).alias("category"))
+            .agg(F.sum("amount").alias("rev"), F.count("amount").alias("n_amounts"),
+                 F.count("order_id").alias("n_orders")))
+
+
+_PARTS = {"monthly_revenue": _monthly_parts, "category_performance": _category_parts}
+
+
+def _write_parts(enriched: DataFrame, folder: str, outputs: tuple[str, ...]) -> None:
+    for name in outputs:
+        if name in _PARTS:
+            write_table(_PARTS[name](enriched).coalesce(1), f"{folder}/{name}")
+
+
+def _final_monthly(parts: DataFrame) -> DataFrame:
+    return (parts.groupBy("order_year_month")
+            .agg(F.coalesce(F.sum("rev"), F.lit(0)).cast("double").alias("total_revenue"))
+            .orderBy("order_year_month"))
+
+
+def _final_category(parts: DataFrame) -> DataFrame:
+    agg = parts.groupBy("category").agg(F.coalesce(F.sum("rev"), F.lit(0)).alias("_rev"),
+                                        F.sum("n_amounts").alias("_n"),
+                                        F.sum("n_orders").alias("number_of_orders"))
+    return (agg.select("category", F.col("_rev").cast("double").alias("total_revenue"),
+                       F.when(F.col("_n") > 0, F.col("_rev").cast("double") / F.col("_n"))
+                        .alias("average_order_value"),
+                       F.col("number_of_orders").cast("bigint").alias("number_of_orders"), "_rev")
+            .orderBy(F.col("_rev").desc(), F.col("category").asc()).drop("_rev"))
+
+
+def refresh(spark: SparkSession, out_dir: str, batch_id: int, outputs: tuple[str, ...],
             customers: DataFrame | None = None, catalog: DataFrame | None = None) -> None:
-    """Rebuild the derived tables from every stored line."""
+    """Bring the clean and revenue tables up to date after batch ``batch_id`` is stored."""
+    revenue = tuple(o for o in outputs if o in REVENUE_TABLES)
+    if revenue and (customers is None or catalog is None):
+        raise ValueError("revenue tables need the clean customers and the catalog")
     lines = read_table(spark, f"{out_dir}/lines").drop("batch_id")
-    medians = Layout(f"{out_dir}/medians")
-    pm, gm = median_stage(spark, lines, medians, resume=False)
-    clean = impute_amounts(lines, product_medians=pm, global_median=gm)
-    write_table(clean.select(*CLEAN_ORDER_COLUMNS), f"{out_dir}/clean_orders")
-    if {"monthly_revenue", "category_performance"} & set(outputs):
-        if customers is None or catalog is None:
-            raise ValueError("revenue tables need the clean customers and the catalog")
-        stored_clean = read_table(spark, f"{out_dir}/clean_orders")
-        enriched = enrich.enrich_orders(stored_clean, customers, catalog)
-        if "monthly_revenue" in outputs:
-            write_table(reports.monthly_revenue(enriched).coalesce(1),
-                        f"{out_dir}/monthly_revenue")
-        if "category_performance" in outputs:
-            write_table(reports.category_performance(enriched).coalesce(1),
-                        f"{out_dir}/category_performance")
+    pm, gm = median_stage(spark, lines, Layout(f"{out_dir}/medians"), resume=False)
+
+    given_dir = f"{out_dir}/clean/given/batch_id={batch_id}"
+    this_batch = read_table(spark, f"{out_dir}/lines/batch_id={batch_id}")
+    write_table(this_batch.where(F.col("amount").isNotNull()).select(*CLEAN_ORDER_COLUMNS),
+                given_dir)
+    filled = impute_amounts(lines.where(F.col("amount").isNull()), product_medians=pm,
+                            global_median=gm).select(*CLEAN_ORDER_COLUMNS)
+    write_table(filled, f"{out_dir}/clean/filled")
+
+    if revenue:
+        given = read_table(spark, given_dir)
+        _write_parts(enrich.enrich_orders(given, customers, catalog),
+                     f"{out_dir}/parts/given/batch_id={batch_id}", revenue)
+        refilled = read_table(spark, f"{out_dir}/clean/filled")
+        _write_parts(enrich.enrich_orders(refilled, customers, catalog),
+                     f"{out_dir}/parts/filled", revenue)
+        for name in revenue:
+            parts = _read_parts(spark, out_dir, name)
+            final = _final_monthly(parts) if name == "monthly_revenue" else _final_category(parts)
+            write_table(final.coalesce(1), f"{out_dir}/{name}")
+
+
+def _read_parts(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    given = (spark.read.option("recursiveFileLookup", True)
+             .parquet(f"{out_dir}/parts/given/*/{name}"))
+    return given.unionByName(read_table(spark, f"{out_dir}/parts/filled/{name}"))
 
 
 def start(spark: SparkSession, stream: DataFrame, out_dir: str, checkpoint_dir: str,
@@ -70,10 +132,9 @@ def start(spark: SparkSession, stream: DataFrame, out_dir: str, checkpoint_dir:
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        fields = order_fields(batch)
-        write_table(fields, f"{out_dir}/lines/batch_id={batch_id}")
+        write_table(order_fields(batch), f"{out_dir}/lines/batch_id={batch_id}")
         write_table(_counters(batch, batch_id), f"{out_dir}/counters/batch_id={batch_id}")
-        rebuild(spark, out_dir, outputs, customers, catalog)
+        refresh(spark, out_dir, batch_id, outputs, customers, catalog)
 
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -81,7 +142,9 @@ def start(spark: SparkSession, stream: DataFrame, out_dir: str, checkpoint_dir:
 
 
 def clean_orders(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_table(spark, f"{out_dir}/clean_orders")
+    """The current clean order table: given-amount lines plus re-filled lines."""
+    given = read_table(spark, f"{out_dir}/clean/given").drop("batch_id")
+    return given.unionByName(read_table(spark, f"{out_dir}/clean/filled"))
 
 
 def running_counts(spark: SparkSession, out_dir: str) -> DataFrame:

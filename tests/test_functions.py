@@ -56,7 +56,7 @@ def test_bad_dates_are_null(spark):
         == [None] * len(bad)
 
 
-def test_reference_date_spellings(spark):
+def test_three_order_date_spellings(spark):
     got = one_col(spark, ["2025-03-01", "01/03/2025", "03-01-2025"],
                   lambda c: parse_mixed_date(c, ORDER_DATE_FORMATS))
     assert got == [dt.date(2025, 3, 1)] * 3
