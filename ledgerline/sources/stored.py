@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerline.plans.reports import REPORTS
 
@@ -39,6 +40,30 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
         raise FileNotFoundError(f"no stored table at {path}") from exc
 
 
+def write_csv_table(df: DataFrame, path: str) -> None:
+    """Store a clean table as headered CSV: ISO dates, nulls as empty fields, text unpadded.
+
+    For hand-off to tools that read CSV; stages inside ledgerline use Parquet,
+    which keeps types.
+    """
+    write_table(df, path, "csv", header=True, dateFormat="yyyy-MM-dd",
+                timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+                ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, escape='"')
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a table stored by :func:`write_csv_table`, restoring each column's type.
+
+    Columns are read as text and cast with ``try_cast``, so a junk value
+    becomes null instead of failing the read; an empty text field is null.
+    """
+    text = spark.read.option("header", True).option("escape", '"').csv(path)
+    missing = [f.name for f in schema.fields if f.name not in text.columns]
+    if missing:
+        raise ValueError(f"stored table at {path} lacks column(s): {', '.join(missing)}")
+    return text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def write_reports(reports: dict[str, DataFrame], out_dir: str) -> None:
     """Store each report (with its ``position`` column) as ``<out_dir>/<name>``.
 

@@ -67,3 +67,18 @@ def test_json_records_keep_nulls_and_types(spark, scratch):
         stored.report_json_records(spark, scratch, "nope")
     with pytest.raises(FileNotFoundError):
         stored.report_json_records(spark, f"{scratch}/elsewhere", "top_customers")
+
+
+def test_clean_table_round_trips_through_csv(spark, scratch):
+    import datetime as dt
+    from decimal import Decimal
+    df = spark.createDataFrame(
+        [("O1", Decimal("12.5"), dt.date(2024, 7, 4), True, " keep "),
+         ("O2", None, None, False, None)],
+        "order_id string, amount decimal(18,4), order_date date, flag boolean, note string")
+    stored.write_csv_table(df, f"{scratch}/clean")
+    back = stored.read_csv_table(spark, f"{scratch}/clean", df.schema)
+    assert sorted(back.collect()) == sorted(df.collect())
+    texts = [open(os.path.join(f"{scratch}/clean", f), encoding="utf-8").read()
+             for f in os.listdir(f"{scratch}/clean") if f.endswith(".csv")]
+    assert any("2024-07-04" in t for t in texts)
