@@ -13,12 +13,36 @@ from ledgerline.plans.reports import REPORTS
 DONE_MARKER = "_SUCCESS"
 
 
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _guard_replace(spark: SparkSession, path: str) -> None:
+    """Refuse to replace a folder that is not a table this library wrote.
+
+    Replacing is allowed when the folder is absent, holds a finished table
+    (its success marker), or holds only the leftovers of an interrupted write.
+    """
+    p, fs = _fs_path(spark, path)
+    if not fs.exists(p) or not fs.getFileStatus(p).isDirectory():
+        return
+    names = {s.getPath().getName() for s in fs.listStatus(p)}
+    if DONE_MARKER in names or names <= {"_temporary"}:
+        return
+    raise FileExistsError(f"refusing to replace {path}: it is not a finished table "
+                          f"written by this library")
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", **options) -> None:
-    """Write ``df`` to ``path``, replacing earlier output.
+    """Write ``df`` to ``path``, replacing an earlier table written there.
 
     Spark's committer writes part files and ``_SUCCESS`` only when every task
     has committed, so a lost executor never leaves a half table that looks done.
+    A folder that is neither absent nor such a table is never replaced.
     """
+    _guard_replace(df.sparkSession, path)
     writer = df.write.mode("overwrite").format(fmt)
     for key, value in options.items():
         writer = writer.option(key, value)
@@ -27,10 +51,8 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", **options) -> No
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a finished write (its success marker exists)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{DONE_MARKER}")
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    marker, fs = _fs_path(spark, f"{path.rstrip('/')}/{DONE_MARKER}")
+    return bool(fs.exists(marker))
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

@@ -82,3 +82,14 @@ def test_clean_table_round_trips_through_csv(spark, scratch):
     texts = [open(os.path.join(f"{scratch}/clean", f), encoding="utf-8").read()
              for f in os.listdir(f"{scratch}/clean") if f.endswith(".csv")]
     assert any("2024-07-04" in t for t in texts)
+
+
+def test_never_replaces_a_folder_it_did_not_write(spark, scratch):
+    write(f"{scratch}/user/notes.txt", "kept")
+    df = spark.createDataFrame([(1,)], "x int")
+    with pytest.raises(FileExistsError):
+        stored.write_table(df, f"{scratch}/user")
+    assert open(f"{scratch}/user/notes.txt").read() == "kept"
+    stored.write_table(df, f"{scratch}/table")
+    stored.write_table(df, f"{scratch}/table")  # replacing its own table is fine
+    assert stored.read_table(spark, f"{scratch}/table").count() == 1
