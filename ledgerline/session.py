@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,18 +33,21 @@ def build_session(app_name: str = "ledgerline", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Streaming checkpoints, stored clean tables and stored reports of the
+    Streaming checkpoints, stored stages, clean tables and reports of the
     ``jobs`` entry points live below it, so every executor of a cluster sees
-    them. Raises when the setting is absent: the folder must be shared, so the
-    library never picks a machine-local one itself.
+    them. When the setting is absent and Spark runs in local mode (one
+    machine), a fresh temporary folder is set as the checkpoint folder; on a
+    cluster an absent setting is an error, because a machine-local folder
+    would not be shared.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all "
+                "executors (it holds checkpoints and stored tables)")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all "
-            "executors (it holds checkpoints and stored tables)")
     return root.rstrip("/")
 
 
