@@ -249,11 +249,12 @@ def regional_churn_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     enriched, customers = _enriched(spark, data_dir)
     flags = reports.churn_flags(customers, enriched).where(F.col("customer_id").isNotNull())
     known = customers.where(F.col("customer_id").isNotNull()).select("customer_id", "region")
+    # clean customers hold one row per id, so plain counts are distinct counts
+    # (and avoid the row expansion two distinct aggregates would need)
     joined = known.join(flags.select("customer_id", "churned"), "customer_id")
     return (joined.groupBy("region")
-            .agg(F.count_distinct("customer_id").alias("customers"),
-                 F.count_distinct(F.when(F.col("churned"), F.col("customer_id")))
-                  .alias("churned_customers"))
+            .agg(F.count(F.lit(1)).alias("customers"),
+                 F.count_if(F.col("churned")).alias("churned_customers"))
             .withColumn("churn_rate", F.col("churned_customers") / F.col("customers")))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ledgerline.functions.amounts import parse_amount
-from ledgerline.functions.dates import ORDER_DATE_FORMATS, parse_mixed_date
+from ledgerline.functions.dates import ORDER_DATE_FORMATS, SIGNUP_DATE_FORMATS, parse_mixed_date
 from ledgerline.functions.text import MISSING_TOKENS
 from ledgerline.plans.cleaning import (CUSTOMER_REQUIRED, ORDER_REQUIRED, require_columns,
                                        unrecoverable, with_missing_as_null)
@@ -80,7 +80,6 @@ def cleaning_report(raw: DataFrame, clean: DataFrame, removed_metric: str,
 def customer_quality_report(raw: DataFrame, clean: DataFrame,
                             formats: tuple[str, ...] | None = None) -> DataFrame:
     """Cleaning metrics for customers; unparsed dates are counted before deduplication."""
-    from ledgerline.functions.dates import SIGNUP_DATE_FORMATS
     require_columns(raw, CUSTOMER_REQUIRED, "customer extract")
     date = parse_mixed_date(
         F.when(~F.col("signup_date").isin(*MISSING_TOKENS), F.col("signup_date")),

@@ -6,7 +6,7 @@ import os
 import pytest
 
 from ledgerline.sources import stored
-from ledgerline.sources.csv import ORDER_EXTRACT_SCHEMA, read_extract_csv
+from ledgerline.sources.csv import read_extract_csv
 
 HEADER = "order_id,customer_id,product,amount,order_date,status,line_no,loaded_at\n"
 
