@@ -235,6 +235,114 @@ FULL JOIN region_revenue r USING (region)
 ORDER BY region
 """
 
+STATUS_DISTRIBUTION_SQL = """
+SELECT status, count(*) AS order_rows, count(DISTINCT order_id) AS orders
+FROM clean_orders GROUP BY status
+"""
+
+CUSTOMER_ORDER_SUMMARY_SQL = """
+SELECT customer_id, count(*) AS order_rows,
+       count(*) FILTER (WHERE status = 'completed') AS completed_rows,
+       CAST(coalesce(sum(amount) FILTER (WHERE status = 'completed'), 0) AS DOUBLE) AS completed_spend,
+       min(order_date) AS first_order_date, max(order_date) AS last_order_date
+FROM clean_orders GROUP BY customer_id
+"""
+
+ORPHAN_ORDER_LINES_SQL = """
+SELECT line_no, order_id, customer_id, status, amount, order_date FROM clean_orders o
+WHERE NOT EXISTS (SELECT 1 FROM clean_customers c WHERE c.customer_id IS NOT DISTINCT FROM o.customer_id)
+"""
+
+UNMATCHED_PRODUCT_NAMES_SQL = """
+SELECT product, count(*) AS order_rows, count(*) FILTER (WHERE status = 'completed') AS completed_rows
+FROM clean_orders o
+WHERE NOT EXISTS (SELECT 1 FROM catalog p WHERE p.product_name IS NOT DISTINCT FROM o.product)
+GROUP BY product
+"""
+
+DUPLICATE_PRODUCT_NAMES_SQL = """
+SELECT product_name, count(*) AS listings, list_sort(list(product_id)) AS product_ids
+FROM catalog WHERE product_name IS NOT NULL GROUP BY product_name HAVING count(*) > 1
+"""
+
+IMPUTATION_AUDIT_SQL = """
+SELECT amount_source, count(*) AS order_rows FROM impute_amounts GROUP BY amount_source
+"""
+
+MONTHLY_REVENUE_BY_CATEGORY_SQL = """
+SELECT order_year_month, coalesce(category, 'Unknown') AS category,
+       CAST(coalesce(sum(amount), 0) AS DOUBLE) AS total_revenue, count(order_id) AS number_of_orders
+FROM enrich_orders WHERE status = 'completed' AND order_year_month IS NOT NULL
+GROUP BY order_year_month, coalesce(category, 'Unknown')
+"""
+
+MONTHLY_REVENUE_BY_REGION_SQL = """
+SELECT order_year_month, coalesce(region, 'Unknown') AS region,
+       CAST(coalesce(sum(amount), 0) AS DOUBLE) AS total_revenue, count(order_id) AS number_of_orders
+FROM enrich_orders WHERE status = 'completed' AND order_year_month IS NOT NULL
+GROUP BY order_year_month, coalesce(region, 'Unknown')
+"""
+
+TOP_CUSTOMERS_BY_REGION_SQL = """
+SELECT region, rank, customer_id, name, total_spend FROM (
+  SELECT *, row_number() OVER (PARTITION BY region
+                               ORDER BY exact_spend DESC, customer_id ASC NULLS LAST) AS rank
+  FROM customer_spend) WHERE rank <= 10
+"""
+
+CHURNED_CUSTOMERS_SQL = """
+SELECT f.customer_id, c.name, c.region, l.last_completed_date
+FROM churn_flags f
+LEFT JOIN clean_customers c ON f.customer_id IS NOT DISTINCT FROM c.customer_id
+LEFT JOIN last_completed_order l ON f.customer_id IS NOT DISTINCT FROM l.customer_id
+WHERE f.churned
+"""
+
+REGIONAL_CHURN_SUMMARY_SQL = """
+SELECT c.region, count(DISTINCT c.customer_id) AS customers,
+       count(DISTINCT c.customer_id) FILTER (WHERE f.churned) AS churned_customers,
+       CAST(count(DISTINCT c.customer_id) FILTER (WHERE f.churned) AS DOUBLE)
+         / count(DISTINCT c.customer_id) AS churn_rate
+FROM clean_customers c JOIN churn_flags f ON c.customer_id = f.customer_id
+WHERE c.customer_id IS NOT NULL GROUP BY c.region
+"""
+
+CUSTOMER_VERSION_HISTORY_SQL = """
+SELECT v.customer_id, v.versions, v.first_line_no, v.last_line_no, c.line_no AS kept_line_no,
+       c.line_no = v.last_line_no AS kept_is_last
+FROM (SELECT customer_id, count(*) AS versions, min(line_no) AS first_line_no,
+             max(line_no) AS last_line_no
+      FROM customer_fields WHERE customer_id IS NOT NULL GROUP BY customer_id
+      HAVING count(*) > 1) v
+LEFT JOIN clean_customers c ON v.customer_id = c.customer_id
+"""
+
+_LOST = (f"({_missing('order_id')} IS NULL AND {_missing('customer_id')} IS NULL)")
+LOAD_BATCH_ACCOUNTING_SQL = f"""
+SELECT CAST(timezone('UTC', loaded_at) AS DATE) AS load_date, count(*) AS rows_received,
+       count(*) FILTER (WHERE {_LOST}) AS unrecoverable_rows,
+       count(*) FILTER (WHERE NOT {_LOST} AND {_date('order_date', False)} IS NULL) AS unparsed_dates,
+       count(*) FILTER (WHERE NOT {_LOST} AND (CASE WHEN regexp_full_match({_trim(_missing('amount'))}, '{_AMOUNT_RX}')
+            THEN TRY_CAST({_trim(_missing('amount'))} AS DECIMAL(18,4)) END) IS NULL) AS missing_amounts
+FROM order_extract GROUP BY CAST(timezone('UTC', loaded_at) AS DATE)
+"""
+
+ROW_ACCOUNTING_SQL = """
+SELECT 'customers' AS table_name, (SELECT count(*) FROM customer_extract) AS rows_before,
+       (SELECT count(*) FROM clean_customers) AS rows_after,
+       (SELECT count(*) FROM customer_extract) - (SELECT count(*) FROM clean_customers) AS rows_removed
+UNION ALL
+SELECT 'orders', (SELECT count(*) FROM order_extract), (SELECT count(*) FROM clean_orders),
+       (SELECT count(*) FROM order_extract) - (SELECT count(*) FROM clean_orders)
+"""
+
+UNPARSED_DATE_COUNT_SQL = """
+SELECT 'customers' AS table_name, count(*) FILTER (WHERE signup_date IS NULL) AS unparsed_dates
+FROM customer_fields
+UNION ALL
+SELECT 'orders', count(*) FILTER (WHERE order_date IS NULL) FROM order_fields
+"""
+
 # Shared steps, in dependency order.
 _STEPS = {
     "customer_fields": CUSTOMER_FIELDS_SQL,
@@ -284,6 +392,21 @@ _FINAL = {
     "region_order_count": "SELECT * FROM region_order_count",
     "region_revenue": "SELECT * FROM region_revenue",
     "regional_analysis": REGIONAL_ANALYSIS_SQL,
+    "status_distribution": STATUS_DISTRIBUTION_SQL,
+    "customer_order_summary": CUSTOMER_ORDER_SUMMARY_SQL,
+    "orphan_order_lines": ORPHAN_ORDER_LINES_SQL,
+    "unmatched_product_names": UNMATCHED_PRODUCT_NAMES_SQL,
+    "duplicate_product_names": DUPLICATE_PRODUCT_NAMES_SQL,
+    "imputation_audit": IMPUTATION_AUDIT_SQL,
+    "monthly_revenue_by_category": MONTHLY_REVENUE_BY_CATEGORY_SQL,
+    "monthly_revenue_by_region": MONTHLY_REVENUE_BY_REGION_SQL,
+    "top_customers_by_region": TOP_CUSTOMERS_BY_REGION_SQL,
+    "churned_customers": CHURNED_CUSTOMERS_SQL,
+    "regional_churn_summary": REGIONAL_CHURN_SUMMARY_SQL,
+    "customer_version_history": CUSTOMER_VERSION_HISTORY_SQL,
+    "load_batch_accounting": LOAD_BATCH_ACCOUNTING_SQL,
+    "row_accounting": ROW_ACCOUNTING_SQL,
+    "unparsed_date_count": UNPARSED_DATE_COUNT_SQL,
 }
 
 STATEMENT_NAMES = tuple(_FINAL)

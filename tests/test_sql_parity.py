@@ -15,12 +15,19 @@ CHECKED = ("customer_field_normalization", "clean_customers", "dedup_latest_cust
            "order_field_normalization", "product_median_amounts", "global_median_amount",
            "impute_amounts", "clean_orders", "enrich_orders", "monthly_revenue",
            "customer_spend", "churn_flags", "top_customers", "category_performance",
-           "regional_analysis")
+           "regional_analysis", "status_distribution", "customer_order_summary",
+           "orphan_order_lines", "unmatched_product_names", "duplicate_product_names",
+           "imputation_audit", "monthly_revenue_by_category", "monthly_revenue_by_region",
+           "top_customers_by_region", "churned_customers", "regional_churn_summary",
+           "customer_version_history", "load_batch_accounting", "row_accounting",
+           "unparsed_date_count")
 
 
 def canon(value):
     if isinstance(value, (float, decimal.Decimal)):
         return round(float(value), 6)
+    if isinstance(value, list):
+        return tuple(value)
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
