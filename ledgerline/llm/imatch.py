@@ -10,8 +10,9 @@ from ledgerline.llm.common import let, stored, words
 #: Shares of documents between which a term's document frequency must lie. The lower
 #: one bounds the lexicon: distinct terms per document, on average, over this share.
 BAND = (0.002, 0.2)
-#: One subset in two keeps a quarter of the lexicon, the others a sixteenth.
-RATES = (4, 16) * 8
+#: Every other subset keeps one lexicon term in 32, the rest one in 128: few terms each, so
+#: that an edit leaves some of them whole.
+RATES = (32, 128) * 8
 
 
 def with_next(docs: DataFrame, group_rows: int = 4000) -> DataFrame:
