@@ -2,10 +2,10 @@
 
 from ledgerline.operators.dedup import latest_per_key
 from ledgerline.operators.median import exact_group_median, approx_group_median
-from ledgerline.operators.joins import null_safe_left_join, null_safe_anti_join, broadcast_if_small
+from ledgerline.operators.joins import null_safe_left_join, null_safe_anti_join
 from ledgerline.operators.ranking import number_rows, top_n, top_n_per_group
 
 __all__ = [
     "latest_per_key", "exact_group_median", "approx_group_median", "null_safe_left_join",
-    "null_safe_anti_join", "broadcast_if_small", "number_rows", "top_n", "top_n_per_group",
+    "null_safe_anti_join", "number_rows", "top_n", "top_n_per_group",
 ]

@@ -1,25 +1,10 @@
-"""Joins where null keys match each other, and size-checked broadcasts."""
+"""Joins where null keys match each other."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Largest dimension table, in rows, that is ever shipped whole to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Larger tables are returned
-    unchanged, so the join falls back to a shuffle join (and adaptive execution
-    may still broadcast it if it turns out small at run time).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def null_safe_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                         right_cols: list[str] | None = None) -> DataFrame:

@@ -2,15 +2,17 @@
 
 Stages hand over through stored tables, never through lineage: the report
 stage reads the stored clean tables, so a rerun after a failure in the report
-stage restarts from them instead of cleaning again, and a lost executor only
+stage with the same input restarts from them instead of cleaning again, and a lost executor only
 recomputes tasks of the current stage.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.plans import cleaning, enrich, quality, reports
 from ledgerline.sources import stored
@@ -38,19 +40,44 @@ class Layout:
         return self.path("reports")
 
 
+def input_digest(*tables: DataFrame) -> str:
+    """Identifies the rows of the input tables, in any order: one pass over each."""
+    found = [df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+             for df in tables]
+    return ";".join(f"{rows}:{total}" for rows, total in found)
+
+
+def keep_stage(spark: SparkSession, path: str, digest: str | None,
+               build: Callable[[], DataFrame]) -> DataFrame:
+    """The table at ``path``, built again unless it was finished for the same input.
+
+    The digest beside the table is cleared before the table is replaced and set
+    after it is complete, so neither a stop nor a new input leaves a stale table
+    in use. Without a digest the table is always built.
+    """
+    mark = f"{path}_input"
+    known = stored.is_complete(spark, mark) and stored.read_table(spark, mark).first()[0]
+    if digest is None or known != digest or not stored.is_complete(spark, path):
+        def note(value: str) -> None:
+            stored.write_table(spark.range(1).select(F.lit(value).alias("digest")), mark)
+
+        note("")
+        stored.write_table(build(), path)
+        note(digest or "")
+    return stored.read_table(spark, path)
+
+
 def clean_customers_stage(spark: SparkSession, raw: DataFrame, layout: Layout,
-                          resume: bool = True) -> DataFrame:
+                          digest: str | None = None) -> DataFrame:
     """Store the clean customer table and its cleaning report; return the stored table."""
-    if not (resume and stored.is_complete(spark, layout.customers_clean)):
-        clean = cleaning.clean_customers(raw)
-        stored.write_table(clean, layout.customers_clean)
-        stored.write_table(quality.customer_quality_report(raw, stored.read_table(
-            spark, layout.customers_clean)).coalesce(1), layout.path("customer_quality_report"))
-    return stored.read_table(spark, layout.customers_clean)
+    clean = keep_stage(spark, layout.customers_clean, digest, lambda: cleaning.clean_customers(raw))
+    keep_stage(spark, layout.path("customer_quality_report"), digest,
+               lambda: quality.customer_quality_report(raw, clean).coalesce(1))
+    return clean
 
 
 def order_lines_stage(spark: SparkSession, raw: DataFrame, layout: Layout,
-                      resume: bool = True) -> DataFrame:
+                      digest: str | None = None) -> DataFrame:
     """Store the parsed, recoverable order lines once; return the stored table.
 
     Median fills read the lines several times (counts, sketches, histograms);
@@ -58,49 +85,43 @@ def order_lines_stage(spark: SparkSession, raw: DataFrame, layout: Layout,
     reads only the product and amount columns, and a lost executor never
     re-parses the raw text.
     """
-    path = layout.path("order_lines")
-    if not (resume and stored.is_complete(spark, path)):
-        stored.write_table(cleaning.order_fields(raw), path)
-    return stored.read_table(spark, path)
+    return keep_stage(spark, layout.path("order_lines"), digest, lambda: cleaning.order_fields(raw))
 
 
 def median_stage(spark: SparkSession, lines: DataFrame, layout: Layout,
-                 resume: bool = True) -> tuple[DataFrame, DataFrame]:
+                 digest: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Store the exact product medians, then the global median after the product fill.
 
-    Both are small (one row per product, one row) and feed the fill as a
-    broadcast join and a constant; storing them means a retry never
-    recomputes a median.
+    They feed the fill as a join and a constant; storing them means a retry
+    never recomputes a median.
     """
-    pm_path, gm_path = layout.path("product_medians"), layout.path("global_median")
-    if not (resume and stored.is_complete(spark, pm_path)):
-        stored.write_table(cleaning.product_median_amounts(lines), pm_path)
-    pm = stored.read_table(spark, pm_path)
-    if not (resume and stored.is_complete(spark, gm_path)):
-        stored.write_table(cleaning.global_median_amount(lines, product_medians=pm).coalesce(1),
-                           gm_path)
-    return pm, stored.read_table(spark, gm_path)
+    pm = keep_stage(spark, layout.path("product_medians"), digest,
+                    lambda: cleaning.product_median_amounts(lines))
+    gm = keep_stage(spark, layout.path("global_median"), digest,
+                    lambda: cleaning.global_median_amount(lines, product_medians=pm).coalesce(1))
+    return pm, gm
 
 
 def imputed_lines(spark: SparkSession, raw: DataFrame, layout: Layout,
-                  resume: bool = True) -> DataFrame:
+                  digest: str | None = None) -> DataFrame:
     """Recoverable lines with final amounts and their source, from stored stages."""
-    lines = order_lines_stage(spark, raw, layout, resume)
-    pm, gm = median_stage(spark, lines, layout, resume)
+    lines = order_lines_stage(spark, raw, layout, digest)
+    pm, gm = median_stage(spark, lines, layout, digest)
     return cleaning.impute_amounts(lines, product_medians=pm, global_median=gm)
 
 
 def clean_orders_stage(spark: SparkSession, raw: DataFrame, layout: Layout,
-                       resume: bool = True) -> DataFrame:
+                       digest: str | None = None) -> DataFrame:
     """Store the clean order table and its cleaning report; return the stored table."""
-    if not (resume and stored.is_complete(spark, layout.orders_clean)):
-        lines = order_lines_stage(spark, raw, layout, resume)
-        pm, gm = median_stage(spark, lines, layout, resume)
-        clean = cleaning.clean_order_lines(lines, product_medians=pm, global_median=gm)
-        stored.write_table(clean, layout.orders_clean)
-        stored.write_table(quality.order_quality_report(raw, stored.read_table(
-            spark, layout.orders_clean)).coalesce(1), layout.path("order_quality_report"))
-    return stored.read_table(spark, layout.orders_clean)
+    def build() -> DataFrame:
+        lines = order_lines_stage(spark, raw, layout, digest)
+        pm, gm = median_stage(spark, lines, layout, digest)
+        return cleaning.clean_order_lines(lines, product_medians=pm, global_median=gm)
+
+    clean = keep_stage(spark, layout.orders_clean, digest, build)
+    keep_stage(spark, layout.path("order_quality_report"), digest,
+               lambda: quality.order_quality_report(raw, clean).coalesce(1))
+    return clean
 
 
 def report_stage(spark: SparkSession, customers: DataFrame, orders: DataFrame,
@@ -131,6 +152,6 @@ def raw_to_reports(spark: SparkSession, customers_raw: DataFrame, orders_raw: Da
     cleaning.require_columns(orders_raw, cleaning.ORDER_REQUIRED, "order extract")
     cleaning.require_columns(catalog, ("product_id", "product_name", "category", "unit_price"),
                              "product catalog")
-    customers = clean_customers_stage(spark, customers_raw, layout)
-    orders = clean_orders_stage(spark, orders_raw, layout)
+    customers = clean_customers_stage(spark, customers_raw, layout, input_digest(customers_raw))
+    orders = clean_orders_stage(spark, orders_raw, layout, input_digest(orders_raw))
     return report_stage(spark, customers, orders, catalog, layout)

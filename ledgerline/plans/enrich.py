@@ -6,14 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.amounts import parse_amount
-from ledgerline.operators.joins import broadcast_if_small, null_safe_anti_join, null_safe_left_join
+from ledgerline.operators.joins import null_safe_anti_join, null_safe_left_join
 from ledgerline.plans.cleaning import with_missing_as_null
 
 CUSTOMER_ATTRIBUTES = ["name", "email", "region", "signup_date", "is_valid_email"]
 CATALOG_ATTRIBUTES = ["product_id", "product_name", "category", "unit_price"]
-#: The catalog is a bounded lookup table; it is broadcast when it holds at
-#: most this many rows (checked), and shuffle-joined otherwise.
-CATALOG_BROADCAST_ROWS = 1_000_000
 
 
 def catalog_table(catalog: DataFrame) -> DataFrame:
@@ -33,17 +30,14 @@ def join_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return null_safe_left_join(orders, right, "customer_id", "customer_id", CUSTOMER_ATTRIBUTES)
 
 
-def join_products(orders: DataFrame, catalog: DataFrame,
-                  broadcast_rows: int = CATALOG_BROADCAST_ROWS) -> DataFrame:
+def join_products(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each order with every catalog row of exactly its product name.
 
     A name listed k times yields k rows; an unmatched order keeps one row with
-    null catalog columns. The catalog is broadcast after a size check, which
-    also keeps the busiest product (a tenth of all lines) from forming a hot
-    shuffle partition.
+    null catalog columns. Spark broadcasts a catalog below its size threshold;
+    in a shuffle join adaptive execution splits the busiest product.
     """
-    cat = broadcast_if_small(catalog_table(catalog), broadcast_rows)
-    return null_safe_left_join(orders, cat, "product", "product_name", CATALOG_ATTRIBUTES)
+    return null_safe_left_join(orders, catalog_table(catalog), "product", "product_name", CATALOG_ATTRIBUTES)
 
 
 def enrich_orders(orders: DataFrame, customers: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -38,8 +38,8 @@ def null_profile(table_name: str, raw: DataFrame, clean: DataFrame) -> DataFrame
     cols = list(dict.fromkeys(raw.columns + clean.columns))
     b = before.unpivot([], [f"b_{c}" for c in raw.columns], "k", "nulls_before")
     a = after.unpivot([], [f"a_{c}" for c in clean.columns], "k", "nulls_after")
-    b = b.select(F.substring(F.col("k"), 3, 1000).alias("column_name"), "nulls_before")
-    a = a.select(F.substring(F.col("k"), 3, 1000).alias("column_name"), "nulls_after")
+    b = b.select(F.expr("substring(k, 3)").alias("column_name"), "nulls_before")
+    a = a.select(F.expr("substring(k, 3)").alias("column_name"), "nulls_after")
     out = b.join(a, "column_name", "full")
     order = F.array_position(F.array(*[F.lit(c) for c in cols]), F.col("column_name"))
     return (out.select(F.lit(table_name).alias("table_name"), "column_name",

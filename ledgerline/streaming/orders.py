@@ -93,7 +93,7 @@ def refresh(spark: SparkSession, out_dir: str, batch_id: int, outputs: tuple[str
     if revenue and (customers is None or catalog is None):
         raise ValueError("revenue tables need the clean customers and the catalog")
     lines = read_table(spark, f"{out_dir}/lines").drop("batch_id")
-    pm, gm = median_stage(spark, lines, Layout(f"{out_dir}/medians"), resume=False)
+    pm, gm = median_stage(spark, lines, Layout(f"{out_dir}/medians"))
 
     given_dir = f"{out_dir}/clean/given/batch_id={batch_id}"
     this_batch = read_table(spark, f"{out_dir}/lines/batch_id={batch_id}")

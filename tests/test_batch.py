@@ -49,6 +49,16 @@ def test_reports_from_stored_clean_tables_and_restart(spark, scratch):
     assert values["category_performance"] == values["regional_analysis"] == 20.0
 
 
+def test_new_input_replaces_the_tables_of_an_earlier_run(spark, scratch):
+    customers, orders, catalog = inputs(spark)
+    layout = batch.Layout(scratch)
+    revenue = lambda rows: sorted((r.row_key, r.value) for r in rows if r.report == "monthly_revenue")
+    one = batch.raw_to_reports(spark, customers, orders.where("line_no = 1"), catalog, layout).collect()
+    assert revenue(one) == [("2024-01", 10.0)]
+    both = batch.raw_to_reports(spark, customers, orders, catalog, layout).collect()
+    assert revenue(both) == [("2024-01", 10.0), ("2024-02", 10.0)]
+
+
 def test_inputs_are_checked_and_named(spark, scratch):
     customers, orders, catalog = inputs(spark)
     with pytest.raises(ValueError, match="order extract"):
