@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,6 +24,8 @@ ODD = re.compile(rf"(?<![\w@$])(?:[{LETTER}](?:[ ._*-][{LETTER}0134578@$!]){{2,}
                  rf"[{LETTER}0134578@$!]*)")
 WORD = re.compile(rf"[{LETTER}]+")
 PREFIXES = (4, 5, 6)
+#: Hash values of word traits.
+TRAITS = 1 << 22
 
 
 def letter_counts(docs: DataFrame) -> dict[str, int]:
@@ -76,22 +79,29 @@ def restored_words(text: str | None, read: Callable[[str], str]) -> set[str]:
     return set(WORD.findall(ODD.sub(lambda m: f" {read(m[0])} ", (text or "").lower())))
 
 
-def traits(word: str) -> list[str]:
-    return [word + "$", *(word[:n] for n in PREFIXES if len(word) >= n)]
+def traits(word: str) -> list[int]:
+    """Hashes of the word and of its first letters; -1 where the word is too short."""
+    parts = [word + "$", *(word[:n] if len(word) >= n else "" for n in PREFIXES)]
+    return [zlib.crc32(t.encode()) % TRAITS if t else -1 for t in parts]
 
 
-def figures(found: set[str], weights: dict[str, float], known: dict[str, float]) -> list[float]:
-    """What the weights of a text's words come to: sum, most, mean and size. ``known`` keeps word weights."""
-    total = most = 0.0
+def word_weights(found: set[str], weights: dict[int, float], known: dict[str, float]) -> list[float]:
+    """The weight of each word, that of its strongest trait; ``known`` keeps them between texts."""
+    out = []
     for w in found:
         v = known.get(w)
         if v is None:
             v = max((weights.get(t, 0.0) for t in traits(w)), default=0.0)
             if len(known) < 1_000_000:
                 known[w] = v
-        total += v
-        most = max(most, v)
-    return [total, most, total / math.sqrt(len(found) + 1), math.log1p(len(found)), 1.0]
+        out.append(v)
+    return out
+
+
+def figures(of_words: list[float]) -> list[float]:
+    """What the weights of a text's distinct words come to: sum, most, mean and size."""
+    n, total = len(of_words), float(sum(of_words))
+    return [total, float(max(of_words, default=0.0)), total / math.sqrt(n + 1), math.log1p(n), 1.0]
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -112,30 +122,35 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> dict:
         read = reader(counts)
         for pdf in batches:
             yield pd.DataFrame({"doc_id": pdf["doc_id"], "y": pdf["y"],
-                                "words": [sorted(restored_words(t, read)) for t in pdf["text"]]})
+                                "traits": [[t for w in sorted(restored_words(x, read)) for t in traits(w)]
+                                           for x in pdf["text"]]})
 
-    got = sample.mapInPandas(run, "doc_id long, y int, words array<string>").orderBy("doc_id").toPandas()
+    got = sample.mapInPandas(run, "doc_id long, y int, traits array<int>").orderBy("doc_id").toPandas()
     y = got["y"].to_numpy(int)
     fold = np.arange(len(got)) % 4
 
-    def weigh(use: np.ndarray) -> dict[str, float]:
-        seen: dict[str, list[int]] = {}
-        for ws, label in zip(got["words"][use], y[use]):
-            for t in {t for w in ws for t in traits(w)}:
-                seen.setdefault(t, [0, 0])[label] += 1
+    def weigh(use: np.ndarray) -> np.ndarray:
+        seen = np.zeros((2, TRAITS + 1), np.float32)
+        for t, label in zip(got["traits"][use], y[use]):
+            seen[label, np.unique(t)] += 1
         bad, good = max(1, int(y[use].sum())), max(1, int((1 - y[use]).sum()))
-        odds = {t: math.log((b + 0.1) / bad) - math.log((g + 1) / good) for t, (g, b) in seen.items() if b >= 4}
-        return {t: v for t, v in odds.items() if v > 1.5}
+        odds = np.log((seen[1] + 0.1) / bad) - np.log((seen[0] + 1) / good)
+        odds[(seen[1] < 4) | (odds <= 1.5)] = 0
+        odds[-1] = 0  # what is too short
+        return odds
 
     if len(set(y)) < 2:
         return {"counts": counts, "weights": {}, "by": [0, 0, 0, 0, -5.0 if not y.sum() else 5.0]}
     # Each quarter is measured with weights from the others, as unseen texts will be.
     x = np.zeros((len(got), 5))
     for k in range(4):
-        weights, known = weigh(fold != k), {}
+        weights = weigh(fold != k)
         for i in np.flatnonzero(fold == k):
-            x[i] = figures(set(got["words"].iloc[i]), weights, known)
-    return {"counts": counts, "weights": weigh(fold >= 0), "by": _logistic(x, y).tolist()}
+            own = np.asarray(got["traits"].iloc[i], np.int64).reshape(-1, 1 + len(PREFIXES))
+            x[i] = figures(weights[own].max(axis=1).tolist())
+    weights = weigh(fold >= 0)
+    return {"counts": counts, "weights": {int(t): float(weights[t]) for t in np.flatnonzero(weights)},
+            "by": _logistic(x, y).tolist()}
 
 
 def toxic_score(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS):
@@ -146,7 +161,7 @@ def toxic_score(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS):
         model, known = box.value, {}
         read, by = reader(model["counts"]), np.array(model["by"])
         for texts in batches:
-            x = np.array([figures(restored_words(t, read), model["weights"], known) for t in texts]).reshape(-1, 5)
+            x = np.array([figures(word_weights(restored_words(t, read), model["weights"], known)) for t in texts]).reshape(-1, 5)
             yield pd.Series(1 / (1 + np.exp(-np.clip(x @ by, -30, 30))))
 
     run.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
