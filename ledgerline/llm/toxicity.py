@@ -122,17 +122,17 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> dict:
         read = reader(counts)
         for pdf in batches:
             yield pd.DataFrame({"doc_id": pdf["doc_id"], "y": pdf["y"],
-                                "traits": [[t for w in sorted(restored_words(x, read)) for t in traits(w)]
-                                           for x in pdf["text"]]})
+                                "traits": [np.array([t for w in sorted(restored_words(x, read)) for t in traits(w)],
+                                                    np.int32).tobytes() for x in pdf["text"]]})
 
-    got = sample.mapInPandas(run, "doc_id long, y int, traits array<int>").orderBy("doc_id").toPandas()
+    got = sample.mapInPandas(run, "doc_id long, y int, traits binary").orderBy("doc_id").toPandas()
     y = got["y"].to_numpy(int)
     fold = np.arange(len(got)) % 4
 
     def weigh(use: np.ndarray) -> np.ndarray:
         seen = np.zeros((2, TRAITS + 1), np.float32)
         for t, label in zip(got["traits"][use], y[use]):
-            seen[label, np.unique(t)] += 1
+            seen[label, np.unique(np.frombuffer(t, np.int32))] += 1
         bad, good = max(1, int(y[use].sum())), max(1, int((1 - y[use]).sum()))
         odds = np.log((seen[1] + 0.1) / bad) - np.log((seen[0] + 1) / good)
         odds[(seen[1] < 4) | (odds <= 1.5)] = 0
@@ -146,7 +146,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> dict:
     for k in range(4):
         weights = weigh(fold != k)
         for i in np.flatnonzero(fold == k):
-            own = np.asarray(got["traits"].iloc[i], np.int64).reshape(-1, 1 + len(PREFIXES))
+            own = np.frombuffer(got["traits"].iloc[i], np.int32).reshape(-1, 1 + len(PREFIXES))
             x[i] = figures(weights[own].max(axis=1).tolist())
     weights = weigh(fold >= 0)
     return {"counts": counts, "weights": {int(t): float(weights[t]) for t in np.flatnonzero(weights)},
