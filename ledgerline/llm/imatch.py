@@ -15,14 +15,14 @@ BAND = (0.002, 0.2)
 RATES = (32, 128) * 8
 
 
-def with_next(docs: DataFrame, group_rows: int = 4000) -> DataFrame:
+def with_next(docs: DataFrame) -> DataFrame:
     """(doc_id, text, next_text): the text of the next lower id; the lowest id is followed by the highest.
 
-    Ids are cut into ranges at approximate quantiles. The first row of each range
-    is also sent to the range before it, so that each range is complete in itself.
+    Ids are cut into ranges at approximate quantiles, four per shuffle partition, so the
+    driver's list of ranges depends on the session and not on the table. The first row of
+    each range is also sent to the range before it, so that each range is complete in itself.
     """
-    n = docs.count()
-    wanted = max(1, n // group_rows)
+    wanted = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = docs.agg(F.percentile_approx("doc_id", [i / wanted for i in range(1, wanted)] or [0.5],
                                         10 * wanted + 1000)).first()[0] or [0]
     cuts = sorted(set(cuts)) or [0]
