@@ -33,7 +33,12 @@ def _clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _order_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed recoverable order lines, stored once in a fresh run folder."""
+    """Parsed recoverable order lines, missing amounts not filled, for jobs that report no amount."""
+    return cleaning.order_fields(_orders_raw(spark, data_dir))
+
+
+def _stored_order_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed order lines stored once in a fresh run folder, for jobs that read them several times."""
     layout = batch.Layout(new_run_dir(spark, "order_lines"))
     return batch.order_lines_stage(spark, _orders_raw(spark, data_dir), layout, False)
 
@@ -49,6 +54,11 @@ def _clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return imputed.select(*[c for c in cleaning.CLEAN_ORDER_COLUMNS if c in imputed.columns])
 
 
+def _with_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean orders with their catalog rows, for reports that use no customer column."""
+    return enrich.join_products(_clean_orders(spark, data_dir), _catalog(spark, data_dir))
+
+
 def _enriched(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     customers = _clean_customers(spark, data_dir)
     orders = _clean_orders(spark, data_dir)
@@ -74,7 +84,7 @@ def drop_unrecoverable_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_median_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.product_median_amounts(_order_fields(spark, data_dir))
+    return cleaning.product_median_amounts(_stored_order_fields(spark, data_dir))
 
 
 def global_median_amount(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +98,7 @@ def approx_product_median_amounts(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def approx_global_median_amount(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.approx_global_median_amount(_order_fields(spark, data_dir))
+    return cleaning.approx_global_median_amount(_stored_order_fields(spark, data_dir))
 
 
 def impute_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +156,7 @@ def load_batch_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.status_distribution(_clean_orders(spark, data_dir))
+    return quality.status_distribution(_order_fields(spark, data_dir))
 
 
 def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,10 +170,9 @@ def customer_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    customers = _clean_customers(spark, data_dir)
-    with_customers = enrich.join_customers(_clean_orders(spark, data_dir), customers)
-    return quality.unmatched_audit(with_customers,
-                                   enrich.join_products(with_customers, _catalog(spark, data_dir)))
+    orders = _order_fields(spark, data_dir)
+    return quality.unmatched_audit(enrich.join_customers(orders, _clean_customers(spark, data_dir)),
+                                   enrich.join_products(orders, _catalog(spark, data_dir)))
 
 
 # ----------------------------------------------------------------------------- joins
@@ -186,7 +195,7 @@ def orphan_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich.unmatched_product_names(_clean_orders(spark, data_dir),
+    return enrich.unmatched_product_names(_order_fields(spark, data_dir),
                                           _catalog(spark, data_dir))
 
 
@@ -205,11 +214,11 @@ def duplicate_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------------------- reports
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.monthly_revenue(_enriched(spark, data_dir)[0])
+    return reports.monthly_revenue(_with_products(spark, data_dir))
 
 
 def monthly_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.monthly_revenue_by(_enriched(spark, data_dir)[0], "category")
+    return reports.monthly_revenue_by(_with_products(spark, data_dir), "category")
 
 
 def monthly_revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,22 +232,22 @@ def customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reference_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.reference_date(_enriched(spark, data_dir)[0])
+    return reports.reference_date(_order_fields(spark, data_dir))
 
 
 def last_completed_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.last_completed_order(_enriched(spark, data_dir)[0])
+    return reports.last_completed_order(_order_fields(spark, data_dir))
 
 
 def churn_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    enriched, customers = _enriched(spark, data_dir)
-    return reports.churn_flags(customers, enriched).select("customer_id", "churned")
+    flags = reports.churn_flags(_clean_customers(spark, data_dir), _order_fields(spark, data_dir))
+    return flags.select("customer_id", "churned")
 
 
 def churned_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churned known customers with name, region and last completed order date."""
-    enriched, customers = _enriched(spark, data_dir)
-    flags = reports.churn_flags(customers, enriched).where(F.col("churned"))
+    customers = _clean_customers(spark, data_dir)
+    flags = reports.churn_flags(customers, _order_fields(spark, data_dir)).where(F.col("churned"))
     people = customers.select("customer_id", "name", "region")
     out = null_safe_left_join(flags, people, "customer_id", "customer_id", ["name", "region"])
     return out.select("customer_id", "name", "region", "last_completed_date")
@@ -246,8 +255,8 @@ def churned_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regional_churn_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known customers and churned customers per clean region."""
-    enriched, customers = _enriched(spark, data_dir)
-    flags = reports.churn_flags(customers, enriched).where(F.col("customer_id").isNotNull())
+    customers = _clean_customers(spark, data_dir)
+    flags = reports.churn_flags(customers, _order_fields(spark, data_dir)).where(F.col("customer_id").isNotNull())
     known = customers.where(F.col("customer_id").isNotNull()).select("customer_id", "region")
     # clean customers hold one row per id, so plain counts are distinct counts
     # (and avoid the row expansion two distinct aggregates would need)
@@ -259,17 +268,15 @@ def regional_churn_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.customer_monthly_spend(_enriched(spark, data_dir)[0])
+    return reports.customer_monthly_spend(_with_products(spark, data_dir))
 
 
 def churn_by_signup_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    enriched, customers = _enriched(spark, data_dir)
-    return reports.churn_by_signup_cohort(customers, enriched)
+    return reports.churn_by_signup_cohort(_clean_customers(spark, data_dir), _order_fields(spark, data_dir))
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    enriched, customers = _enriched(spark, data_dir)
-    return reports.top_customers(enriched, customers)
+    return reports.top_customers(_enriched(spark, data_dir)[0])
 
 
 def top_customers_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,7 +284,7 @@ def top_customers_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.category_performance(_enriched(spark, data_dir)[0])
+    return reports.category_performance(_with_products(spark, data_dir))
 
 
 def region_customer_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,7 +296,8 @@ def approx_region_customer_count(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def region_order_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.region_order_count(_enriched(spark, data_dir)[0])
+    return reports.region_order_count(enrich.enrich_orders(
+        _order_fields(spark, data_dir), _clean_customers(spark, data_dir), _catalog(spark, data_dir)))
 
 
 def region_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -331,6 +339,8 @@ def raw_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_json_records(spark: SparkSession, data_dir: str,
                         report: str = "top_customers") -> DataFrame:
     """Build and store the reports, then serve one of them as JSON records."""
+    if report not in reports.REPORTS:
+        raise ValueError(f"unknown report {report!r}; expected one of {', '.join(reports.REPORTS)}")
     layout = batch.Layout(new_run_dir(spark, "report_json"))
     customers = _clean_customers(spark, data_dir)
     orders = _clean_orders(spark, data_dir)
@@ -341,8 +351,7 @@ def report_json_records(spark: SparkSession, data_dir: str,
 # ----------------------------------------------------------------------------- views
 
 def ranked_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    enriched, customers = _enriched(spark, data_dir)
-    return reports.ranked_top_customers(enriched, customers)
+    return reports.ranked_top_customers(_enriched(spark, data_dir)[0])
 
 
 def revenue_month_range(spark: SparkSession, data_dir: str, start: str | None = None,

@@ -18,6 +18,11 @@ def catalog_table(catalog: DataFrame) -> DataFrame:
     return with_missing_as_null(catalog).select(*CATALOG_ATTRIBUTES)
 
 
+def _set_apart(orders: DataFrame, attributes: list[str]) -> DataFrame:
+    """Extra order columns named like a joined attribute get the suffix ``_order``."""
+    return orders.withColumnsRenamed({c: f"{c}_order" for c in orders.columns if c in attributes})
+
+
 def join_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each clean order with its customer's attributes (null when unmatched).
 
@@ -27,7 +32,7 @@ def join_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     adaptive skew-join handling splits.
     """
     right = customers.select("customer_id", *CUSTOMER_ATTRIBUTES)
-    return null_safe_left_join(orders, right, "customer_id", "customer_id", CUSTOMER_ATTRIBUTES)
+    return null_safe_left_join(_set_apart(orders, CUSTOMER_ATTRIBUTES), right, "customer_id", "customer_id", CUSTOMER_ATTRIBUTES)
 
 
 def join_products(orders: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -37,7 +42,8 @@ def join_products(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     null catalog columns. Spark broadcasts a catalog below its size threshold;
     in a shuffle join adaptive execution splits the busiest product.
     """
-    return null_safe_left_join(orders, catalog_table(catalog), "product", "product_name", CATALOG_ATTRIBUTES)
+    return null_safe_left_join(_set_apart(orders, CATALOG_ATTRIBUTES), catalog_table(catalog),
+                               "product", "product_name", CATALOG_ATTRIBUTES)
 
 
 def enrich_orders(orders: DataFrame, customers: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -53,11 +53,15 @@ def customer_spend(enriched: DataFrame) -> DataFrame:
     """Completed spend per (customer_id, name, region), null ids pooled into one row.
 
     Partial aggregation before the shuffle collapses the busiest accounts and
-    the pooled null id to one row per task.
+    the pooled null id to one row per task. Also tells the last completed order
+    date and whether the id is that of a clean customer, whose region and email
+    flag are never both null.
     """
+    known = F.col("region").isNotNull() | F.col("is_valid_email").isNotNull()
     return (completed(enriched)
             .groupBy("customer_id", "name", _label("region"))
-            .agg(F.coalesce(F.sum("amount"), F.lit(0)).alias("_spend")))
+            .agg(F.coalesce(F.sum("amount"), F.lit(0)).alias("_spend"),
+                 F.max("order_date").alias("_last"), F.max(known).alias("_known")))
 
 
 def reference_date(enriched: DataFrame) -> DataFrame:
@@ -92,25 +96,25 @@ def _spend_order() -> list[Column]:
     return [F.col("_spend").desc(), F.col("customer_id").asc_nulls_last()]
 
 
-def ranked_top_customers(enriched: DataFrame, customers: DataFrame, n: int = TOP_N) -> DataFrame:
+def ranked_top_customers(enriched: DataFrame, n: int = TOP_N, days: int = CHURN_DAYS) -> DataFrame:
     """The top-n spenders with churn flags and their 1-based ``position``.
 
-    The top-n cut runs before the churn join; the churn table stays a shuffle
-    side while the n-row side is tiny, so only n rows are probed.
+    The spend aggregate already holds each customer's last completed order, so
+    churn (see :func:`churn_flags`) is told for n rows without another join.
+    Ids without a clean customer count as churned.
     """
+    ref = reference_date(enriched).select("reference_date").scalar()
+    active = F.col("_known") & (F.col("_last") >= F.date_sub(ref, days))
     top = top_n(customer_spend(enriched), _spend_order(), n)
-    flags = churn_flags(customers, enriched)
-    joined = null_safe_left_join(F.broadcast(top), flags, "customer_id", "customer_id",
-                                 ["churned"])
-    out = joined.withColumn("churned", F.coalesce(F.col("churned"), F.lit(True)))
+    out = top.withColumn("churned", F.coalesce(~active, F.lit(True)))
     return number_rows(out, _spend_order()).select(
         "customer_id", "name", "region", F.col("_spend").cast("double").alias("total_spend"),
         "churned", "position")
 
 
-def top_customers(enriched: DataFrame, customers: DataFrame, n: int = TOP_N) -> DataFrame:
+def top_customers(enriched: DataFrame, n: int = TOP_N) -> DataFrame:
     """Report: the n highest completed spenders, spend descending, ties by id (null last)."""
-    return ranked_top_customers(enriched, customers, n).orderBy("position").drop("position")
+    return ranked_top_customers(enriched, n).orderBy("position").drop("position")
 
 
 def top_customers_by_region(enriched: DataFrame, n: int = TOP_N) -> DataFrame:
@@ -258,7 +262,7 @@ def report_rows(enriched: DataFrame, customers: DataFrame) -> dict[str, DataFram
     cats = category_performance(enriched)
     cats = number_rows(cats, [F.col("total_revenue").desc(), F.col("category")])
     regions = number_rows(regional_analysis(enriched, customers), [F.col("region")])
-    top = ranked_top_customers(enriched, customers)
+    top = ranked_top_customers(enriched)
     return {"monthly_revenue": monthly, "top_customers": top,
             "category_performance": cats, "regional_analysis": regions}
 

@@ -78,8 +78,9 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
     Columns are read as text and cast with ``try_cast``, so a junk value
     becomes null instead of failing the read; an empty text field is null.
+    Line breaks within fields are kept.
     """
-    text = spark.read.option("header", True).option("escape", '"').csv(path)
+    text = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
     missing = [f.name for f in schema.fields if f.name not in text.columns]
     if missing:
         raise ValueError(f"stored table at {path} lacks column(s): {', '.join(missing)}")

@@ -25,25 +25,23 @@ def by(rows, key):
     return {getattr(r, key): r for r in rows}
 
 
-def test_latest_signup_wins_and_fields_are_normalized(spark):
+def test_newest_signup_is_kept_whole_with_clean_fields(spark):
     raw = customers(spark, [
-        ("C1", " Alice ", "ALICE@EXAMPLE.COM", " North ", "2024-01-01", 1),
-        ("C1", "Alice", "alice@example.com", "", "2024-03-01", 2),
-        ("C2", "Bob", "bob.example.com", None, "bad-date", 3),
+        ("K7", "Ines Duarte", "INES@POST.TEST", "East", "5/9/2021", 1),
+        ("K7", "\u00a0Ines D. ", "Ines@post.test ", "   ", "2022-2-14", 2),
+        ("K8", "null", "no-at-sign.test", "South West", "31/31/2020", 3),
+        ("K9", "Oleg", None, "nan", "1-2-2020", 4),
     ])
-    clean = by(cleaning.clean_customers(raw).collect(), "customer_id")
-    assert len(clean) == 2
-    assert clean["C1"].signup_date == dt.date(2024, 3, 1)
-    assert clean["C1"].email == "alice@example.com" and clean["C1"].is_valid_email
-    assert clean["C1"].region == "Unknown"  # the winner's blank region replaces the old one
-    assert clean["C2"].is_valid_email is False and clean["C2"].region == "Unknown"
-    report = {(r.metric, r.column_name): r.value for r in
-              quality.customer_quality_report(raw, cleaning.clean_customers(raw)).collect()}
-    assert report[("duplicates_removed", None)] == 1
-    assert report[("rows_before", None)] == 3 and report[("rows_after", None)] == 2
-    assert report[("unparsed_dates", None)] == 1
-    assert report[("nulls_before", "region")] == 2  # null and the empty token
-    assert report[("nulls_after", "region")] == 0
+    clean = cleaning.clean_customers(raw)
+    got = {r.customer_id: (r.name, r.email, r.region, r.signup_date, r.is_valid_email) for r in clean.collect()}
+    assert got == {
+        "K7": ("Ines D.", "ines@post.test", "Unknown", dt.date(2022, 2, 14), True),
+        "K8": (None, "no-at-sign.test", "South West", None, False),
+        "K9": ("Oleg", None, "Unknown", dt.date(2020, 1, 2), False)}
+    report = {(r.metric, r.column_name): r.value for r in quality.customer_quality_report(raw, clean).collect()}
+    assert [report[m, None] for m in ("rows_before", "rows_after", "duplicates_removed", "unparsed_dates")] \
+        == [4, 3, 1, 1]
+    assert report["nulls_after", "region"] == 0 and report["nulls_after", "name"] == 1
 
 
 def test_dedup_ties_undated_and_null_ids(spark):
@@ -68,20 +66,18 @@ def test_missing_required_column_fails_clearly(spark):
         cleaning.clean_customers(df)
 
 
-def test_orders_drop_unrecoverable_and_fill_from_product_median(spark):
+def test_lines_without_any_id_go_and_missing_amounts_are_filled(spark):
     raw = orders(spark, [
-        ("O1", "C1", "Widget A", "120.0", "2025-01-01", "done", 1),
-        ("O2", "C2", "Widget A", None, "02/01/2025", "pending", 2),
-        (None, None, "Widget B", "200.0", "2025-01-03", "completed", 3),
+        ("T1", None, "Lamp", "8", "2023-11-5", "Refunded", 1),
+        (None, "K7", "Lamp", "10", "5/11/2023", "DONE", 2),
+        ("T3", "K7", " Lamp", "n/a", "11-5-2023", "on hold", 3),
+        ("N/A", "NULL", "Lamp", "900", "2023-11-05", "done", 4),
     ])
-    clean = by(cleaning.clean_orders(raw).collect(), "order_id")
-    assert set(clean) == {"O1", "O2"}
-    assert clean["O2"].amount == Decimal("120")
-    assert clean["O1"].status == "completed" and clean["O1"].order_year_month == "2025-01"
-    report = {(r.metric, r.column_name): r.value for r in
-              quality.order_quality_report(raw, cleaning.clean_orders(raw)).collect()}
-    assert report[("dropped_unrecoverable", None)] == 1
-    assert report[("rows_after", None)] == 2
+    clean = cleaning.clean_orders(raw)
+    assert {r.line_no: (r.amount, r.status, r.order_year_month) for r in clean.collect()} == {
+        1: (8, "refunded", "2023-11"), 2: (10, "completed", "2023-11"), 3: (9, "pending", "2023-11")}
+    report = {(r.metric, r.column_name): r.value for r in quality.order_quality_report(raw, clean).collect()}
+    assert report["dropped_unrecoverable", None] == 1 and report["rows_after", None] == 3
 
 
 def test_global_median_is_taken_after_product_fill(spark):

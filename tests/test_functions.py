@@ -56,17 +56,17 @@ def test_bad_dates_are_null(spark):
         == [None] * len(bad)
 
 
-def test_three_order_date_spellings(spark):
-    got = one_col(spark, ["2025-03-01", "01/03/2025", "03-01-2025"],
+def test_order_dates_in_each_field_order(spark):
+    got = one_col(spark, ["2022-9-23", "23/9/2022", "9-23-2022", "09-23-2022"],
                   lambda c: parse_mixed_date(c, ORDER_DATE_FORMATS))
-    assert got == [dt.date(2025, 3, 1)] * 3
+    assert got == [dt.date(2022, 9, 23)] * 4
 
 
-def test_status_vocabulary(spark):
-    got = one_col(spark, ["done", "canceled", "on hold", "unknown-state", " Complete ",
-                          "REFUND", None, "shipped", "In Progress"], normalize_status)
-    assert got == ["completed", "cancelled", "pending", "pending", "completed", "refunded",
-                   "pending", "pending", "pending"]
+def test_status_words_by_meaning(spark):
+    spellings = {"completed": ["COMPLETED", "\tcomplete"], "cancelled": ["Cancelled "],
+                 "refunded": ["refund", "Refunded"], "pending": ["PROCESSING", "returned", "?", "", None]}
+    for meaning, words in spellings.items():
+        assert one_col(spark, words, normalize_status) == [meaning] * len(words)
 
 
 def test_amounts_strict(spark):

@@ -63,3 +63,13 @@ def test_hot_null_key_is_split_in_the_customer_join(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_jobs_read_only_the_tables_they_report_on(spark, data_root):
+    def tables_read(job):
+        return {f.split("/")[-1] for f in job(spark, f"{data_root}/sf0.001").inputFiles() if "_extract." in f}
+
+    for job in (jobs.monthly_revenue, jobs.category_performance, jobs.customer_monthly_spend):
+        assert "customer_extract.parquet" not in tables_read(job)
+    for job in (jobs.status_distribution, jobs.reference_date, jobs.last_completed_order):
+        assert tables_read(job) == {"order_extract.parquet"}  # no stored copy, so no medians

@@ -68,7 +68,7 @@ def test_top_spender_without_customer_row_is_churned(spark):
         o("2", "A", "w", 10, D(2024, 6, 1), "completed", 2),
     ], [c("A", "Ann", None, 1)], [("P1", "w", "Tools", "1")])
     enriched = enrich.enrich_orders(orders, customers, catalog)
-    top = reports.top_customers(enriched, customers).collect()
+    top = reports.top_customers(enriched).collect()
     assert [r.customer_id for r in top] == ["GHOST", "A"]
     assert top[0].name is None and top[0].region == "Unknown" and top[0].churned is True
     assert top[1].churned is False
@@ -79,7 +79,7 @@ def test_ties_at_the_cut_keep_the_lower_id(spark):
     rows += [o("x", "C11", "w", 50, D(2024, 1, 1), "completed", 20),
              o("y", "C10", "w", 50, D(2024, 1, 1), "completed", 21)]
     orders, customers, catalog = tables(spark, rows, [], [("P1", "w", "Tools", "1")])
-    top = reports.top_customers(enrich.enrich_orders(orders, customers, catalog), customers)
+    top = reports.top_customers(enrich.enrich_orders(orders, customers, catalog))
     ids = [r.customer_id for r in top.collect()]
     assert len(ids) == 10 and ids[-1] == "C10"
 
@@ -161,3 +161,13 @@ def test_price_drift(spark):
            for r in enrich.product_price_drift(medians, catalog).collect()}
     assert got == {"P1": (Decimal("12.5"), 1.25), "P2": (Decimal("3"), None),
                    "P3": (None, None), "P4": (Decimal("12.5"), None)}
+
+
+def test_order_columns_named_like_customer_ones_are_set_apart(spark):
+    orders, customers, catalog = tables(
+        spark, [o("1", "C1", "w", 10, D(2024, 1, 1), "completed", 1)], [c("C1", "Ann", "South", 1)],
+        [("P1", "w", "Tools", "1")])
+    orders = orders.withColumns({"region": F.lit("dock 4"), "category": F.lit("bulk")})
+    row = enrich.enrich_orders(orders, customers, catalog).first()
+    assert (row.region, row.region_order) == ("South", "dock 4")
+    assert (row.category, row.category_order) == ("Tools", "bulk")

@@ -74,7 +74,7 @@ def test_clean_table_round_trips_through_csv(spark, scratch):
     from decimal import Decimal
     df = spark.createDataFrame(
         [("O1", Decimal("12.5"), dt.date(2024, 7, 4), True, " keep "),
-         ("O2", None, None, False, None)],
+         ("O2", None, None, False, "dock 4\nring \"twice\"")],
         "order_id string, amount decimal(18,4), order_date date, flag boolean, note string")
     stored.write_csv_table(df, f"{scratch}/clean")
     back = stored.read_csv_table(spark, f"{scratch}/clean", df.schema)
