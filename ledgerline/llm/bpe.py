@@ -93,11 +93,9 @@ def decode_words(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                                   "id int, token binary")
     parts = (encoded.select("word", F.posexplode("ids").alias("at", "id"))
              .join(F.broadcast(table), "id"))
-    hexed = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("at", "id", F.hex("token").alias("h")))),
-                                     lambda p: p["h"]), "")
-    return parts.groupBy("word").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("at", "id"))), lambda p: p["id"]).alias("ids"),
-        F.unhex(hexed).alias("bytes"))
+    parts = parts.groupBy("word").agg(F.sort_array(F.collect_list(F.struct("at", "id", "token"))).alias("parts"))
+    return parts.select("word", F.col("parts.id").alias("ids"), F.unhex(F.array_join(
+        F.transform("parts", lambda p: F.hex(p["token"])), "")).alias("bytes"))
 
 
 def encode_documents(docs: DataFrame, ranks_path: str | None = None, output=_assemble,
@@ -114,7 +112,7 @@ def encode_documents(docs: DataFrame, ranks_path: str | None = None, output=_ass
                     .mapInPandas(_blocks, "block long, doc_ids array<long>, counts array<int>, "
                                           "codes binary, pieces array<string>"))
     uses = blocks.select("block", F.posexplode("pieces").alias("at", "word"))
-    words = stored(decode_words(encode_words(uses.select("word").distinct(), ranks), ranks))
+    words = decode_words(encode_words(uses.select("word").distinct(), ranks), ranks)
     lists = uses.join(words, "word").groupBy("block").agg(
         F.collect_list(F.struct("at", "ids", "bytes")).alias("words"))
     none = F.array().cast("array<struct<at:int,ids:array<int>,bytes:binary>>")
