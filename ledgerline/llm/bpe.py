@@ -96,7 +96,10 @@ def bucketed(df: DataFrame, key: str) -> DataFrame:
 
 
 def encode_words(uses: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """(block, at, ids) for (block, at, word): equal words meet in one task and are encoded once."""
+    """(block, found) for (block, at, word): equal words meet in one task and are encoded once.
+
+    ``found`` is the word's place in its block and then its ids, as unsigned 32-bit integers.
+    """
     box = uses.sparkSession.sparkContext.broadcast(ranks)  # as large as the vocabulary
 
     def run(batches):
@@ -104,14 +107,14 @@ def encode_words(uses: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         last, ids = None, b""
         for pdf in batches:
             out = []
-            for word in pdf["word"]:
+            for at, word in zip(pdf["at"].to_numpy("<u4"), pdf["word"]):
                 if word != last:
                     last, ids = word, np.array(bpe.encode_ordinary(word), "<u4").tobytes()
-                out.append(ids)
-            yield pd.DataFrame({"block": pdf["block"], "at": pdf["at"], "ids": out})
+                out.append(at.tobytes() + ids)
+            yield pd.DataFrame({"block": pdf["block"], "found": out})
 
     return (uses.repartition("word").sortWithinPartitions("word")
-            .mapInPandas(run, "block long, at int, ids binary"))
+            .mapInPandas(run, "block long, found binary"))
 
 
 def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -132,8 +135,10 @@ def _texts(batches, tokens):
     token_bytes = np.frombuffer(token_bytes, np.uint8)
     for pdf in batches:
         for r in pdf.itertuples():
-            joined, at, size = _runs([] if r.ids is None else list(r.ids))
-            word_ids, at, size = np.frombuffer(joined, "<u4"), at // 4, size // 4
+            joined, start, length = _runs([] if r.found is None else list(r.found))
+            word_ids, start = np.frombuffer(joined, "<u4"), start // 4
+            at, size = np.empty_like(start), np.empty_like(start)
+            at[word_ids[start]], size[word_ids[start]] = start + 1, length // 4 - 1
             codes, ends = unpack(r.codes), np.cumsum(r.counts, dtype=np.int64)
             docs = pd.array(r.doc_ids, "Int64")
             docs[~np.asarray(r.named, bool)] = pd.NA
@@ -171,15 +176,14 @@ def encode_documents(docs: DataFrame, ranks_path: str | None = None, output=_who
                       .mapInPandas(_blocks, "block long, doc_ids array<long>, named array<boolean>, "
                                    "counts array<int>, codes binary, words array<string>"), "block")
     uses = blocks.select("block", F.posexplode("words").alias("at", "word"))
-    lists = encode_words(uses, ranks).groupBy("block").agg(
-        F.sort_array(F.collect_list(F.struct("at", "ids"))).alias("found"))
+    lists = encode_words(uses, ranks).groupBy("block").agg(F.collect_list("found").alias("found"))
 
     def run(batches):
         for part in _texts(batches, tokens.value):
             yield output(*part)
 
     return (blocks.drop("words").join(lists.hint("shuffle_merge"), "block", "left")
-            .withColumn("ids", F.col("found.ids")).drop("found").mapInPandas(run, schema))
+            .mapInPandas(run, schema))
 
 
 def _digests(doc_ids, ids, decoded) -> pd.DataFrame:
