@@ -329,9 +329,13 @@ def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.report_stage(spark, customers, orders, _catalog(spark, data_dir), layout)
 
 
-def raw_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean, store, then report from the stored clean tables."""
-    layout = batch.Layout(new_run_dir(spark, "raw_to_reports"))
+def raw_to_reports(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Clean, store, then report from the stored clean tables.
+
+    A rerun with the same ``run_dir`` and input goes on from the tables that the
+    stopped run finished. Without ``run_dir`` every run has a fresh folder.
+    """
+    layout = batch.Layout(run_dir or new_run_dir(spark, "raw_to_reports"))
     return batch.raw_to_reports(spark, _customers_raw(spark, data_dir),
                                 _orders_raw(spark, data_dir), _catalog(spark, data_dir), layout)
 

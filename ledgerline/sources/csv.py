@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from ledgerline.functions.text import MISSING_TOKENS
 from ledgerline.plans.cleaning import with_missing_as_null
 
-
+#: Marks the end of a row whose fields are counted.
+_END = "\x03end"
 
 def _extract_schema(*text_cols: str) -> StructType:
     """Text columns, then the record position and landing time."""
@@ -35,23 +37,48 @@ def _check_file(spark: SparkSession, path: str) -> None:
         raise ValueError(f"file is empty: {path}")
 
 
+def _with_file_order(df: DataFrame) -> DataFrame:
+    """Add ``line_no``: rows numbered upwards by file name, then by place in the file.
+
+    A multi-line file is read by one task, so the row numbers that Spark gives
+    within a task rise along each file. The name list is the scan's own file listing.
+    """
+    names = [(name, i) for i, name in enumerate(sorted(df.inputFiles()))]
+    files = df.sparkSession.createDataFrame(names, "_file string, _nth long")
+    rows = df.withColumns({"_file": F.input_file_name(), "_row": F.monotonically_increasing_id()})
+    in_task = F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))
+    return (rows.join(files, "_file")
+            .withColumn("line_no", F.shiftleft("_nth", 33).bitwiseOR(in_task))
+            .drop("_file", "_nth", "_row"))
+
+
 def read_extract_csv(spark: SparkSession, path: str, schema: StructType = ORDER_EXTRACT_SCHEMA,
                      tokens: tuple[str, ...] = MISSING_TOKENS) -> DataFrame:
     """A headered CSV extract as a typed table with missing-value tokens as null.
 
-    The header must name the schema's columns; a row with more fields than the
-    header fails the read. Quoted fields may hold commas, quotes, tabs and line
-    breaks (``multiLine``), and outer whitespace is kept. A multi-line CSV file
-    cannot be split, so large extracts should arrive as many files.
+    The header must name the schema's columns, but ``line_no`` and ``loaded_at``
+    may both be absent: rows are then numbered in file order, with no landing
+    time. A row with fewer fields than the header is filled up with nulls; one
+    with more fails the read. Quoted fields may hold commas, quotes, tabs and
+    line breaks (``multiLine``), and outer whitespace is kept. A multi-line CSV
+    file cannot be split, so large extracts should arrive as many files.
     """
     _check_file(spark, path)
-    df = (spark.read.schema(schema)
-          .option("header", True)
-          .option("enforceSchema", False)
-          .option("multiLine", True)
-          .option("escape", '"')
-          .option("mode", "FAILFAST")
-          .option("ignoreLeadingWhiteSpace", False)
-          .option("ignoreTrailingWhiteSpace", False)
-          .csv(path))
-    return with_missing_as_null(df, tokens)
+    reader = spark.read.options(header=True, multiLine=True, escape='"', ignoreLeadingWhiteSpace=False,
+                                ignoreTrailingWhiteSpace=False)
+    header = reader.csv(path).columns
+    numbered = "line_no" in header or "loaded_at" in header
+    given = [f for f in schema.fields if numbered or f.name not in ("line_no", "loaded_at")]
+    text = StructType([StructField(f.name, StringType()) for f in given])
+    df = (reader.schema(StructType([*text.fields, StructField("_odd", StringType())]))
+          .options(enforceSchema=False, mode="PERMISSIVE", columnNameOfCorruptRecord="_odd").csv(path))
+    if not numbered:
+        df = _with_file_order(df).withColumn("loaded_at", F.lit(None).cast("timestamp"))
+    # A field put after the end of an odd row falls within the header's columns only if the row is short.
+    probe = F.from_csv(F.concat("_odd", F.lit(f",{_END}")), text.simpleString()[7:-1].replace(":", " "),
+                       {"escape": '"'})
+    short = F.array_contains(F.array(*[F.coalesce(probe[f.name], F.lit("")) for f in given]), _END)
+    checked = df.where(F.assert_true(F.col("_odd").isNull() | short,
+                                     F.concat(F.lit("row with more fields than the header: "), "_odd")).isNull())
+    return with_missing_as_null(checked.select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]), tokens)

@@ -1,16 +1,25 @@
-"""Stored clean tables and reports, and serving reports as JSON records."""
+"""Stored clean tables and reports, and serving reports as JSON records.
+
+A stored table is a folder of versions. A write goes into a new version, which
+becomes current when its success marker appears, so readers always find a whole
+table, and what a stopped write leaves behind is never read nor in the way.
+"""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerline.plans.reports import REPORTS
 
-#: Marker written last into a folder, so an interrupted write is never read as complete.
+#: Marker that Spark writes last into a folder.
 DONE_MARKER = "_SUCCESS"
+VERSION = re.compile(r"v(\d{8})")
+#: Versions that this process has written and not removed, oldest first, by table.
+_written: dict[str, list[str]] = {}
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -19,47 +28,61 @@ def _fs_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _guard_replace(spark: SparkSession, path: str) -> None:
-    """Refuse to replace a folder that is not a table this library wrote.
-
-    Replacing is allowed when the folder is absent, holds a finished table
-    (its success marker), or holds only the leftovers of an interrupted write.
-    """
+def _names(spark: SparkSession, path: str) -> list[str]:
+    """What a folder holds, sorted; nothing when it is absent."""
     p, fs = _fs_path(spark, path)
-    if not fs.exists(p) or not fs.getFileStatus(p).isDirectory():
-        return
-    names = {s.getPath().getName() for s in fs.listStatus(p)}
-    if DONE_MARKER in names or names <= {"_temporary"}:
-        return
-    raise FileExistsError(f"refusing to replace {path}: it is not a finished table "
-                          f"written by this library")
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", **options) -> None:
-    """Write ``df`` to ``path``, replacing an earlier table written there.
+    """Write ``df`` as the new current version of the table at ``path``.
 
-    Spark's committer writes part files and ``_SUCCESS`` only when every task
-    has committed, so a lost executor never leaves a half table that looks done.
-    A folder that is neither absent nor such a table is never replaced.
+    A folder that holds anything but versions is someone else's and is refused.
+    Of the versions written by this process, the last two are kept, so a reader
+    of the one just replaced can finish. Older runs' versions are left alone.
     """
-    _guard_replace(df.sparkSession, path)
-    writer = df.write.mode("overwrite").format(fmt)
-    for key, value in options.items():
-        writer = writer.option(key, value)
-    writer.save(path)
+    spark, path = df.sparkSession, path.rstrip("/")
+    names = _names(spark, path)
+    if not all(VERSION.fullmatch(n) for n in names):
+        raise FileExistsError(f"refusing to write to {path}: it is not a table written by this library")
+    version = f"{path}/v{int(names[-1][1:]) + 1 if names else 0:08d}"
+    df.write.mode("error").format(fmt).options(**options).save(version)
+    mine = _written.setdefault(path, [])
+    mine.append(version)
+    while len(mine) > 2:
+        old, fs = _fs_path(spark, mine.pop(0))
+        fs.delete(old, True)
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest finished version of the table at ``path``, if there is one."""
+    path = path.rstrip("/")
+    for name in reversed(_names(spark, path)):
+        if VERSION.fullmatch(name):
+            marker, fs = _fs_path(spark, f"{path}/{name}/{DONE_MARKER}")
+            if fs.exists(marker):
+                return f"{path}/{name}"
+    return None
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a finished write (its success marker exists)."""
-    marker, fs = _fs_path(spark, f"{path.rstrip('/')}/{DONE_MARKER}")
-    return bool(fs.exists(marker))
+    """True when the table at ``path`` has a finished version."""
+    return current_version(spark, path) is not None
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    try:
-        return spark.read.format(fmt).load(path)
-    except AnalysisException as exc:
-        raise FileNotFoundError(f"no stored table at {path}") from exc
+    version = current_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no stored table at {path}")
+    return spark.read.format(fmt).load(version)
+
+
+def read_batches(spark: SparkSession, root: str, table: str = "") -> DataFrame:
+    """The rows of every batch's table ``<root>/<batch>/<table>`` together."""
+    found = [current_version(spark, f"{root}/{batch}/{table}") for batch in _names(spark, root)]
+    if not any(found):
+        raise FileNotFoundError(f"no stored batches at {root}")
+    return spark.read.parquet(*filter(None, found))
 
 
 def write_csv_table(df: DataFrame, path: str) -> None:
@@ -80,7 +103,10 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFr
     becomes null instead of failing the read; an empty text field is null.
     Line breaks within fields are kept.
     """
-    text = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+    version = current_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no stored table at {path}")
+    text = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(version)
     missing = [f.name for f in schema.fields if f.name not in text.columns]
     if missing:
         raise ValueError(f"stored table at {path} lacks column(s): {', '.join(missing)}")

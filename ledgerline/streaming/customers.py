@@ -3,10 +3,9 @@
 The winning record per customer_id lives in Structured Streaming state: a
 streaming aggregation keeps, per id, the maximum of (has a date, signup date,
 line_no, record), which is exactly the cleaning rule's winner. In update mode
-each micro-batch emits only the ids whose winner changed; the sink appends
-those rows to a change log under the batch id (a replayed batch overwrites its
-own folder, so output is exactly-once). The current table is the winner per id
-over the change log, which only ever holds improving versions.
+each micro-batch emits only the ids whose winner changed; the sink merges those
+rows into the stored table by customer_id. A replayed batch merges the same
+winners again, which changes nothing.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.operators.dedup import latest_per_key
 from ledgerline.plans.cleaning import CLEAN_CUSTOMER_COLUMNS, customer_fields
-from ledgerline.sources.stored import read_table, write_table
+from ledgerline.sources.stored import is_complete, read_table, write_table
 
 _PAYLOAD = [c for c in CLEAN_CUSTOMER_COLUMNS if c != "customer_id"]
 
@@ -30,14 +29,22 @@ def winners(fields: DataFrame) -> DataFrame:
     return fields.groupBy("customer_id").agg(F.max(rank).alias("_best"))
 
 
+def merged(table: DataFrame, changed: DataFrame) -> DataFrame:
+    """``table`` with the rows of ``changed`` added, the winner kept per customer_id."""
+    return latest_per_key(table.unionByName(changed), "customer_id",
+                          [F.col("signup_date").desc_nulls_last(), F.col("line_no").desc()])
+
+
 def start(spark: SparkSession, stream: DataFrame, table_dir: str, checkpoint_dir: str,
           available_now: bool = True) -> StreamingQuery:
-    """Start the upsert stream; the clean table's change log goes to ``table_dir``."""
+    """Start the upsert stream; the clean customer table is kept at ``table_dir``."""
     best = winners(customer_fields(stream))
 
     def sink(changed: DataFrame, batch_id: int) -> None:
-        rows = changed.select("customer_id", "_best.row.*")
-        write_table(rows, f"{table_dir}/changes/batch_id={batch_id}")
+        rows = changed.select("customer_id", "_best.row.*").select(*CLEAN_CUSTOMER_COLUMNS)
+        if is_complete(spark, table_dir):
+            rows = merged(read_table(spark, table_dir), rows)
+        write_table(rows, table_dir)
 
     writer = (best.writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", checkpoint_dir))
@@ -47,7 +54,4 @@ def start(spark: SparkSession, stream: DataFrame, table_dir: str, checkpoint_dir
 
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The clean customer table as of the last committed batch."""
-    changes = read_table(spark, f"{table_dir}/changes").drop("batch_id")
-    kept = latest_per_key(changes, "customer_id",
-                          [F.col("signup_date").desc_nulls_last(), F.col("line_no").desc()])
-    return kept.select(*CLEAN_CUSTOMER_COLUMNS)
+    return read_table(spark, table_dir)

@@ -1,9 +1,8 @@
 """Cleaning order lines as they land, and keeping revenue tables current.
 
 Each micro-batch is parsed by the cleaning rules and stored under its batch id,
-with its counters (lines received, dropped, unparsed dates). Writing to a
-batch-id folder in overwrite mode makes a replayed batch replace its own
-output, so with the stream checkpoint every line counts exactly once after any
+with its counters (lines received, dropped, unparsed dates). A replayed batch
+replaces the tables stored under its own id, so with the stream checkpoint every line counts exactly once after any
 restart.
 
 A line's clean values are final when it lands, except for a missing amount:
@@ -32,7 +31,7 @@ from ledgerline.plans.batch import Layout, median_stage
 from ledgerline.plans.cleaning import (CLEAN_ORDER_COLUMNS, impute_amounts, order_fields,
                                        unrecoverable, with_missing_as_null)
 from ledgerline.plans.reports import REVENUE_STATUS, UNKNOWN
-from ledgerline.sources.stored import read_table, write_table
+from ledgerline.sources.stored import read_batches, read_table, write_table
 
 REVENUE_TABLES = ("monthly_revenue", "category_performance")
 
@@ -87,12 +86,12 @@ def _final_category(parts: DataFrame) -> DataFrame:
 
 
 def refresh(spark: SparkSession, out_dir: str, batch_id: int, outputs: tuple[str, ...],
-            customers: DataFrame | None = None, catalog: DataFrame | None = None) -> None:
+            catalog: DataFrame | None = None) -> None:
     """Bring the clean and revenue tables up to date after batch ``batch_id`` is stored."""
     revenue = tuple(o for o in outputs if o in REVENUE_TABLES)
-    if revenue and (customers is None or catalog is None):
-        raise ValueError("revenue tables need the clean customers and the catalog")
-    lines = read_table(spark, f"{out_dir}/lines").drop("batch_id")
+    if revenue and catalog is None:
+        raise ValueError("revenue tables need the catalog")
+    lines = read_batches(spark, f"{out_dir}/lines")
     pm, gm = median_stage(spark, lines, Layout(f"{out_dir}/medians"))
 
     given_dir = f"{out_dir}/clean/given/batch_id={batch_id}"
@@ -105,10 +104,10 @@ def refresh(spark: SparkSession, out_dir: str, batch_id: int, outputs: tuple[str
 
     if revenue:
         given = read_table(spark, given_dir)
-        _write_parts(enrich.enrich_orders(given, customers, catalog),
+        _write_parts(enrich.join_products(given, catalog),
                      f"{out_dir}/parts/given/batch_id={batch_id}", revenue)
         refilled = read_table(spark, f"{out_dir}/clean/filled")
-        _write_parts(enrich.enrich_orders(refilled, customers, catalog),
+        _write_parts(enrich.join_products(refilled, catalog),
                      f"{out_dir}/parts/filled", revenue)
         for name in revenue:
             parts = _read_parts(spark, out_dir, name)
@@ -117,24 +116,22 @@ def refresh(spark: SparkSession, out_dir: str, batch_id: int, outputs: tuple[str
 
 
 def _read_parts(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    given = (spark.read.option("recursiveFileLookup", True)
-             .parquet(f"{out_dir}/parts/given/*/{name}"))
+    given = read_batches(spark, f"{out_dir}/parts/given", name)
     return given.unionByName(read_table(spark, f"{out_dir}/parts/filled/{name}"))
 
 
 def start(spark: SparkSession, stream: DataFrame, out_dir: str, checkpoint_dir: str,
-          outputs: tuple[str, ...] = ("clean_orders",), customers: DataFrame | None = None,
-          catalog: DataFrame | None = None, available_now: bool = True) -> StreamingQuery:
+          outputs: tuple[str, ...] = ("clean_orders",), catalog: DataFrame | None = None,
+          available_now: bool = True) -> StreamingQuery:
     """Start cleaning the order stream into ``out_dir``.
 
-    ``customers`` (clean) and ``catalog`` are static tables, needed when
-    ``outputs`` includes the revenue tables.
+    ``catalog`` is a static table, needed when ``outputs`` includes the revenue tables.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_table(order_fields(batch), f"{out_dir}/lines/batch_id={batch_id}")
         write_table(_counters(batch, batch_id), f"{out_dir}/counters/batch_id={batch_id}")
-        refresh(spark, out_dir, batch_id, outputs, customers, catalog)
+        refresh(spark, out_dir, batch_id, outputs, catalog)
 
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -143,13 +140,13 @@ def start(spark: SparkSession, stream: DataFrame, out_dir: str, checkpoint_dir:
 
 def clean_orders(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current clean order table: given-amount lines plus re-filled lines."""
-    given = read_table(spark, f"{out_dir}/clean/given").drop("batch_id")
+    given = read_batches(spark, f"{out_dir}/clean/given")
     return given.unionByName(read_table(spark, f"{out_dir}/clean/filled"))
 
 
 def running_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Totals so far: lines received, dropped as unrecoverable, and with unparsed dates."""
-    counters = read_table(spark, f"{out_dir}/counters")
+    counters = read_batches(spark, f"{out_dir}/counters")
     return counters.agg(*[F.sum(c).alias(c) for c in
                           ("rows_received", "rows_dropped", "dates_unparsed")])
 

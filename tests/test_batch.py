@@ -1,11 +1,11 @@
 """The staged run: clean tables are stored first, and a rerun restarts from them."""
 
 import datetime as dt
-import os
 
 import pytest
 
 from ledgerline.plans import batch
+from ledgerline.sources import stored
 from ledgerline.sources.csv import CUSTOMER_EXTRACT_SCHEMA, ORDER_EXTRACT_SCHEMA
 
 T = dt.datetime(2024, 1, 1)
@@ -34,11 +34,11 @@ def test_reports_from_stored_clean_tables_and_restart(spark, scratch):
                  "order_quality_report", "unmatched_audit", "reports/monthly_revenue",
                  "reports/top_customers", "reports/category_performance",
                  "reports/regional_analysis"):
-        assert os.path.exists(f"{scratch}/{name}/_SUCCESS"), name
-    stamp = os.path.getmtime(f"{scratch}/orders_clean/_SUCCESS")
+        assert stored.is_complete(spark, f"{scratch}/{name}"), name
+    version = stored.current_version(spark, f"{scratch}/orders_clean")
     # a rerun (as after a stop in the report stage) reuses the stored clean tables
     again = batch.raw_to_reports(spark, customers, orders, catalog, layout).collect()
-    assert os.path.getmtime(f"{scratch}/orders_clean/_SUCCESS") == stamp
+    assert stored.current_version(spark, f"{scratch}/orders_clean") == version
     assert sorted(map(tuple, again)) == sorted(map(tuple, first))
     monthly = [(r.row_key, r.value) for r in first if r.report == "monthly_revenue"]
     assert sorted(monthly) == [("2024-01", 10.0), ("2024-02", 10.0)]

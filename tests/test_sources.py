@@ -5,8 +5,9 @@ import os
 
 import pytest
 
+from ledgerline.plans.cleaning import clean_customers
 from ledgerline.sources import stored
-from ledgerline.sources.csv import read_extract_csv
+from ledgerline.sources.csv import CUSTOMER_EXTRACT_SCHEMA, read_extract_csv
 
 HEADER = "order_id,customer_id,product,amount,order_date,status,line_no,loaded_at\n"
 
@@ -50,6 +51,26 @@ def test_rows_with_extra_fields_are_rejected(spark, scratch):
         read_extract_csv(spark, f"{scratch}/long.csv").collect()
 
 
+def test_short_rows_are_filled_with_nulls(spark, scratch):
+    write(f"{scratch}/short.csv", HEADER + 'O1,C1,"a,\nb"\nO2,C2,p,1,2021-7-4,done,2,2021-07-04T00:00:00Z\n')
+    rows = {r.order_id: r for r in read_extract_csv(spark, f"{scratch}/short.csv").collect()}
+    assert rows["O1"].product == "a,\nb" and rows["O1"].amount is None and rows["O1"].line_no is None
+    assert rows["O2"].line_no == 2
+    write(f"{scratch}/long.csv", HEADER + "O1,C1,p,1,2021-7-4,done,1,2021-07-04T00:00:00Z,,,extra\n")
+    with pytest.raises(Exception, match="more fields"):
+        read_extract_csv(spark, f"{scratch}/long.csv").collect()
+
+
+def test_rows_without_numbers_keep_file_order(spark, scratch):
+    names = "customer_id,name,email,region,signup_date\n"
+    # the later file is the larger one, and both give C1 the same date
+    write(f"{scratch}/in/a.csv", names + "C1,first,,,2024-1-1\nC1,second,,,2024-1-1\n")
+    write(f"{scratch}/in/b.csv", names + "".join(f"C1,other{i},,,2024-1-1\n" for i in range(50)) + "C1,last,,,2024-1-1\n")
+    df = read_extract_csv(spark, f"{scratch}/in", CUSTOMER_EXTRACT_SCHEMA)
+    assert [r.name for r in df.orderBy("line_no").collect()][:3] == ["first", "second", "other0"]
+    assert [r.name for r in clean_customers(df).collect()] == ["last"]
+
+
 def test_json_records_keep_nulls_and_types(spark, scratch):
     report = spark.createDataFrame(
         [("C1", None, "North", 10.5, True, 1), (None, "Bo", "Unknown", 3.0, False, 2)],
@@ -79,8 +100,9 @@ def test_clean_table_round_trips_through_csv(spark, scratch):
     stored.write_csv_table(df, f"{scratch}/clean")
     back = stored.read_csv_table(spark, f"{scratch}/clean", df.schema)
     assert sorted(back.collect()) == sorted(df.collect())
-    texts = [open(os.path.join(f"{scratch}/clean", f), encoding="utf-8").read()
-             for f in os.listdir(f"{scratch}/clean") if f.endswith(".csv")]
+    folder = stored.current_version(spark, f"{scratch}/clean")
+    texts = [open(os.path.join(folder, f), encoding="utf-8").read()
+             for f in os.listdir(folder) if f.endswith(".csv")]
     assert any("2024-07-04" in t for t in texts)
 
 
@@ -93,3 +115,15 @@ def test_never_replaces_a_folder_it_did_not_write(spark, scratch):
     stored.write_table(df, f"{scratch}/table")
     stored.write_table(df, f"{scratch}/table")  # replacing its own table is fine
     assert stored.read_table(spark, f"{scratch}/table").count() == 1
+
+
+def test_a_stopped_write_is_neither_read_nor_in_the_way(spark, scratch):
+    one, two = spark.range(1), spark.range(2)
+    write(f"{scratch}/table/v00000000/part-0.parquet", "half a file")  # stopped before any version was whole
+    with pytest.raises(FileNotFoundError):
+        stored.read_table(spark, f"{scratch}/table")
+    stored.write_table(one, f"{scratch}/table")
+    write(f"{scratch}/table/v00000002/_temporary/part-0.parquet", "half a file")  # stopped while replacing
+    assert stored.read_table(spark, f"{scratch}/table").count() == 1
+    stored.write_table(two, f"{scratch}/table")
+    assert stored.read_table(spark, f"{scratch}/table").count() == 2

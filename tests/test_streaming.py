@@ -57,14 +57,14 @@ def test_order_stream_restarts_and_matches_batch(spark, scratch):
                                                                CUSTOMER_EXTRACT_SCHEMA))
     outputs = ("clean_orders", "monthly_revenue", "category_performance")
     q = order_stream.start(spark, order_source(spark, landing, 1), out, chk, outputs,
-                           customers, catalog)
+                           catalog)
     q.awaitTermination()
     first = order_stream.running_counts(spark, out).collect()[0]
     assert first.rows_received == 40
     # more lines land, including a late one that changes a median; restart on the same checkpoint
     land(spark, rows[40:], ORDER_EXTRACT_SCHEMA, f"{landing}/later", 2)
     q = order_stream.start(spark, order_source(spark, landing, 1), out, chk, outputs,
-                           customers, catalog)
+                           catalog)
     q.awaitTermination()
     raw = spark.createDataFrame(rows, ORDER_EXTRACT_SCHEMA)
     batch_clean = cleaning.clean_orders(raw)
