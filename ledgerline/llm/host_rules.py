@@ -37,11 +37,20 @@ def repeated_words(tokens: Column, width: int = WINDOW) -> Column:
                .otherwise(covered(w)))
 
 
+def line_figures(lines: Column) -> Column:
+    """Lines that repeat an earlier one, their characters, and the characters of all lines."""
+    chars = lambda x: F.length(F.array_join(x, "")).cast("long")
+    return let(F.array_distinct(lines), lambda once: F.struct(
+        (F.size(lines) - F.size(once)).cast("long").alias("repeats"),
+        (chars(lines) - chars(once)).alias("repeat_chars"), chars(lines).alias("chars")))
+
+
 def judge_hosts(docs: DataFrame, most: float = 0.5) -> DataFrame:
     """Rule figures per document and whether it is kept.
 
-    A document fails when it has under 20 words or over 30% of its words in
-    repeated windows. Per host (``source``) the failure rate is shrunk towards
+    A document fails when it has under 20 words, over 30% of its words in
+    repeated windows, more than one symbol per ten words, or over 20% of its
+    characters in lines that repeat an earlier one. Per host (``source``) the failure rate is shrunk towards
     the mean of all hosts by a beta prior fitted to the hosts' rates; documents
     of hosts whose shrunk rate exceeds ``most`` go too. Reads doc_id, text and
     source. Null texts have no words and fail; documents without a host are
@@ -54,12 +63,14 @@ def judge_hosts(docs: DataFrame, most: float = 0.5) -> DataFrame:
         "doc_id", "source", words(text).alias("tokens"),
         F.length(F.translate(text, SPACES, "")).cast("long").alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
-        let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"))
+        let(lines, line_figures).alias("lines"))
     rows = rows.select("doc_id", "source", F.size("tokens").cast("long").alias("n_words"), "word_chars",
-                       "n_symbols", "n_dup_lines",
+                       "n_symbols", F.col("lines.repeats").alias("n_dup_lines"), "lines",
                        repeated_words(F.col("tokens")).alias("n_repeat_words"))
-    rows = stored(rows.withColumn("base_failed", (F.col("n_words") < 20) | (
-        100 * F.col("n_repeat_words") > 30 * F.col("n_words"))))
+    rows = stored(rows.withColumn("base_failed", (F.col("n_words") < 20)
+                                  | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+                                  | (10 * F.col("n_symbols") > F.col("n_words"))
+                                  | (100 * F.col("lines.repeat_chars") > 20 * F.col("lines.chars"))).drop("lines"))
     hosts = (rows.where(F.col("source").isNotNull()).groupBy(F.col("source").alias("host"))
              .agg(F.count("*").alias("n"), F.count_if("base_failed").alias("failed")))
     rate = F.col("failed") / F.col("n")

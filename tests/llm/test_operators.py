@@ -117,6 +117,19 @@ def test_host_with_mostly_failing_documents_is_rejected(spark):
     assert kept == set(range(100, 300))
 
 
+def test_hosts_of_symbols_or_repeated_lines_are_rejected(spark):
+    # Made-up junk: long texts full of symbols, and short lines repeated between new ones.
+    symbols = lambda i: " ".join(f"{w}{i} ###" for w in PROSE.split())
+    lines = lambda i: "\n".join(f"story {i} {k}\nread more here" for k in range(10))
+    clean = lambda i: f"{PROSE} {i} 2 3\n{i} #1"
+    texts = [(i, clean(i) if i % 10 == 0 else junk(i), host) for host, junk, ids in (
+        ("symbols", symbols, range(40)), ("lines", lines, range(40, 80))) for i in ids]
+    texts += [(i, clean(i), f"clean{i % 5}") for i in range(80, 200)]
+    got = host_rules.judge_hosts(spark.createDataFrame(texts, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id for r in got if r.base_failed} == {i for i in range(80) if i % 10}
+    assert {r.doc_id for r in got if r.kept} == set(range(80, 200))
+
+
 def test_mix_comes_near_its_targets(spark):
     docs = spark.createDataFrame([(i, "w " * (1 + i % 50), "abc"[i % 3] if i % 7 else None) for i in range(3000)],
                                  "doc_id long, text string, source string")
