@@ -6,7 +6,7 @@ before kept and, but for the last, returns the columns of documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import bpe, credentials, mixing, simhash, toxicity
@@ -23,12 +23,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group: the one with the least id, once if its row repeats."""
-    groups = simhash.near_duplicates(docs, width=3, bits=3)
-    kept = groups.select(F.col("component_id").alias("kept_id")).distinct()
-    rows = docs.join(kept, docs.doc_id.eqNullSafe(kept.kept_id), "left_semi").select(*COLUMNS)
-    first = Window.partitionBy("doc_id").orderBy(F.xxhash64(*COLUMNS))
-    return rows.withColumn("nth", F.row_number().over(first)).where("nth = 1").select(*COLUMNS)
+    """Keep one document of each group of near copies, whether or not ids are null or repeat."""
+    return simhash.distinct_documents(docs.select(*COLUMNS), width=3, bits=3)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.common import stored
@@ -144,6 +144,20 @@ def components(edges: DataFrame) -> DataFrame:
         state = now
 
 
+def signed(text: str, width: int) -> Column:
+    """The fingerprint of a text column, as a signed number."""
+    sign = F.pandas_udf(lambda t: pd.Series([fingerprint(x, width) for x in t], dtype="uint64").astype(
+        "int64"), "long")
+    return sign(text)
+
+
+def with_roots(prints: DataFrame, bits: int) -> DataFrame:
+    """Rows of distinct fingerprints ``fp`` with ``root``, the least fingerprint of their component."""
+    roots = components(links(prints.select("fp"), bits))
+    return prints.join(roots, prints.fp == roots.node, "left").select(
+        *prints.columns, F.coalesce("root", "fp").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, width: int = 3, bits: int = 3) -> DataFrame:
     """doc_id, fingerprint and component_id of every row of (doc_id, text).
 
@@ -151,14 +165,27 @@ def near_duplicates(docs: DataFrame, width: int = 3, bits: int = 3) -> DataFrame
     without words share fingerprint zero. Null ids take part and get the least
     id of their component (null if it has none). Other columns are ignored.
     """
-    sign = F.pandas_udf(lambda t: pd.Series([fingerprint(x, width) for x in t], dtype="uint64").astype(
-        "int64"), "long")
-    rows = stored(docs.select("doc_id", sign("text").alias("fp")))
-    prints = rows.groupBy("fp").agg(F.min("doc_id").alias("least"))
-    roots = components(links(prints.select("fp"), bits))
-    grouped = prints.join(roots, prints.fp == roots.node, "left").select(
-        "fp", "least", F.coalesce("root", "fp").alias("root"))
+    rows = stored(docs.select("doc_id", signed("text", width).alias("fp")))
+    grouped = with_roots(rows.groupBy("fp").agg(F.min("doc_id").alias("least")), bits)
     ids = grouped.groupBy("root").agg(F.min("least").alias("component_id"))
     named = grouped.join(ids, "root").select("fp", "component_id")
     return rows.join(named, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def distinct_documents(docs: DataFrame, width: int = 3, bits: int = 3) -> DataFrame:
+    """One row of ``docs`` per group of near copies, with all columns.
+
+    It is the row with the least id, null last; rows of one id are told apart by
+    a hash of all columns. Ids may be null or repeat without costing a text.
+    """
+    # Hashes skip nulls, so which columns are null counts as well.
+    key = F.xxhash64(*docs.columns, *[F.col(c).isNull() for c in docs.columns])
+    rows = stored(docs.select("doc_id", key.alias("row_key"), signed("text", width).alias("fp")))
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    least = with_roots(rows.groupBy("fp").agg(F.min(place).alias("least")), bits)
+    kept = least.groupBy("root").agg(F.min("least").alias("least")).select(F.col("least.row_key").alias("row_key"))
+    # A row that repeats in full shares its key with its copies.
+    first = Window.partitionBy("row_key").orderBy("doc_id")
+    return (docs.withColumn("row_key", key).join(kept, "row_key", "left_semi")
+            .withColumn("nth", F.row_number().over(first)).where("nth = 1").select(*docs.columns))

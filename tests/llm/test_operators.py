@@ -196,6 +196,17 @@ def test_operators_accept_empty_tables(spark, docs, labels):
         assert got.count() == 0
 
 
+def test_one_document_stays_per_group_whatever_its_id(spark):
+    text = lambda k: " ".join(f"{w}{k}" for w in PROSE.split())
+    ids = [None, None, None, 7, 7, 7, 8, 9, None, 7]
+    texts = [text(k) for k in (0, 1, 2, 3, 4, 5, 5, 6, 6, 3)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in zip(ids, texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((str(r.doc_id), r.text) for r in got) == sorted(
+        (str(i), text(k)) for i, k in ((None, 0), (None, 1), (None, 2), (7, 3), (7, 4), (7, 5), (9, 6)))
+
+
 def test_pipeline_stages_on_odd_rows(spark, docs, labels, scratch):
     labels.write.parquet(f"{scratch}/labels.parquet")
     at = docs
