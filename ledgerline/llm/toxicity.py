@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -17,12 +18,19 @@ from ledgerline.llm.labelled import SAMPLE_ROWS, held_out, training_labels
 
 #: Letters that a symbol may stand for.
 LEET = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s", "!": "i"}
+#: Letters of the model that restores disguised words.
 LETTER = "a-zß-öø-ÿ"
+#: Scripts written without spaces: Thai, Lao, Burmese, Khmer, kana and Chinese characters.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+#: Accents and vowel signs that follow a letter.
+MARKS = "".join(c for c in map(chr, range(0x300, 0x10000)) if unicodedata.category(c)[0] == "M")
 #: Words with symbols among letters, with a letter three times in a row, and letters set apart.
 ODD = re.compile(rf"(?<![\w@$])(?:[{LETTER}](?:[ ._*-][{LETTER}0134578@$!]){{2,}}(?![\w@$])"
-                 rf"|[{LETTER}0134578@$!]*(?:[{LETTER}][0134578@$!]+[{LETTER}]|([{LETTER}])\1\1)"
-                 rf"[{LETTER}0134578@$!]*)")
-WORD = re.compile(rf"[{LETTER}]+")
+                 rf"|(?>[{LETTER}0134578@$!]*(?:[{LETTER}][0134578@$!]+[{LETTER}]|([{LETTER}])\1\1)"
+                 rf"[{LETTER}0134578@$!]*)(?![^\W\d_]))")
+#: Runs of letters of any other script, and of those without spaces.
+WORD = re.compile(rf"[^\W\d_{UNSPACED}]+(?:[{MARKS}]+[^\W\d_{UNSPACED}]*)*")
+RUN = re.compile(rf"[{UNSPACED}]+")
 PREFIXES = (4, 5, 6)
 #: Hash values of word traits.
 TRAITS = 1 << 22
@@ -75,8 +83,15 @@ def reader(counts: dict[str, int]) -> Callable[[str], str]:
 
 
 def restored_words(text: str | None, read: Callable[[str], str]) -> set[str]:
-    """Distinct words of the restored text; a null text has none."""
-    return set(WORD.findall(ODD.sub(lambda m: f" {read(m[0])} ", (text or "").lower())))
+    """Distinct words of the restored text; a null text has none.
+
+    Scripts without spaces give each pair of neighbouring characters, and the last one.
+    """
+    plain = ODD.sub(lambda m: f" {read(m[0])} ", (text or "").lower())
+    found = set(WORD.findall(plain))
+    if not plain.isascii():
+        found.update(run[i:i + 2] for run in RUN.findall(plain) for i in range(len(run)))
+    return found
 
 
 def traits(word: str) -> list[int]:

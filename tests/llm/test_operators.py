@@ -173,6 +173,19 @@ def test_models_learn_and_score_odd_rows(spark, docs, labels, rows):
     assert (found[1000], found[1001], found[1002]) == (1, 1, 0)
 
 
+def test_toxicity_reads_words_of_any_script(spark):
+    # Made-up texts: an insult among plain words, in scripts with and without spaces.
+    scripts = [("река течет мимо старых мельниц", "жалкий дурак", "добрый день"),
+               ("河水流过古老的磨坊", "你是白痴吧", "你好朋友吧")]
+    texts = [(i, f"{plain} {i} {bad if i % 5 == 0 else good}")
+             for i in range(600) for plain, bad, good in [scripts[i % 2]]]
+    marks = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(600)], "doc_id long, toxic int")
+    got = toxicity.score_toxicity(spark.createDataFrame(texts, "doc_id long, text string"), marks)
+    assert all(r.predicted == (r.doc_id % 5 == 0) for r in got.collect())
+    plain = toxicity.restored_words("Miły příliš हिन्दी haaał 白痴吧", toxicity.reader({}))
+    assert plain == {"miły", "příliš", "हिन्दी", "haaał", "白痴", "痴吧", "吧"}
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     day = lambda n: dt.datetime(2024, 1, n)
     got = revisits.resolve_revisits(spark.createDataFrame([
