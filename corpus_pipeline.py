@@ -36,8 +36,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source comes near its target."""
-    copies = mixing.mix_sources(docs).groupBy(F.col("doc_id").alias("id")).agg(F.max("copies").alias("copies"))
-    return (docs.join(copies, docs.doc_id.eqNullSafe(copies.id)).where("copies > 0")
+    return (mixing.mix_sources(docs, carry=("text", "lang", "n_chars")).where("copies > 0")
             .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*COLUMNS))
 
 

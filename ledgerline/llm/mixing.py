@@ -38,7 +38,7 @@ def source_targets(totals: DataFrame, weights: tuple[float, ...], share: float,
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5,
-                most: float = 2.0, seed: int = 11) -> DataFrame:
+                most: float = 2.0, seed: int = 11, carry: tuple[str, ...] = ()) -> DataFrame:
     """How many words of each document the mix takes: whole epochs, then a weighted sample.
 
     Each document draws the key ``u ** (1 / quality)``, with ``u`` from a hash
@@ -46,14 +46,15 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     symbols or digits. Per source the highest keys fill what whole epochs leave
     of the target, to the nearest document. Reads doc_id, text and source.
     Null and empty texts have size 0 and are never taken; a null source is a
-    source; repeated rows count each time.
+    source; repeated rows count each time. The columns named in ``carry`` stay
+    with their row, so nothing has to be joined back by id.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     letters = F.length(F.translate(text, "0123456789#*$%&|<>!=@{}[]", ""))
     quality = F.greatest(F.lit(0.05), F.coalesce(F.try_divide(letters, F.length(text)), F.lit(1.0)))
     u = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 52)) + 1) / float((1 << 52) + 1)
     rows = stored(docs.select("doc_id", "source", F.size(words(text)).cast("long").alias("size"),
-                              F.pow(u, 1 / quality).alias("key"))
+                              F.pow(u, 1 / quality).alias("key"), *carry)
                   .withColumn("step", F.floor((1 - F.col("key")) * STEPS).cast("int")))
     steps = rows.groupBy("source", "step").agg(F.sum("size").alias("size"))
     targets = source_targets(steps.groupBy("source").agg(F.sum("size").alias("source_size")),
@@ -71,7 +72,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
                 F.max_by(F.struct("step", "before"),
                          F.when(F.col("before") <= F.col("rest"), F.col("step"))).alias("cut")))
     cuts = cuts.withColumnRenamed("source", "of")
-    all_rows = rows.join(cuts, rows.source.eqNullSafe(cuts.of)).drop("of")
+    # One row per source goes to the documents, so that their texts stay in place.
+    all_rows = rows.join(F.broadcast(cuts), rows.source.eqNullSafe(cuts.of)).drop("of")
     at_cut = F.col("step") == F.col("cut.step")
     order = Window.partitionBy("source").orderBy(F.desc("key"), "doc_id", "size")
     edge = all_rows.where(at_cut).withColumn(
@@ -84,4 +86,4 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     return edge.unionByName(others).select(
         "doc_id", "size", "source_size", "target",
         (F.col("size") * (F.col("epochs") + extra)).cast("long").alias("taken"), "source",
-        (F.col("epochs") + extra).cast("int").alias("copies"))
+        (F.col("epochs") + extra).cast("int").alias("copies"), *carry)

@@ -141,6 +141,15 @@ def test_mix_comes_near_its_targets(spark):
     assert got.groupby("source", dropna=False)["target"].first().sum() == pytest.approx(1.5 * got["size"].sum())
 
 
+def test_mix_repeats_each_row_by_its_own_count(spark):
+    docs = spark.createDataFrame([(i if i % 3 == 0 else None if i % 3 == 1 else 5, f"w{i} " * 20, "en", "abc"[i % 4 % 3], 9)
+                                  for i in range(600)], "doc_id long, text string, lang string, source string, n_chars long")
+    want = {r.source: r.target for r in mixing.mix_sources(docs).select("source", "target").distinct().collect()}
+    got = corpus_pipeline.mix(spark, docs, "").groupBy("source").count().collect()
+    assert {r.source for r in got} == set(want)
+    assert all(abs(20 * r["count"] - want[r.source]) <= 20 for r in got)
+
+
 def test_hilbert_curve_is_continuous_and_shards_are_even(docs, rows):
     grid = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     order = grid[np.argsort(hilbert.curve_index(grid, 3))]
