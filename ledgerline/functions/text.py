@@ -19,6 +19,11 @@ _WS = r"\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _OUTER_WS = f"^[{_WS}]+|[{_WS}]+$"
 
 
+def quoted(name: str) -> str:
+    """A column's name as Spark parses it back to that one column, dots and spaces included."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

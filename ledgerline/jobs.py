@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.joins import null_safe_left_join
-from ledgerline.plans import batch, cleaning, enrich, quality, reports, views
+from ledgerline.plans import batch, cleaning, enrich, quality, reports, retention, views
 from ledgerline.session import new_run_dir
 from ledgerline.sources import extracts, stored
 
@@ -40,13 +40,13 @@ def _order_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stored_order_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed order lines stored once in a fresh run folder, for jobs that read them several times."""
     layout = batch.Layout(new_run_dir(spark, "order_lines"))
-    return batch.order_lines_stage(spark, _orders_raw(spark, data_dir), layout, False)
+    return batch.order_lines_stage(spark, _orders_raw(spark, data_dir), layout)
 
 
 def _imputed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines with final amounts and their source; lines and medians stored first."""
     layout = batch.Layout(new_run_dir(spark, "orders"))
-    return batch.imputed_lines(spark, _orders_raw(spark, data_dir), layout, False)
+    return batch.imputed_lines(spark, _orders_raw(spark, data_dir), layout)
 
 
 def _clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +89,8 @@ def product_median_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def global_median_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     layout = batch.Layout(new_run_dir(spark, "orders"))
-    lines = batch.order_lines_stage(spark, _orders_raw(spark, data_dir), layout, False)
-    return batch.median_stage(spark, lines, layout, False)[1]
+    lines = batch.order_lines_stage(spark, _orders_raw(spark, data_dir), layout)
+    return batch.median_stage(spark, lines, layout)[1]
 
 
 def approx_product_median_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,19 +106,19 @@ def impute_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.imputation_audit(_imputed(spark, data_dir))
+    return quality.imputation_audit(_order_fields(spark, data_dir))
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean customers, stored (with the cleaning report) and read back."""
     layout = batch.Layout(new_run_dir(spark, "clean_customers"))
-    return batch.clean_customers_stage(spark, _customers_raw(spark, data_dir), layout, False)
+    return batch.clean_customers_stage(spark, _customers_raw(spark, data_dir), layout)
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean orders, stored (with the cleaning report) and read back."""
     layout = batch.Layout(new_run_dir(spark, "clean_orders"))
-    return batch.clean_orders_stage(spark, _orders_raw(spark, data_dir), layout, False)
+    return batch.clean_orders_stage(spark, _orders_raw(spark, data_dir), layout)
 
 
 # ----------------------------------------------------------------------------- quality
@@ -126,7 +126,7 @@ def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     craw, oraw = _customers_raw(spark, data_dir), _orders_raw(spark, data_dir)
     return (quality.null_profile("customers", craw, cleaning.clean_customers(craw))
-            .unionByName(quality.null_profile("orders", oraw, _clean_orders(spark, data_dir))))
+            .unionByName(quality.null_profile("orders", oraw, cleaning.with_any_amount(_order_fields(spark, data_dir)))))
 
 
 def row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,13 +148,21 @@ def customer_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.order_quality_report(_orders_raw(spark, data_dir),
-                                        _clean_orders(spark, data_dir))
+                                        cleaning.with_any_amount(_order_fields(spark, data_dir)))
 
 
 def load_batch_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.load_batch_accounting(_orders_raw(spark, data_dir))
 
 
+def late_line_share(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    return quality.late_line_share(_order_fields(spark, data_dir), days)
+
+
+def unread_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unread_values(_customers_raw(spark, data_dir), _orders_raw(spark, data_dir))
+
+
 def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.status_distribution(_order_fields(spark, data_dir))
 
@@ -202,8 +210,8 @@ def unmatched_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog list prices against the exact median order amount of each product."""
     layout = batch.Layout(new_run_dir(spark, "orders"))
-    lines = batch.order_lines_stage(spark, _orders_raw(spark, data_dir), layout, False)
-    medians = batch.median_stage(spark, lines, layout, False)[0]
+    lines = batch.order_lines_stage(spark, _orders_raw(spark, data_dir), layout)
+    medians = batch.median_stage(spark, lines, layout)[0]
     return enrich.product_price_drift(medians, _catalog(spark, data_dir))
 
 
@@ -275,6 +283,35 @@ def churn_by_signup_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.churn_by_signup_cohort(_clean_customers(spark, data_dir), _order_fields(spark, data_dir))
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.cohort_retention(_clean_orders(spark, data_dir))
+
+
+def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.repeat_purchase_rate(_clean_customers(spark, data_dir), _order_fields(spark, data_dir))
+
+
+def _stored(spark: SparkSession, label: str, df: DataFrame) -> DataFrame:
+    """``df`` computed once into a fresh run folder, for jobs that read it several times."""
+    path = f"{new_run_dir(spark, label)}/{label}"
+    stored.write_table(df, path)
+    return stored.read_table(spark, path)
+
+
+def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and spend scores of every buying customer."""
+    buyers = retention.buying_customers(_clean_customers(spark, data_dir), _clean_orders(spark, data_dir))
+    return retention.customer_value_scores(_stored(spark, "buyers", buyers))
+
+
+def churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk that each buyer stops buying, with a backtest on the last 90 days."""
+    orders = _order_fields(spark, data_dir)
+    history = _stored(spark, "purchase_history", retention.purchase_history(orders))
+    flags = reports.churn_flags(_clean_customers(spark, data_dir), orders)
+    return retention.churn_risk(flags, history)
+
+
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_customers(_enriched(spark, data_dir)[0])
 
@@ -287,6 +324,10 @@ def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.category_performance(_with_products(spark, data_dir))
 
 
+def category_cross_sell(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.category_cross_sell(enrich.join_products(_order_fields(spark, data_dir), _catalog(spark, data_dir)))
+
+
 def region_customer_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.region_customer_count(_clean_customers(spark, data_dir))
 
@@ -321,6 +362,10 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.revenue_reconciliation(enriched)
 
 
+def revenue_overstatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.revenue_overstatement(_clean_orders(spark, data_dir), enrich.catalog_table(_catalog(spark, data_dir)))
+
+
 def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """All four reports from one enriched table, stored, in long format."""
     layout = batch.Layout(new_run_dir(spark, "report_suite"))
@@ -337,7 +382,8 @@ def raw_to_reports(spark: SparkSession, data_dir: str, run_dir: str | None = Non
     """
     layout = batch.Layout(run_dir or new_run_dir(spark, "raw_to_reports"))
     return batch.raw_to_reports(spark, _customers_raw(spark, data_dir),
-                                _orders_raw(spark, data_dir), _catalog(spark, data_dir), layout)
+                                _orders_raw(spark, data_dir), _catalog(spark, data_dir), layout,
+                                resume=run_dir is not None)
 
 
 def report_json_records(spark: SparkSession, data_dir: str,

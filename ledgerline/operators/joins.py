@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.text import quoted
+
 
 def null_safe_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                         right_cols: list[str] | None = None) -> DataFrame:
@@ -18,8 +20,8 @@ def null_safe_left_join(left: DataFrame, right: DataFrame, left_key: str, right_
     cols = right_cols if right_cols is not None else [c for c in right.columns]
     joined = left.alias("_l").join(
         r, F.col(f"_l.{left_key}").eqNullSafe(F.col(f"_r.{right_key}")), "left")
-    return joined.select(*[F.col(f"_l.{c}") for c in left.columns],
-                         *[F.col(f"_r.{c}") for c in cols])
+    return joined.select(*[F.col(f"_l.{quoted(c)}") for c in left.columns],
+                         *[F.col(f"_r.{quoted(c)}") for c in cols])
 
 
 def null_safe_anti_join(left: DataFrame, right: DataFrame, left_key: str,

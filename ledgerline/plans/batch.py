@@ -11,18 +11,22 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.text import quoted
 from ledgerline.plans import cleaning, enrich, quality, reports
 from ledgerline.sources import stored
+from ledgerline.sources.csv import (CATALOG_SCHEMA, CUSTOMER_EXTRACT_SCHEMA, ORDER_EXTRACT_SCHEMA,
+                                    read_extract_csv)
 from ledgerline.sources.extracts import require_rows
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Where one run stores its tables."""
+    """Where one run stores its tables, and whether clean tables and reports are CSV files."""
     root: str
+    csv: bool = False
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -41,36 +45,46 @@ class Layout:
 
 
 def input_digest(*tables: DataFrame) -> str:
-    """Identifies the rows of the input tables, in any order: one pass over each."""
-    found = [df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
-             for df in tables]
-    return ";".join(f"{rows}:{total}" for rows, total in found)
+    """Identifies the rows of the input tables, in any order: one pass over each.
+
+    The hash of a row skips its nulls, so which columns are null is hashed too:
+    a value that moves to another column changes the digest.
+    """
+    def row_hash(df: DataFrame) -> Column:
+        cols = [F.col(quoted(c)) for c in df.columns]
+        return F.xxhash64(*cols, *[c.isNull() for c in cols]).cast("decimal(38,0)")
+
+    found = [df.agg(F.count("*"), F.sum(row_hash(df))).first() for df in tables]
+    return ";".join(f"{df.schema.simpleString()}:{rows}:{total}" for df, (rows, total) in zip(tables, found))
 
 
 def keep_stage(spark: SparkSession, path: str, digest: str | None,
                build: Callable[[], DataFrame]) -> DataFrame:
-    """The table at ``path``, built again unless it was finished for the same input.
+    """The table at ``path``, built again unless it was made from the input of this digest.
 
-    The digest beside the table is cleared before the table is replaced and set
-    after it is complete, so neither a stop nor a new input leaves a stale table
-    in use. Without a digest the table is always built.
+    Each stored version carries the digest of its own input, so neither a stop
+    nor a new input leaves a stale table in use. Without a digest the table is
+    always built.
     """
-    mark = f"{path}_input"
-    known = stored.is_complete(spark, mark) and stored.read_table(spark, mark).first()[0]
-    if digest is None or known != digest or not stored.is_complete(spark, path):
-        def note(value: str) -> None:
-            stored.write_table(spark.range(1).select(F.lit(value).alias("digest")), mark)
-
-        note("")
-        stored.write_table(build(), path)
-        note(digest or "")
+    if digest is None or not stored.is_made_from(spark, path, digest):
+        stored.write_table(build(), path, made_from=digest)
     return stored.read_table(spark, path)
 
 
+def keep_clean(spark: SparkSession, path: str, digest: str | None, csv: bool,
+               build: Callable[[], DataFrame]) -> DataFrame:
+    """A clean table by :func:`keep_stage`, or stored as headered CSV and read back with its types."""
+    if not csv:
+        return keep_stage(spark, path, digest, build)
+    table = build()
+    stored.write_csv_table(table, path)
+    return stored.read_csv_table(spark, path, table.schema)
+
+
 def clean_customers_stage(spark: SparkSession, raw: DataFrame, layout: Layout,
                           digest: str | None = None) -> DataFrame:
     """Store the clean customer table and its cleaning report; return the stored table."""
-    clean = keep_stage(spark, layout.customers_clean, digest, lambda: cleaning.clean_customers(raw))
+    clean = keep_clean(spark, layout.customers_clean, digest, layout.csv, lambda: cleaning.clean_customers(raw))
     keep_stage(spark, layout.path("customer_quality_report"), digest,
                lambda: quality.customer_quality_report(raw, clean).coalesce(1))
     return clean
@@ -118,7 +132,7 @@ def clean_orders_stage(spark: SparkSession, raw: DataFrame, layout: Layout,
         pm, gm = median_stage(spark, lines, layout, digest)
         return cleaning.clean_order_lines(lines, product_medians=pm, global_median=gm)
 
-    clean = keep_stage(spark, layout.orders_clean, digest, build)
+    clean = keep_clean(spark, layout.orders_clean, digest, layout.csv, build)
     keep_stage(spark, layout.path("order_quality_report"), digest,
                lambda: quality.order_quality_report(raw, clean).coalesce(1))
     return clean
@@ -128,30 +142,61 @@ def report_stage(spark: SparkSession, customers: DataFrame, orders: DataFrame,
                  catalog: DataFrame, layout: Layout) -> DataFrame:
     """Build the four reports from one enriched table, store them, return them long.
 
-    The enriched table is written once and read back, so all four reports (and
-    the unmatched audit) share one join instead of repeating it.
+    The enriched table is written once and read back, so all four reports and
+    the unmatched audit share one join instead of repeating it.
     """
-    with_customers = enrich.join_customers(orders, customers)
-    stored.write_table(enrich.join_products(with_customers, catalog), layout.path("enriched"))
+    stored.write_table(enrich.enrich_orders(orders, customers, catalog, numbered=True), layout.path("enriched"))
     enriched = stored.read_table(spark, layout.path("enriched"))
-    stored.write_table(quality.unmatched_audit(with_customers, enriched).coalesce(1),
-                       layout.path("unmatched_audit"))
-    rows = reports.report_rows(enriched, customers)
-    stored.write_reports(rows, layout.reports)
-    saved = {name: stored.read_report(spark, layout.reports, name) for name in reports.REPORTS}
-    return reports.report_long(saved)
+    stored.write_table(quality.unmatched_counts(enriched).coalesce(1), layout.path("unmatched_audit"))
+    rows = reports.report_rows(enrich.report_columns(enriched), customers)
+    return reports.report_long(stored.write_reports(rows, layout.reports, layout.csv))
 
 
-def raw_to_reports(spark: SparkSession, customers_raw: DataFrame, orders_raw: DataFrame,
-                   catalog: DataFrame, layout: Layout) -> DataFrame:
-    """Clean both extracts, store them, then build and store the four reports."""
-    for name, df in (("customer extract", customers_raw), ("order extract", orders_raw),
-                     ("product catalog", catalog)):
+def _check_inputs(customers_raw: DataFrame, orders_raw: DataFrame, catalog: DataFrame) -> None:
+    """Fail on an empty input or an absent column, naming the input."""
+    for name, df, required in (("customer extract", customers_raw, cleaning.CUSTOMER_REQUIRED),
+                               ("order extract", orders_raw, cleaning.ORDER_REQUIRED),
+                               ("product catalog", catalog, tuple(enrich.CATALOG_ATTRIBUTES))):
         require_rows(df, name)
-    cleaning.require_columns(customers_raw, cleaning.CUSTOMER_REQUIRED, "customer extract")
-    cleaning.require_columns(orders_raw, cleaning.ORDER_REQUIRED, "order extract")
-    cleaning.require_columns(catalog, ("product_id", "product_name", "category", "unit_price"),
-                             "product catalog")
-    customers = clean_customers_stage(spark, customers_raw, layout, input_digest(customers_raw))
-    orders = clean_orders_stage(spark, orders_raw, layout, input_digest(orders_raw))
+        cleaning.require_columns(df, required, name)
+
+
+def raw_to_reports(spark: SparkSession, customers_raw: DataFrame, orders_raw: DataFrame,
+                   catalog: DataFrame, layout: Layout, resume: bool = True) -> DataFrame:
+    """Clean both extracts, store them, then build and store the four reports.
+
+    With ``resume``, clean tables that an earlier run left in the same place for
+    the same input are taken as they are; this reads each extract once more.
+    """
+    _check_inputs(customers_raw, orders_raw, catalog)
+    digest = (lambda raw: input_digest(raw)) if resume and not layout.csv else (lambda raw: None)
+    customers = clean_customers_stage(spark, customers_raw, layout, digest(customers_raw))
+    orders = clean_orders_stage(spark, orders_raw, layout, digest(orders_raw))
     return report_stage(spark, customers, orders, catalog, layout)
+
+
+def report_changes(spark: SparkSession, customers_raw: DataFrame, orders_raw: DataFrame,
+                   catalog: DataFrame, layout: Layout) -> DataFrame:
+    """Run a new delivery over an earlier one's place and tell which report figures changed.
+
+    The earlier reports are set aside first (there may be none), as the run replaces them.
+    """
+    before = layout.path("previous_reports")
+    names = [n for n in reports.REPORTS if stored.is_complete(spark, f"{layout.reports}/{n}")]
+    earlier = {n: stored.read_report(spark, layout.reports, n) for n in names}
+    if earlier:
+        stored.write_table(reports.report_long(earlier).coalesce(1), before)
+    current = raw_to_reports(spark, customers_raw, orders_raw, catalog, layout, resume=False)
+    return reports.changed_rows(stored.read_table(spark, before) if earlier else current.limit(0), current)
+
+
+def csv_files_to_reports(spark: SparkSession, customers: str, orders: str, catalog: str, out_dir: str) -> DataFrame:
+    """The whole run over plain CSV deliveries: each argument names a file or a folder of files.
+
+    Rows without ``line_no`` are taken in file order, which decides between
+    customer records of one signup date. Clean tables and reports are stored as
+    headered CSV below ``out_dir``, where each run's tables replace the earlier ones.
+    """
+    return raw_to_reports(spark, read_extract_csv(spark, customers, CUSTOMER_EXTRACT_SCHEMA),
+                          read_extract_csv(spark, orders, ORDER_EXTRACT_SCHEMA),
+                          read_extract_csv(spark, catalog, CATALOG_SCHEMA), Layout(out_dir, csv=True))

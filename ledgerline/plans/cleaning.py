@@ -17,7 +17,7 @@ from ledgerline.functions.dates import (ORDER_DATE_FORMATS, SIGNUP_DATE_FORMATS,
                                         parse_mixed_date, read_date_formats, year_month)
 from ledgerline.functions.status import normalize_status
 from ledgerline.functions.text import (MISSING_TOKENS, blank_to_null, fill_unknown,
-                                       is_valid_email, missing_to_null, strip_unicode)
+                                       is_valid_email, missing_to_null, quoted, strip_unicode)
 from ledgerline.operators.dedup import latest_per_key
 from ledgerline.operators.median import (BRACKET_ACCURACY, DEFAULT_ACCURACY, approx_group_median,
                                          exact_group_median)
@@ -48,8 +48,7 @@ def require_columns(df: DataFrame, required: tuple[str, ...], table: str) -> Non
 def with_missing_as_null(df: DataFrame, tokens: tuple[str, ...] = MISSING_TOKENS) -> DataFrame:
     """Every text column with missing-value tokens replaced by null; nothing else changes."""
     text_cols = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
-    return df.select(*[missing_to_null(F.col(c), tokens).alias(c) if c in text_cols else F.col(c)
-                       for c in df.columns])
+    return df.withColumns({c: missing_to_null(F.col(quoted(c)), tokens) for c in df.columns if c in text_cols})
 
 
 def with_sequence(df: DataFrame, seq: str = SEQ) -> DataFrame:
@@ -81,7 +80,7 @@ def _with_date(df: DataFrame, src: str, dst: str, formats: tuple[str, ...]) -> D
 
 
 def _extras(df: DataFrame, known: list[str]) -> list[str]:
-    return [c for c in df.columns if c not in known]
+    return [quoted(c) for c in df.columns if c not in known]
 
 
 def _present(df: DataFrame, cols: list[str]) -> list[str]:
@@ -255,6 +254,17 @@ def impute_amounts(fields: DataFrame, accuracy: int = BRACKET_ACCURACY,
                   .drop("_pm", "_filled"))
 
 
+def with_any_amount(fields: DataFrame) -> DataFrame:
+    """Clean order lines for jobs that only ask which values are null.
+
+    After the median fills an amount is null only if no line has one, so any
+    amount of the table stands in for the medians and none is computed.
+    """
+    stand_in = fields.agg(F.max("amount")).scalar()
+    filled = fields.withColumn("amount", F.coalesce("amount", stand_in))
+    return filled.select(*_present(filled, CLEAN_ORDER_COLUMNS), *_extras(filled, CLEAN_ORDER_COLUMNS))
+
+
 def clean_order_lines(fields: DataFrame, accuracy: int = BRACKET_ACCURACY,
                       product_medians: DataFrame | None = None,
                       global_median: DataFrame | None = None) -> DataFrame:

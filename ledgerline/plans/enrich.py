@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.amounts import parse_amount
+from ledgerline.functions.text import quoted
 from ledgerline.operators.joins import null_safe_anti_join, null_safe_left_join
-from ledgerline.plans.cleaning import with_missing_as_null
+from ledgerline.plans.cleaning import CLEAN_ORDER_COLUMNS, with_missing_as_null
 
 CUSTOMER_ATTRIBUTES = ["name", "email", "region", "signup_date", "is_valid_email"]
 CATALOG_ATTRIBUTES = ["product_id", "product_name", "category", "unit_price"]
@@ -18,37 +19,56 @@ def catalog_table(catalog: DataFrame) -> DataFrame:
     return with_missing_as_null(catalog).select(*CATALOG_ATTRIBUTES)
 
 
-def _set_apart(orders: DataFrame, attributes: list[str]) -> DataFrame:
-    """Extra order columns named like a joined attribute get the suffix ``_order``."""
-    return orders.withColumnsRenamed({c: f"{c}_order" for c in orders.columns if c in attributes})
+def _numbered_listings(catalog: DataFrame) -> DataFrame:
+    """The catalog with ``listing``: 1 for one row of each product name, more for its repeats."""
+    return catalog_table(catalog).withColumn("listing", F.row_number().over(
+        Window.partitionBy("product_name").orderBy("product_id")))
 
 
 def join_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each clean order with its customer's attributes (null when unmatched).
+    """Each clean order with its customer's columns (null when unmatched).
 
     Ids match exactly, null matching null. Clean customers are unique per id,
-    so the row count is unchanged. Both sides grow with the data, so this is a
+    so the row count is unchanged. The record's own ``line_no`` and ``loaded_at``
+    are the order's. Of other names that both sides share, each side's column
+    gets a suffix, ``_order`` or ``_customer``. Both sides grow with the data, so this is a
     shuffle join; the null id and the busiest accounts are hot keys that
     adaptive skew-join handling splits.
     """
-    right = customers.select("customer_id", *CUSTOMER_ATTRIBUTES)
-    return null_safe_left_join(_set_apart(orders, CUSTOMER_ATTRIBUTES), right, "customer_id", "customer_id", CUSTOMER_ATTRIBUTES)
+    attributes = CUSTOMER_ATTRIBUTES + [c for c in customers.columns if c not in (
+        "customer_id", "line_no", "loaded_at", *CUSTOMER_ATTRIBUTES)]
+    shared = [c for c in attributes if c in orders.columns]
+    left = orders.withColumnsRenamed({c: f"{c}_order" for c in shared})
+    right = customers.select("customer_id", *[quoted(c) for c in attributes]).withColumnsRenamed(
+        {c: f"{c}_customer" for c in shared})
+    return null_safe_left_join(left, right, "customer_id", "customer_id", right.columns[1:])
 
 
-def join_products(orders: DataFrame, catalog: DataFrame) -> DataFrame:
+def report_columns(enriched: DataFrame) -> DataFrame:
+    """Columns that reports read, under their plain names where the customer join gave a suffix."""
+    back = {f"{c}_order": c for c in CLEAN_ORDER_COLUMNS} | {f"{c}_customer": c for c in CUSTOMER_ATTRIBUTES}
+    return enriched.withColumnsRenamed({old: new for old, new in back.items()
+                                        if old in enriched.columns and new not in enriched.columns})
+
+
+def join_products(orders: DataFrame, catalog: DataFrame, numbered: bool = False) -> DataFrame:
     """Each order with every catalog row of exactly its product name.
 
     A name listed k times yields k rows; an unmatched order keeps one row with
-    null catalog columns. Spark broadcasts a catalog below its size threshold;
+    null catalog columns. With ``numbered``, ``listing`` counts an order's rows
+    from 1 (null when unmatched). Order columns named like a catalog column get the
+    suffix ``_order``. Spark broadcasts a catalog below its size threshold;
     in a shuffle join adaptive execution splits the busiest product.
     """
-    return null_safe_left_join(_set_apart(orders, CATALOG_ATTRIBUTES), catalog_table(catalog),
-                               "product", "product_name", CATALOG_ATTRIBUTES)
+    key = "product" if "product" in orders.columns else "product_order"
+    right = _numbered_listings(catalog) if numbered else catalog_table(catalog)
+    left = orders.withColumnsRenamed({c: f"{c}_order" for c in orders.columns if c in right.columns})
+    return null_safe_left_join(left, right, key, "product_name", right.columns)
 
 
-def enrich_orders(orders: DataFrame, customers: DataFrame, catalog: DataFrame) -> DataFrame:
+def enrich_orders(orders: DataFrame, customers: DataFrame, catalog: DataFrame, numbered: bool = False) -> DataFrame:
     """Clean orders joined to clean customers, then to the catalog."""
-    return join_products(join_customers(orders, customers), catalog)
+    return join_products(join_customers(orders, customers), catalog, numbered)
 
 
 def orphan_order_lines(orders: DataFrame, customers: DataFrame) -> DataFrame:

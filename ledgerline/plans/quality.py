@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ledgerline.functions.amounts import parse_amount
 from ledgerline.functions.dates import ORDER_DATE_FORMATS, SIGNUP_DATE_FORMATS, parse_mixed_date
-from ledgerline.functions.text import MISSING_TOKENS
-from ledgerline.plans.cleaning import (CUSTOMER_REQUIRED, ORDER_REQUIRED, require_columns,
-                                       unrecoverable, with_missing_as_null)
+from ledgerline.functions.status import STATUS_SPELLINGS
+from ledgerline.functions.text import MISSING_TOKENS, quoted, strip_unicode
+from ledgerline.plans.cleaning import (CUSTOMER_REQUIRED, ORDER_REQUIRED, drop_unrecoverable_orders,
+                                       require_columns, unrecoverable, with_missing_as_null)
 
 
 def _missing(df: DataFrame, c: str, tokens: tuple[str, ...]) -> Column:
     """True when a raw value is missing: null, or (for text) one of ``tokens``."""
-    col = F.col(c)
+    col = F.col(quoted(c))
     if isinstance(df.schema[c].dataType, StringType):
         return col.isNull() | col.isin(*tokens)
     return col.isNull()
@@ -23,7 +24,7 @@ def _missing(df: DataFrame, c: str, tokens: tuple[str, ...]) -> Column:
 
 def _null_counts(df: DataFrame, prefix: str, raw: bool,
                  tokens: tuple[str, ...] = MISSING_TOKENS) -> list[Column]:
-    return [F.count_if(_missing(df, c, tokens) if raw else F.col(c).isNull()).alias(prefix + c)
+    return [F.count_if(_missing(df, c, tokens) if raw else F.col(quoted(c)).isNull()).alias(prefix + c)
             for c in df.columns]
 
 
@@ -36,8 +37,8 @@ def null_profile(table_name: str, raw: DataFrame, clean: DataFrame) -> DataFrame
     before = raw.agg(*_null_counts(raw, "b_", True))
     after = clean.agg(*_null_counts(clean, "a_", False))
     cols = list(dict.fromkeys(raw.columns + clean.columns))
-    b = before.unpivot([], [f"b_{c}" for c in raw.columns], "k", "nulls_before")
-    a = after.unpivot([], [f"a_{c}" for c in clean.columns], "k", "nulls_after")
+    b = before.unpivot([], [quoted(f"b_{c}") for c in raw.columns], "k", "nulls_before")
+    a = after.unpivot([], [quoted(f"a_{c}") for c in clean.columns], "k", "nulls_after")
     b = b.select(F.expr("substring(k, 3)").alias("column_name"), "nulls_before")
     a = a.select(F.expr("substring(k, 3)").alias("column_name"), "nulls_after")
     out = b.join(a, "column_name", "full")
@@ -73,7 +74,7 @@ def cleaning_report(raw: DataFrame, clean: DataFrame, removed_metric: str,
     entries += [("nulls_after", c, f"a_{c}") for c in clean.columns]
     stacked = F.explode(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.lit(c).cast("string").alias("column_name"),
-                 F.col(src).cast("bigint").alias("value")) for m, c, src in entries]))
+                 F.col(quoted(src)).cast("bigint").alias("value")) for m, c, src in entries]))
     return combined.select(stacked.alias("e")).select("e.*")
 
 
@@ -127,16 +128,29 @@ def unmatched_audit(orders_with_customers: DataFrame, enriched: DataFrame) -> Da
         "unmatched_customer_rows", prod.alias("unmatched_product_rows"))
 
 
+def unmatched_counts(enriched: DataFrame) -> DataFrame:
+    """:func:`unmatched_audit` from one pass over enriched orders with numbered listings.
+
+    A line that matches several catalog rows counts once for its customer.
+    """
+    name = "name_customer" if "name_customer" in enriched.columns else "name"
+    first = F.coalesce(F.col("listing"), F.lit(1)) == 1
+    return enriched.agg(F.count_if(first & F.col(name).isNull()).alias("unmatched_customer_rows"),
+                        F.count_if(F.col("product_id").isNull()).alias("unmatched_product_rows"))
+
+
+def landing_day(c: str) -> Column:
+    """UTC calendar day of a timestamp, whatever the session time zone is."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(c)) / 86_400_000_000).cast("int"))
+
+
 def load_batch_accounting(raw_orders: DataFrame, tokens: tuple[str, ...] = MISSING_TOKENS,
                           formats: tuple[str, ...] = ORDER_DATE_FORMATS) -> DataFrame:
     """Per UTC landing day: lines received, unrecoverable lines, unreadable dates, missing amounts."""
     require_columns(raw_orders, ORDER_REQUIRED + ("loaded_at",), "order extract")
     df = with_missing_as_null(raw_orders, tokens)
     lost = unrecoverable(df)
-    # UTC calendar day from epoch microseconds, whatever the session time zone is
-    day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("loaded_at")) / 86_400_000_000)
-                                .cast("int"))
-    return (df.groupBy(day.alias("load_date"))
+    return (df.groupBy(landing_day("loaded_at").alias("load_date"))
               .agg(F.count(F.lit(1)).alias("rows_received"),
                    F.count_if(lost).alias("unrecoverable_rows"),
                    F.count_if(~lost & parse_mixed_date("order_date", formats).isNull())
@@ -144,9 +158,23 @@ def load_batch_accounting(raw_orders: DataFrame, tokens: tuple[str, ...] = MISSI
                    F.count_if(~lost & parse_amount("amount").isNull()).alias("missing_amounts")))
 
 
-def imputation_audit(imputed: DataFrame) -> DataFrame:
-    """Clean order lines per amount source."""
-    return imputed.groupBy("amount_source").agg(F.count(F.lit(1)).alias("order_rows"))
+def imputation_audit(fields: DataFrame) -> DataFrame:
+    """Parsed order lines per rule that supplies their final amount.
+
+    Which rule applies depends on where amounts are missing, not on any median:
+    a product with an amount has a median, and so has a table with one.
+    """
+    given, missing = F.count("amount"), F.count_if(F.col("amount").isNull())
+    products = fields.groupBy("product").agg(given.alias("given"), missing.alias("missing"))
+    any_amount = F.max(F.col("given") > 0).over(Window.partitionBy())  # over two rows
+    counts = F.explode(F.array(F.struct(F.lit("given").alias("amount_source"), F.col("given").alias("n")),
+                               F.struct(F.col("rule").alias("amount_source"), F.col("missing").alias("n"))))
+    return (products.groupBy((F.col("product").isNotNull() & (F.col("given") > 0)).alias("has_median"))
+            .agg(F.sum("given").alias("given"), F.sum("missing").alias("missing"))
+            .withColumn("rule", F.when(F.col("has_median"), "product_median").when(any_amount, "global_median")
+                        .otherwise("none"))
+            .select(counts.alias("c")).where("c.n > 0")
+            .groupBy("c.amount_source").agg(F.sum("c.n").alias("order_rows")))
 
 
 def status_distribution(orders: DataFrame) -> DataFrame:
@@ -178,3 +206,38 @@ def customer_version_history(customer_fields: DataFrame, kept: DataFrame) -> Dat
     winners = kept.select("customer_id", F.col("line_no").alias("kept_line_no"))
     return (versions.join(winners, "customer_id", "left")
             .withColumn("kept_is_last", F.col("kept_line_no") == F.col("last_line_no")))
+
+
+def late_line_share(orders: DataFrame, days: int = 30) -> DataFrame:
+    """Per order month: dated lines, and those that landed more than ``days`` days after their order date."""
+    late = F.datediff(landing_day("loaded_at"), "order_date") > days
+    return (orders.where("order_date is not null").groupBy("order_year_month")
+            .agg(F.count("*").alias("order_rows"), F.count_if(late).alias("late_rows"))
+            .withColumn("late_share", F.col("late_rows") / F.col("order_rows")))
+
+
+def _unread(table: str, rows: DataFrame, texts: dict[str, tuple[Column, Column]]) -> DataFrame:
+    """Count the texts of ``rows`` that are neither blank nor read, per column and spelling."""
+    found = F.filter(F.array(*[F.struct(F.lit(name).alias("column_name"), F.when(~read, text).alias("value"))
+                               for name, (text, read) in texts.items()]),
+                     lambda t: F.coalesce(t["value"] != "", F.lit(False)))
+    return (rows.select("line_no", F.explode(found).alias("t")).groupBy("t.column_name", "t.value")
+            .agg(F.count("*").alias("rows_affected"), F.min("line_no").alias("first_line_no"))
+            .select(F.lit(table).alias("table_name"), "column_name", "value", "rows_affected", "first_line_no"))
+
+
+def unread_values(customers_raw: DataFrame, orders_raw: DataFrame) -> DataFrame:
+    """Dates, amounts and status words that cleaning could not interpret, by trimmed spelling.
+
+    Statuses compare in lower case. Order lines that cleaning drops are left out.
+    """
+    people, lines = with_missing_as_null(customers_raw), drop_unrecoverable_orders(orders_raw)
+    text = {c: strip_unicode(c) for c in ("signup_date", "order_date", "amount", "status")}
+    read_date = lambda c, formats: parse_mixed_date(text[c], formats, trimmed=True).isNotNull()
+    status = F.lower(text["status"])
+    return _unread("customer_extract", people, {
+        "signup_date": (text["signup_date"], read_date("signup_date", SIGNUP_DATE_FORMATS))}).unionByName(
+        _unread("order_extract", lines, {
+            "order_date": (text["order_date"], read_date("order_date", ORDER_DATE_FORMATS)),
+            "amount": (text["amount"], parse_amount(text["amount"], trimmed=True).isNotNull()),
+            "status": (status, status.isin(*STATUS_SPELLINGS))}))

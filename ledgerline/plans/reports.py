@@ -169,6 +169,32 @@ def category_performance(enriched: DataFrame) -> DataFrame:
             .drop("_rev"))
 
 
+def category_cross_sell(orders_with_products: DataFrame) -> DataFrame:
+    """Per pair of categories: customers who buy each, both, and how far that exceeds chance.
+
+    Each customer is reduced to the set of categories bought, and customers with
+    the same set are counted together before pairs are formed. So order lines are never
+    joined to each other, and a pair costs one row per distinct set.
+    """
+    bought = completed(orders_with_products).where("customer_id is not null and category is not null")
+    baskets = (bought.groupBy("customer_id").agg(F.array_sort(F.collect_set("category")).alias("categories"))
+               .groupBy("categories").agg(F.count("*").alias("n")))
+    later = lambda a, i: F.transform(F.slice("categories", i + 2, F.size("categories")), lambda b: F.struct(
+        a.alias("category_a"), b.alias("category_b")))
+    # A category paired with itself counts its customers.
+    own = F.transform("categories", lambda a: F.struct(a.alias("category_a"), a.alias("category_b")))
+    pairs = F.concat(own, F.flatten(F.transform("categories", later)))
+    counts = baskets.select(F.explode(pairs).alias("p"), "n").groupBy("p.category_a", "p.category_b").agg(
+        F.sum("n").alias("customers_both"))
+    each = counts.where("category_a = category_b")
+    a = each.select("category_a", F.col("customers_both").alias("customers_a"))
+    b = each.select("category_b", F.col("customers_both").alias("customers_b"))
+    everyone = baskets.agg(F.sum("n")).scalar()
+    return (counts.where("category_a != category_b").join(a, "category_a").join(b, "category_b")
+            .select("category_a", "category_b", "customers_a", "customers_b", "customers_both",
+                    (F.col("customers_both") * everyone / (F.col("customers_a") * F.col("customers_b"))).alias("lift")))
+
+
 # ----------------------------------------------------------------------------- regions
 
 def region_customer_count(customers: DataFrame) -> DataFrame:
@@ -254,6 +280,27 @@ def revenue_reconciliation(enriched: DataFrame) -> DataFrame:
          & (r == F.col("completed"))).alias("consistent"))
 
 
+def revenue_overstatement(orders: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Monthly reported revenue split into net revenue, superseded lines and catalog repeats.
+
+    A line is superseded by any later line of the same order id. A product name
+    listed k times makes the monthly report count its lines k times.
+    ``catalog`` has the missing-value tokens as null (see ``enrich.catalog_table``).
+    """
+    last = orders.where("order_id is not null").groupBy("order_id").agg(F.max("line_no").alias("last_line"))
+    listed = catalog.groupBy("product_name").agg(F.count("*").cast("decimal(10,0)").alias("listings")).where("listings > 1")
+    lines = completed(orders).where("order_year_month is not null").select(
+        "order_id", "product", "order_year_month", "line_no", "amount")
+    lines = null_safe_left_join(lines.join(last, "order_id", "left"), listed, "product", "product_name", ["listings"])
+    superseded = F.coalesce(F.col("line_no") < F.col("last_line"), F.lit(False))
+    listings = F.coalesce("listings", F.lit(1).cast("decimal(10,0)"))
+    return lines.groupBy("order_year_month").agg(
+        exact_sum_as_double(F.col("amount") * listings).alias("reported_revenue"),
+        exact_sum_as_double(F.when(~superseded, F.col("amount"))).alias("net_revenue"),
+        exact_sum_as_double(F.when(superseded, F.col("amount"))).alias("superseded_revenue"),
+        exact_sum_as_double(F.col("amount") * (listings - 1)).alias("catalog_repeats"))
+
+
 # ----------------------------------------------------------------------------- suite
 
 def report_rows(enriched: DataFrame, customers: DataFrame) -> dict[str, DataFrame]:
@@ -281,3 +328,14 @@ def report_long(reports: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def changed_rows(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Rows of two long report tables that only one of them has, or whose value differs."""
+    pair = [t.select(F.struct("report", "row_key").alias("key"), F.struct("value").alias(name))
+            for t, name in ((previous, "old"), (current, "new"))]
+    both = pair[0].join(pair[1].withColumnRenamed("key", "new_key"), F.col("key").eqNullSafe(F.col("new_key")), "full")
+    key = F.coalesce("key", "new_key")
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        key["report"].alias("report"), key["row_key"].alias("row_key"),
+        F.col("old.value").alias("previous_value"), F.col("new.value").alias("current_value"))

@@ -343,6 +343,89 @@ UNION ALL
 SELECT 'orders', count(*) FILTER (WHERE order_date IS NULL) FROM order_fields
 """
 
+COHORT_RETENTION_SQL = """
+WITH l AS (SELECT * FROM clean_orders WHERE status = 'completed' AND order_year_month IS NOT NULL
+           AND customer_id IS NOT NULL),
+f AS (SELECT customer_id, min(order_year_month) AS cohort_month FROM l GROUP BY customer_id)
+SELECT cohort_month,
+       date_diff('month', CAST(cohort_month || '-01' AS DATE), CAST(order_year_month || '-01' AS DATE)) AS months_after,
+       any_value(n) AS cohort_size, count(DISTINCT customer_id) AS active_customers,
+       count(DISTINCT customer_id) / any_value(n) AS retention,
+       CAST(coalesce(sum(amount), 0) AS DOUBLE) AS total_revenue
+FROM l JOIN f USING (customer_id) JOIN (SELECT cohort_month, count(*) AS n FROM f GROUP BY cohort_month) USING (cohort_month)
+GROUP BY cohort_month, order_year_month
+"""
+
+REPEAT_PURCHASE_RATE_SQL = """
+WITH m AS (SELECT customer_id, count(DISTINCT order_year_month) AS months FROM clean_orders
+           WHERE status = 'completed' GROUP BY customer_id)
+SELECT region, count(*) AS customers, count(*) FILTER (WHERE months >= 1) AS buyers,
+       count(*) FILTER (WHERE months >= 2) AS repeat_buyers,
+       count(*) FILTER (WHERE months >= 2) / count(*) AS repeat_purchase_rate
+FROM clean_customers LEFT JOIN m USING (customer_id) WHERE customer_id IS NOT NULL GROUP BY region
+"""
+
+CUSTOMER_VALUE_SCORES_SQL = """
+WITH b AS (
+  SELECT c.customer_id, (SELECT max(order_date) FROM clean_orders) - max(o.order_date) AS recency_days,
+         count(*) AS completed_rows, coalesce(sum(o.amount), 0) AS spend
+  FROM clean_customers c JOIN clean_orders o ON c.customer_id = o.customer_id
+  WHERE o.status = 'completed' GROUP BY c.customer_id HAVING max(o.order_date) IS NOT NULL)
+SELECT customer_id, recency_days, completed_rows, CAST(spend AS DOUBLE) AS completed_spend,
+       1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER () AS recency_score,
+       1 + 5 * (rank() OVER (ORDER BY completed_rows) - 1) // count(*) OVER () AS frequency_score,
+       1 + 5 * (rank() OVER (ORDER BY spend) - 1) // count(*) OVER () AS spend_score
+FROM b
+"""
+
+CATEGORY_CROSS_SELL_SQL = """
+WITH b AS (SELECT DISTINCT customer_id, category FROM enrich_orders
+           WHERE status = 'completed' AND customer_id IS NOT NULL AND category IS NOT NULL),
+c AS (SELECT category, count(*) AS n FROM b GROUP BY category)
+SELECT x.category AS category_a, y.category AS category_b, any_value(cx.n) AS customers_a,
+       any_value(cy.n) AS customers_b, count(*) AS customers_both,
+       count(*) * (SELECT count(DISTINCT customer_id) FROM b) / (any_value(cx.n) * any_value(cy.n)) AS lift
+FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.category < y.category
+JOIN c cx ON cx.category = x.category JOIN c cy ON cy.category = y.category
+GROUP BY x.category, y.category
+"""
+
+REVENUE_OVERSTATEMENT_SQL = """
+WITH l AS (
+  SELECT o.order_year_month, o.amount,
+         EXISTS (SELECT 1 FROM clean_orders n WHERE n.order_id = o.order_id AND n.line_no > o.line_no) AS superseded,
+         greatest(1, (SELECT count(*) FROM catalog p WHERE p.product_name IS NOT DISTINCT FROM o.product)) AS k
+  FROM clean_orders o WHERE status = 'completed' AND order_year_month IS NOT NULL)
+SELECT order_year_month, CAST(coalesce(sum(k * amount), 0) AS DOUBLE) AS reported_revenue,
+       CAST(coalesce(sum(amount) FILTER (WHERE NOT superseded), 0) AS DOUBLE) AS net_revenue,
+       CAST(coalesce(sum(amount) FILTER (WHERE superseded), 0) AS DOUBLE) AS superseded_revenue,
+       CAST(coalesce(sum((k - 1) * amount), 0) AS DOUBLE) AS catalog_repeats
+FROM l GROUP BY order_year_month
+"""
+
+LATE_LINE_SHARE_SQL = """
+SELECT order_year_month, count(*) AS order_rows,
+       count(*) FILTER (WHERE CAST(loaded_at AS DATE) - order_date > 30) AS late_rows,
+       count(*) FILTER (WHERE CAST(loaded_at AS DATE) - order_date > 30) / count(*) AS late_share
+FROM clean_orders WHERE order_date IS NOT NULL GROUP BY order_year_month
+"""
+
+UNREAD_VALUES_SQL = f"""
+WITH t AS (
+  SELECT 'customer_extract' AS table_name, 'signup_date' AS column_name, {_trim(_missing('r.signup_date'))} AS value,
+         f.signup_date IS NOT NULL AS read, line_no
+  FROM customer_extract r JOIN customer_fields f USING (line_no)
+  UNION ALL SELECT 'order_extract', 'order_date', {_trim(_missing('r.order_date'))}, f.order_date IS NOT NULL, line_no
+  FROM order_extract r JOIN order_fields f USING (line_no)
+  UNION ALL SELECT 'order_extract', 'amount', {_trim(_missing('r.amount'))}, f.amount IS NOT NULL, line_no
+  FROM order_extract r JOIN order_fields f USING (line_no)
+  UNION ALL SELECT 'order_extract', 'status', lower({_trim(_missing('r.status'))}), f.status != 'pending'
+         OR lower({_trim(_missing('r.status'))}) IN ('pending', 'in progress', 'processing', 'on hold'), line_no
+  FROM order_extract r JOIN order_fields f USING (line_no))
+SELECT table_name, column_name, value, count(*) AS rows_affected, min(line_no) AS first_line_no
+FROM t WHERE value != '' AND NOT read GROUP BY ALL
+"""
+
 # Shared steps, in dependency order.
 _STEPS = {
     "customer_fields": CUSTOMER_FIELDS_SQL,
@@ -407,6 +490,13 @@ _FINAL = {
     "load_batch_accounting": LOAD_BATCH_ACCOUNTING_SQL,
     "row_accounting": ROW_ACCOUNTING_SQL,
     "unparsed_date_count": UNPARSED_DATE_COUNT_SQL,
+    "cohort_retention": COHORT_RETENTION_SQL,
+    "repeat_purchase_rate": REPEAT_PURCHASE_RATE_SQL,
+    "customer_value_scores": CUSTOMER_VALUE_SCORES_SQL,
+    "category_cross_sell": CATEGORY_CROSS_SELL_SQL,
+    "revenue_overstatement": REVENUE_OVERSTATEMENT_SQL,
+    "late_line_share": LATE_LINE_SHARE_SQL,
+    "unread_values": UNREAD_VALUES_SQL,
 }
 
 STATEMENT_NAMES = tuple(_FINAL)

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from ledgerline.functions.text import MISSING_TOKENS
+from ledgerline.functions.text import MISSING_TOKENS, quoted
 from ledgerline.plans.cleaning import with_missing_as_null
 
 #: Marks the end of a row whose fields are counted.
 _END = "\x03end"
 
+
 def _extract_schema(*text_cols: str) -> StructType:
     """Text columns, then the record position and landing time."""
     return StructType([StructField(c, StringType()) for c in text_cols]
@@ -24,17 +25,23 @@ ORDER_EXTRACT_SCHEMA = _extract_schema("order_id", "customer_id", "product", "am
                                        "order_date", "status")
 CUSTOMER_EXTRACT_SCHEMA = _extract_schema("customer_id", "name", "email", "region",
                                           "signup_date")
+CATALOG_SCHEMA = StructType([StructField(c, StringType())
+                             for c in ("product_id", "product_name", "category", "unit_price")])
 
 
-def _check_file(spark: SparkSession, path: str) -> None:
-    """Absent or zero-byte input is an error that names the path."""
+def _check_files(spark: SparkSession, path: str) -> None:
+    """Absent input, and a file without a single byte, are errors that name the path."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(p):
         raise FileNotFoundError(f"file not found: {path}")
-    if fs.getContentSummary(p).getLength() == 0:
-        raise ValueError(f"file is empty: {path}")
+    files = [s for s in fs.listStatus(p) if s.isFile() and s.getPath().getName()[0] not in "._"]
+    if not files:
+        raise FileNotFoundError(f"no files in {path}")
+    for file in files:
+        if file.getLen() == 0:
+            raise ValueError(f"file is empty: {file.getPath().toString()}")
 
 
 def _with_file_order(df: DataFrame) -> DataFrame:
@@ -52,33 +59,49 @@ def _with_file_order(df: DataFrame) -> DataFrame:
             .drop("_file", "_nth", "_row"))
 
 
+def _without_long_rows(df: DataFrame, header: list[str], odd: str) -> DataFrame:
+    """Fail on a row with more fields than the header; shorter rows stay, filled up with nulls.
+
+    Spark puts the text of either kind into ``odd``. A field put after the end of
+    such a row falls within the header's columns only if the row is short. The
+    error also names a field, as Spark can't read the odd texts alone.
+    """
+    probe = F.from_csv(F.concat(odd, F.lit(f",{_END}")), ", ".join(f"c{i} string" for i in range(len(header))),
+                       {"escape": '"'})
+    fields = F.array(*[F.coalesce(probe[f"c{i}"], F.lit("")) for i in range(len(header))])
+    message = F.concat(F.lit("row with more fields than the header: "), odd,
+                       F.lit(f" ({header[0]} "), F.coalesce(F.col(quoted(header[0])), F.lit("missing")), F.lit(")"))
+    return df.where(F.assert_true(F.col(odd).isNull() | F.array_contains(fields, _END), message).isNull()).drop(odd)
+
+
 def read_extract_csv(spark: SparkSession, path: str, schema: StructType = ORDER_EXTRACT_SCHEMA,
                      tokens: tuple[str, ...] = MISSING_TOKENS) -> DataFrame:
     """A headered CSV extract as a typed table with missing-value tokens as null.
 
-    The header must name the schema's columns, but ``line_no`` and ``loaded_at``
-    may both be absent: rows are then numbered in file order, with no landing
-    time. A row with fewer fields than the header is filled up with nulls; one
+    ``path`` is a file or a folder of files with one header. The header must
+    name the schema's columns; columns that it names beside them stay, as text.
+    Without ``line_no`` rows are numbered in file order, and without ``loaded_at``
+    there is no landing time. A row with fewer fields than the header is filled up with nulls; one
     with more fails the read. Quoted fields may hold commas, quotes, tabs and
     line breaks (``multiLine``), and outer whitespace is kept. A multi-line CSV
     file cannot be split, so large extracts should arrive as many files.
     """
-    _check_file(spark, path)
+    _check_files(spark, path)
     reader = spark.read.options(header=True, multiLine=True, escape='"', ignoreLeadingWhiteSpace=False,
                                 ignoreTrailingWhiteSpace=False)
     header = reader.csv(path).columns
-    numbered = "line_no" in header or "loaded_at" in header
-    given = [f for f in schema.fields if numbered or f.name not in ("line_no", "loaded_at")]
-    text = StructType([StructField(f.name, StringType()) for f in given])
-    df = (reader.schema(StructType([*text.fields, StructField("_odd", StringType())]))
-          .options(enforceSchema=False, mode="PERMISSIVE", columnNameOfCorruptRecord="_odd").csv(path))
-    if not numbered:
-        df = _with_file_order(df).withColumn("loaded_at", F.lit(None).cast("timestamp"))
-    # A field put after the end of an odd row falls within the header's columns only if the row is short.
-    probe = F.from_csv(F.concat("_odd", F.lit(f",{_END}")), text.simpleString()[7:-1].replace(":", " "),
-                       {"escape": '"'})
-    short = F.array_contains(F.array(*[F.coalesce(probe[f.name], F.lit("")) for f in given]), _END)
-    checked = df.where(F.assert_true(F.col("_odd").isNull() | short,
-                                     F.concat(F.lit("row with more fields than the header: "), "_odd")).isNull())
-    return with_missing_as_null(checked.select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]), tokens)
+    absent = [c for c in schema.fieldNames() if c not in (*header, "line_no", "loaded_at")]
+    if absent:
+        raise ValueError(f"{path} lacks column(s) {', '.join(absent)}; its header reads {', '.join(header)}")
+    odd = "_odd" + "_" * max(map(len, header))
+    text = StructType([StructField(c, StringType()) for c in [*header, odd]])
+    df = _without_long_rows(
+        reader.schema(text).options(enforceSchema=False, mode="PERMISSIVE", columnNameOfCorruptRecord=odd).csv(path),
+        header, odd)
+    if "line_no" in schema.fieldNames() and "line_no" not in header:
+        df = _with_file_order(df)
+    if "loaded_at" in schema.fieldNames() and "loaded_at" not in header:
+        df = df.withColumn("loaded_at", F.lit(None).cast("timestamp"))
+    extra = [c for c in header if c not in schema.fieldNames()]
+    return with_missing_as_null(df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields],
+                                          *map(quoted, extra)), tokens)

@@ -7,12 +7,14 @@ table, and what a stopped write leaves behind is never read nor in the way.
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerline.functions.text import quoted
 from ledgerline.plans.reports import REPORTS
 
 #: Marker that Spark writes last into a folder.
@@ -34,9 +36,16 @@ def _names(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", **options) -> None:
+def _input_marker(digest: str) -> str:
+    """Name of the empty file that tells which input a version was made from; Spark skips such names."""
+    return f"_input-{hashlib.sha256(digest.encode()).hexdigest()}"
+
+
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", made_from: str | None = None, **options) -> None:
     """Write ``df`` as the new current version of the table at ``path``.
 
+    ``made_from`` identifies the input, for a later :func:`is_made_from`.
+
     A folder that holds anything but versions is someone else's and is refused.
     Of the versions written by this process, the last two are kept, so a reader
     of the one just replaced can finish. Older runs' versions are left alone.
@@ -47,6 +56,9 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", **options) -> No
         raise FileExistsError(f"refusing to write to {path}: it is not a table written by this library")
     version = f"{path}/v{int(names[-1][1:]) + 1 if names else 0:08d}"
     df.write.mode("error").format(fmt).options(**options).save(version)
+    if made_from is not None:
+        marker, fs = _fs_path(spark, f"{version}/{_input_marker(made_from)}")
+        fs.createNewFile(marker)
     mine = _written.setdefault(path, [])
     mine.append(version)
     while len(mine) > 2:
@@ -70,11 +82,20 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return current_version(spark, path) is not None
 
 
-def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def is_made_from(spark: SparkSession, path: str, digest: str) -> bool:
+    """True when the current version of the table at ``path`` was made from the input of that digest."""
+    version = current_version(spark, path)
+    if version is None:
+        return False
+    marker, fs = _fs_path(spark, f"{version}/{_input_marker(digest)}")
+    return fs.exists(marker)
+
+
+def read_table(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
     version = current_version(spark, path)
     if version is None:
         raise FileNotFoundError(f"no stored table at {path}")
-    return spark.read.format(fmt).load(version)
+    return spark.read.format(fmt).options(**options).load(version)
 
 
 def read_batches(spark: SparkSession, root: str, table: str = "") -> DataFrame:
@@ -106,30 +127,38 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFr
     version = current_version(spark, path)
     if version is None:
         raise FileNotFoundError(f"no stored table at {path}")
-    text = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(version)
+    text = spark.read.options(header=True, multiLine=True, escape='"', lineSep="\n").csv(version)
     missing = [f.name for f in schema.fields if f.name not in text.columns]
     if missing:
         raise ValueError(f"stored table at {path} lacks column(s): {', '.join(missing)}")
-    return text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    return text.select(*[F.col(quoted(f.name)).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def write_reports(reports: dict[str, DataFrame], out_dir: str) -> None:
-    """Store each report (with its ``position`` column) as ``<out_dir>/<name>``.
+def write_reports(reports: dict[str, DataFrame], out_dir: str, csv: bool = False) -> dict[str, DataFrame]:
+    """Store each report (with its ``position`` column) as ``<out_dir>/<name>``; return them as stored.
 
-    Reports are small, so each is coalesced to one file.
+    Reports are small, so each is coalesced to one file, Parquet or headered CSV.
     """
+    found = {}
     for name in REPORTS:
-        write_table(reports[name].coalesce(1), f"{out_dir.rstrip('/')}/{name}")
-
-
-def read_report(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """A stored report; an unknown or absent report is an error."""
+        path, report = f"{out_dir.rstrip('/')}/{name}", reports[name].coalesce(1)
+        if csv:
+            write_csv_table(report, path)
+            found[name] = read_csv_table(report.sparkSession, path, report.schema)
+        else:
+            write_table(report, path)
+            found[name] = read_report(report.sparkSession, out_dir, name)
+    return found
+
+
+def read_report(spark: SparkSession, out_dir: str, name: str, csv: bool = False) -> DataFrame:
+    """A stored report; an unknown or absent report is an error. CSV reports are read as text."""
     if name not in REPORTS:
         raise ValueError(f"unknown report {name!r}; expected one of {', '.join(REPORTS)}")
     path = f"{out_dir.rstrip('/')}/{name}"
     if not is_complete(spark, path):
         raise FileNotFoundError(f"report {name} is not stored at {path}")
-    return read_table(spark, path)
+    return read_table(spark, path, "csv", header=True, escape='"') if csv else read_table(spark, path)
 
 
 def report_json_records(spark: SparkSession, out_dir: str, name: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """The staged run: clean tables are stored first, and a rerun restarts from them."""
 
 import datetime as dt
+import glob
+import os
 
 import pytest
 
@@ -66,3 +68,67 @@ def test_inputs_are_checked_and_named(spark, scratch):
     with pytest.raises(ValueError, match="customer extract lacks required column"):
         batch.raw_to_reports(spark, customers.drop("email"), orders, catalog,
                              batch.Layout(scratch))
+
+
+def test_a_value_in_another_column_is_another_input(spark):
+    schema = "order_id string, customer_id string"
+    rows = [[("5", None)], [(None, "5")], [("5", None), ("5", None)], [("5", "")]]
+    digests = [batch.input_digest(spark.createDataFrame(r, schema)) for r in rows]
+    assert len(set(digests)) == 4
+    mixed = [("1", "a"), ("2", None), (None, "3")]
+    assert batch.input_digest(spark.createDataFrame(mixed, schema)) == batch.input_digest(
+        spark.createDataFrame(mixed[::-1], schema).repartition(3))
+
+
+def write(path, text):
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write(text)
+
+
+def deliver(folder):
+    """Made-up deliveries: two customer files, and extra columns that both tables share."""
+    people = "customer_id,name,email,region,signup_date,note\n"
+    write(f"{folder}/customers/1.csv", people + 'C1,Ann,a@x.io,North,2023-1-1,first\nC2," NA ",,South,,\n')
+    write(f"{folder}/customers/2.csv", people + "C1,Ann,a@x.io,East,1/1/2023,last\n")
+    write(f"{folder}/orders.csv", "order_id,customer_id,product,amount,order_date,status,note,region\n"
+          "O1,C1,w,10,2024-1-5,done,gift,web\nO2,C2,w,,2024-2-5,Complete\nO3,\n,\n")
+    write(f"{folder}/catalog.csv", 'product_id,product_name,category,unit_price\nP1,w,"Tools, small",1\nP2,w,Tools\n')
+    return [f"{folder}/{n}" for n in ("customers", "orders.csv", "catalog.csv")]
+
+
+def test_csv_deliveries_are_cleaned_stored_and_reported_as_csv(spark, scratch):
+    found = {}
+    for r in batch.csv_files_to_reports(spark, *deliver(f"{scratch}/in"), f"{scratch}/out").collect():
+        found.setdefault(r.report, {})[r.row_key] = r.value
+    assert found["monthly_revenue"] == {"2024-01": 20.0, "2024-02": 20.0}  # the name is listed twice
+    assert found["regional_analysis"] == {"East": 20.0, "South": 20.0, "Unknown": 0.0}  # the later file won
+    assert found["category_performance"] == {"Tools, small": 20.0, "Tools": 20.0}
+    enriched = stored.read_table(spark, f"{scratch}/out/enriched").where("order_id = 'O1'").first()
+    assert (enriched.note_order, enriched.note_customer) == ("gift", "last")
+    assert (enriched.region_order, enriched.region_customer) == ("web", "East")
+    for name in ("customers_clean", "orders_clean", "reports/top_customers"):
+        [file] = glob.glob(f"{stored.current_version(spark, f'{scratch}/out/{name}')}/*.csv".removeprefix("file:"))[:1]
+        with open(file, encoding="utf-8") as fh:
+            assert "customer_id" in fh.readline()
+    text = "".join(open(f, encoding="utf-8").read() for f in glob.glob(f"{scratch}/out/orders_clean/*/*.csv".removeprefix("file:")))
+    assert "2024-01-05" in text
+    # A second run takes the place of the first.
+    write(f"{scratch}/in/orders.csv", "order_id,customer_id,product,amount,order_date,status\nO9,C2,v,3,2024-5-5,done\n")
+    again = batch.csv_files_to_reports(spark, *[f"{scratch}/in/{n}" for n in ("customers", "orders.csv", "catalog.csv")],
+                                       f"{scratch}/out").where("report = 'monthly_revenue'").collect()
+    assert [(r.row_key, r.value) for r in again] == [("2024-05", 3.0)]
+    assert stored.read_report(spark, f"{scratch}/out/reports", "monthly_revenue", csv=True).count() == 1
+
+
+def test_changes_between_two_deliveries(spark, scratch):
+    customers, orders, catalog = inputs(spark)
+    layout = batch.Layout(scratch)
+    first = batch.report_changes(spark, customers, orders.where("line_no != 2"), catalog, layout).collect()
+    assert first and all(r.previous_value is None for r in first)  # nothing had been reported before
+    changes = {(r.report, r.row_key): (r.previous_value, r.current_value)
+               for r in batch.report_changes(spark, customers, orders, catalog, layout).collect()}
+    assert changes == {
+        ("monthly_revenue", "2024-02"): (None, 10.0), ("top_customers", "C2"): (None, 10.0),
+        ("category_performance", "Tools"): (10.0, 20.0), ("regional_analysis", "Unknown"): (0.0, 10.0)}
+    assert batch.report_changes(spark, customers, orders, catalog, layout).collect() == []

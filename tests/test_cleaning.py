@@ -114,11 +114,11 @@ def test_no_amount_anywhere_stays_null(spark):
 
 def test_amounts_may_arrive_as_numbers(spark):
     raw = spark.createDataFrame(
-        [("O1", "C1", "W", 120.0, "2025-01-01", "done", 1),
-         ("O2", "C1", "W", None, "2025-01-01", "done", 2)],
+        [("line-a", "buyer 9", "oak shelf", 36.25, "2023-7-14", "on hold", 1),
+         ("line-b", "buyer 4", "oak shelf", None, None, None, 2)],
         "order_id string, customer_id string, product string, amount double, "
         "order_date string, status string, line_no bigint")
-    assert {r.amount for r in cleaning.clean_orders(raw).collect()} == {Decimal("120")}
+    assert {r.amount for r in cleaning.clean_orders(raw).collect()} == {Decimal("36.25")}
 
 
 def test_repeated_lines_stay_and_ids_are_not_trimmed(spark):

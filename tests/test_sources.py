@@ -71,6 +71,22 @@ def test_rows_without_numbers_keep_file_order(spark, scratch):
     assert [r.name for r in clean_customers(df).collect()] == ["last"]
 
 
+def test_extra_columns_stay_and_rows_can_be_counted(spark, scratch):
+    write(f"{scratch}/in/a 1.csv", 'note,customer_id,name,email,region,signup_date,unit.size\n'
+          'NA,C1,,,,2024-1-1\n"x, y",C2,b,,,2024-1-1,4 kg\n')
+    df = read_extract_csv(spark, f"{scratch}/in", CUSTOMER_EXTRACT_SCHEMA)
+    assert df.columns == [*CUSTOMER_EXTRACT_SCHEMA.fieldNames(), "note", "unit.size"]
+    assert df.count() == 2
+    clean = {r.customer_id: r for r in clean_customers(df).collect()}
+    assert clean["C1"].note is None and (clean["C2"].note, clean["C2"]["unit.size"]) == ("x, y", "4 kg")
+    write(f"{scratch}/in/b.csv", "")
+    with pytest.raises(ValueError, match="b.csv"):
+        read_extract_csv(spark, f"{scratch}/in", CUSTOMER_EXTRACT_SCHEMA)
+    write(f"{scratch}/short.csv", "customer_id,name\nC1,a\n")
+    with pytest.raises(ValueError, match="short.csv lacks column.*email"):
+        read_extract_csv(spark, f"{scratch}/short.csv", CUSTOMER_EXTRACT_SCHEMA)
+
+
 def test_json_records_keep_nulls_and_types(spark, scratch):
     report = spark.createDataFrame(
         [("C1", None, "North", 10.5, True, 1), (None, "Bo", "Unknown", 3.0, False, 2)],
@@ -95,11 +111,13 @@ def test_clean_table_round_trips_through_csv(spark, scratch):
     from decimal import Decimal
     df = spark.createDataFrame(
         [("O1", Decimal("12.5"), dt.date(2024, 7, 4), True, " keep "),
-         ("O2", None, None, False, "dock 4\nring \"twice\"")],
+         ("O2", None, None, False, "dock 4\nring \"twice\""),
+         ("O3", None, None, None, "\ta\r\nb\\\" , "), ("O4", None, None, None, " "), ("O5", None, None, None, "N/A")],
         "order_id string, amount decimal(18,4), order_date date, flag boolean, note string")
     stored.write_csv_table(df, f"{scratch}/clean")
     back = stored.read_csv_table(spark, f"{scratch}/clean", df.schema)
-    assert sorted(back.collect()) == sorted(df.collect())
+    by_id = lambda t: sorted(map(tuple, t.collect()), key=str)
+    assert by_id(back) == by_id(df)
     folder = stored.current_version(spark, f"{scratch}/clean")
     texts = [open(os.path.join(folder, f), encoding="utf-8").read()
              for f in os.listdir(folder) if f.endswith(".csv")]

@@ -20,7 +20,9 @@ CHECKED = ("customer_field_normalization", "clean_customers", "dedup_latest_cust
            "imputation_audit", "monthly_revenue_by_category", "monthly_revenue_by_region",
            "top_customers_by_region", "churned_customers", "regional_churn_summary",
            "customer_version_history", "load_batch_accounting", "row_accounting",
-           "unparsed_date_count")
+           "unparsed_date_count", "cohort_retention", "repeat_purchase_rate",
+           "customer_value_scores", "category_cross_sell", "revenue_overstatement",
+           "late_line_share", "unread_values", "region_revenue")
 
 
 def canon(value):
