@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.llm import bpe, credentials, hilbert, host_rules, imatch, mixing, quality, simhash, toxicity
+from ledgerline.llm import (bpe, credentials, divergence, hashing_search, hilbert, host_rules, imatch, infilling,
+                            mixing, quality, simhash, toxicity)
 from ledgerline.llm.common import documents
 
 
@@ -46,3 +47,15 @@ def curve_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return bpe.token_digests(documents(spark, data_dir))
+
+
+def infilled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return infilling.infilling_digests(documents(spark, data_dir))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hashing_search.nearest_neighbours(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return divergence.source_divergence(documents(spark, data_dir))
