@@ -506,4 +506,5 @@ def statement(name: str) -> str:
     """A self-contained DuckDB statement for ``name``, shared steps inlined as CTEs."""
     body = _FINAL[name]
     ctes = ",\n".join(f"{step} AS ({sql})" for step, sql in _STEPS.items())
-    return f"WITH {ctes}\n({body})"
+    own_steps = body.lstrip().startswith("WITH ")
+    return f"WITH {ctes},\n{body.lstrip()[5:]}" if own_steps else f"WITH {ctes}\n{body}"
