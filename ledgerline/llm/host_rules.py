@@ -48,9 +48,9 @@ def line_figures(lines: Column) -> Column:
 def judge_hosts(docs: DataFrame, most: float = 0.5) -> DataFrame:
     """Rule figures per document and whether it is kept.
 
-    A document fails when it has under 20 words, over 30% of its words in
-    repeated windows, more than one symbol per ten words, or over 20% of its
-    characters in lines that repeat an earlier one. Per host (``source``) the failure rate is shrunk towards
+    A document fails the base rules when it has under 20 words, or over 30% of its words in
+    repeated windows. It is junk when it has more than one symbol per ten words, or over 20% of its
+    characters in lines that repeat an earlier one. Either counts as a failure. Per host (``source``) the failure rate is shrunk towards
     the mean of all hosts by a beta prior fitted to the hosts' rates; documents
     of hosts whose shrunk rate exceeds ``most`` go too. Reads doc_id, text and
     source. Null texts have no words and fail; documents without a host are
@@ -67,12 +67,13 @@ def judge_hosts(docs: DataFrame, most: float = 0.5) -> DataFrame:
     rows = rows.select("doc_id", "source", F.size("tokens").cast("long").alias("n_words"), "word_chars",
                        "n_symbols", F.col("lines.repeats").alias("n_dup_lines"), "lines",
                        repeated_words(F.col("tokens")).alias("n_repeat_words"))
-    rows = stored(rows.withColumn("base_failed", (F.col("n_words") < 20)
-                                  | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-                                  | (10 * F.col("n_symbols") > F.col("n_words"))
-                                  | (100 * F.col("lines.repeat_chars") > 20 * F.col("lines.chars"))).drop("lines"))
+    rows = stored(rows.withColumns({
+        "base_failed": (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")),
+        "junk": (10 * F.col("n_symbols") > F.col("n_words"))
+                | (100 * F.col("lines.repeat_chars") > 20 * F.col("lines.chars"))}).drop("lines"))
+    failed = F.col("base_failed") | F.col("junk")
     hosts = (rows.where(F.col("source").isNotNull()).groupBy(F.col("source").alias("host"))
-             .agg(F.count("*").alias("n"), F.count_if("base_failed").alias("failed")))
+             .agg(F.count("*").alias("n"), F.count_if(failed).alias("failed")))
     rate = F.col("failed") / F.col("n")
     prior = hosts.agg(F.avg(rate).alias("m"), F.coalesce(F.var_samp(rate), F.lit(0.0)).alias("v"),
                       F.avg(1 / F.col("n")).alias("inv"))
@@ -85,5 +86,5 @@ def judge_hosts(docs: DataFrame, most: float = 0.5) -> DataFrame:
     verdicts = hosts.withColumn("p", prior.scalar()).select("host", shrunk.alias("host_rate"))
     return (rows.join(verdicts, F.col("source") == F.col("host"), "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & (F.coalesce("host_rate", F.lit(0.0)) <= most)).alias("kept"),
-        "host_rate"))
+        (~failed & (F.coalesce("host_rate", F.lit(0.0)) <= most)).alias("kept"),
+        "junk", "host_rate"))
