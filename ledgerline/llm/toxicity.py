@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import words
+from ledgerline.llm.common import let, words
 from ledgerline.llm.labelled import SAMPLE_ROWS, held_out, training_labels
 
 #: Letters that a symbol may stand for.
@@ -42,9 +42,11 @@ def letter_counts(docs: DataFrame) -> dict[str, int]:
     Only Latin letters count, so the table is bounded by the alphabet.
     """
     tokens = (docs.select(F.explode(words(F.lower("text"))).alias("w")).distinct()
-              .where(F.col("w").rlike(rf"^[{LETTER}]{{1,30}}$"))
-              .select(F.concat(F.lit("^^"), "w", F.lit("$")).alias("w")))
-    runs = tokens.select(F.explode(F.expr("transform(sequence(1, length(w) - 2), i -> substring(w, i, 3))")).alias("g"))
+              .where(F.col("w").rlike(rf"^[{LETTER}]+$")))
+    # Letters are taken apart once, so that a word of any length costs no more per letter.
+    letters = F.split(F.concat(F.lit("^^"), "w", F.lit("$")), "(?!^)(?!$)")
+    runs = tokens.select(F.explode(let(letters, lambda c: F.transform(
+        F.slice(c, 3, F.size(c)), lambda last, i: F.concat(F.get(c, i), F.get(c, i + 1), last)))).alias("g"))
     return {r.g: r.n for r in runs.groupBy("g").agg(F.count("*").alias("n")).collect()}
 
 
