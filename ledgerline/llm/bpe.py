@@ -96,25 +96,41 @@ def bucketed(df: DataFrame, key: str) -> DataFrame:
 
 
 def encode_words(uses: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """(block, found) for (block, at, word): equal words meet in one task and are encoded once.
+    """(block, at, sizes, ids) for (block, at, word): equal words meet in one task and are encoded once.
 
-    ``found`` is the word's place in its block and then its ids, as unsigned 32-bit integers.
+    Each row packs the places of some of a block's words, how many ids each has, and these ids.
     """
     box = uses.sparkSession.sparkContext.broadcast(ranks)  # as large as the vocabulary
 
+    def packed(held):
+        block, at, sizes, ids = (np.concatenate(part) for part in zip(*held))
+        order = np.argsort(block, kind="stable")
+        starts, found = np.cumsum(sizes) - sizes, {"block": [], "at": [], "sizes": [], "ids": []}
+        for rows in np.split(order, np.flatnonzero(np.diff(block[order])) + 1):
+            values = block[rows[0]], pack(at[rows]), pack(sizes[rows]), pack(gather(ids, starts[rows], sizes[rows]))
+            for column, value in zip(found.values(), values):
+                column.append(value)
+        return pd.DataFrame(found)
+
     def run(batches):
         bpe = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=box.value, special_tokens={})
-        last, ids = None, b""
+        last, ids, held = None, [], []
         for pdf in batches:
-            out = []
-            for at, word in zip(pdf["at"].to_numpy("<u4"), pdf["word"]):
+            sizes, flat = np.empty(len(pdf), np.int64), []
+            for i, word in enumerate(pdf["word"]):
                 if word != last:
-                    last, ids = word, np.array(bpe.encode_ordinary(word), "<u4").tobytes()
-                out.append(at.tobytes() + ids)
-            yield pd.DataFrame({"block": pdf["block"], "found": out})
+                    last, ids = word, bpe.encode_ordinary(word)
+                sizes[i] = len(ids)
+                flat += ids
+            held.append((pdf["block"].to_numpy(), pdf["at"].to_numpy(), sizes, np.array(flat, np.int64)))
+            if sum(len(h[0]) for h in held) >= CHUNK_WORDS:
+                yield packed(held)
+                held = []
+        if sum(len(h[0]) for h in held):
+            yield packed(held)
 
     return (uses.repartition("word").sortWithinPartitions("word")
-            .mapInPandas(run, "block long, found binary"))
+            .mapInPandas(run, "block long, at binary, sizes binary, ids binary"))
 
 
 def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -135,10 +151,12 @@ def _texts(batches, tokens):
     token_bytes = np.frombuffer(token_bytes, np.uint8)
     for pdf in batches:
         for r in pdf.itertuples():
-            joined, start, length = _runs([] if r.found is None else list(r.found))
-            word_ids, start = np.frombuffer(joined, "<u4"), start // 4
-            at, size = np.empty_like(start), np.empty_like(start)
-            at[word_ids[start]], size[word_ids[start]] = start + 1, length // 4 - 1
+            places, sizes, word_ids = (
+                np.concatenate([np.empty(0, np.uint32), *(unpack(f[name]) for f in (() if r.found is None else r.found))])
+                for name in ("at", "sizes", "ids"))
+            at, size = np.empty(len(places), np.int64), np.empty(len(places), np.int64)
+            size[places] = sizes
+            at[places] = np.cumsum(sizes, dtype=np.int64) - sizes
             codes, ends = unpack(r.codes), np.cumsum(r.counts, dtype=np.int64)
             docs = pd.array(r.doc_ids, "Int64")
             docs[~np.asarray(r.named, bool)] = pd.NA
@@ -151,7 +169,7 @@ def _texts(batches, tokens):
                     c = codes[ends[i] - r.counts[i]:ends[i]]
                     ids.append(gather(word_ids, at[c], size[c]))
                     decoded.append(gather(token_bytes, token_at[ids[-1]], token_size[ids[-1]]).tobytes())
-                yield docs[first:last], [t.tobytes() for t in ids], decoded
+                yield docs[first:last], [t.astype("<u4").tobytes() for t in ids], decoded
                 first = last
 
 
@@ -176,7 +194,8 @@ def encode_documents(docs: DataFrame, ranks_path: str | None = None, output=_who
                       .mapInPandas(_blocks, "block long, doc_ids array<long>, named array<boolean>, "
                                    "counts array<int>, codes binary, words array<string>"), "block")
     uses = blocks.select("block", F.posexplode("words").alias("at", "word"))
-    lists = encode_words(uses, ranks).groupBy("block").agg(F.collect_list("found").alias("found"))
+    lists = encode_words(uses, ranks).groupBy("block").agg(
+        F.collect_list(F.struct("at", "sizes", "ids")).alias("found"))
 
     def run(batches):
         for part in _texts(batches, tokens.value):
