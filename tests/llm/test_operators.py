@@ -2,11 +2,13 @@
 
 import datetime as dt
 import hashlib
+import re
 import zlib
 
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerline.llm import bpe, credentials, hilbert, host_rules, imatch, mixing, quality, revisits, simhash, toxicity
@@ -95,18 +97,22 @@ def test_secret_spans():
     assert credentials.spans(None) == credentials.spans("") == []
 
 
-def test_repeated_words_match_brute_force(docs, rows):
+def test_text_rules_match_brute_force(docs, rows):
     def brute(text):
-        w = (text or "").split()
+        text = text or ""
+        w, lines = re.findall(r"[^ \t-\r]+", text), [x for x in text.split("\n") if x.strip(" \t\n\x0b\x0c\r")]
         at = {}
         for i in range(len(w) - 7):
             at.setdefault(tuple(w[i:i + 8]), []).append(i)
-        return len({j for p in at.values() if len(p) > 1 for i in p for j in range(i, i + 8)})
+        repeated = len({j for p in at.values() if len(p) > 1 for i in p for j in range(i, i + 8)})
+        return (len(w), sum(map(len, w)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)),
+                repeated, len(w) < 20 or 100 * repeated > 30 * len(w))
 
-    got = host_rules.judge_hosts(docs).collect()
-    plain = {r[0]: r[1] for r in rows if " " not in (r[1] or "")}
-    assert all(r.n_repeat_words == brute(plain[r.doc_id]) for r in got if r.doc_id in plain)
-    assert all(r.base_failed for r in got if r.n_words < 20) and len(got) == len(rows)
+    junk = PROSE + " " + "#$ " * 30 + "\n" + "same line\n \n" * 3
+    got = host_rules.judge_hosts(docs.unionByName(docs.limit(1).withColumns({"doc_id": F.lit(99), "text": F.lit(junk)}))).collect()
+    want = [(r[0], *brute(r[1])) for r in rows] + [(99, *brute(junk))]
+    assert sorted((tuple(r)[:7] for r in got), key=str) == sorted(want, key=str)
+    assert not any(r.kept for r in got if r.base_failed)
 
 
 def test_host_with_mostly_failing_documents_is_rejected(spark):
@@ -126,7 +132,7 @@ def test_hosts_of_symbols_or_repeated_lines_are_rejected(spark):
         ("symbols", symbols, range(40)), ("lines", lines, range(40, 80))) for i in ids]
     texts += [(i, clean(i), f"clean{i % 5}") for i in range(80, 200)]
     got = host_rules.judge_hosts(spark.createDataFrame(texts, "doc_id long, text string, source string")).collect()
-    assert {r.doc_id for r in got if r.base_failed} == {i for i in range(80) if i % 10}
+    assert {r.doc_id for r in got if r.junk} == {i for i in range(80) if i % 10}
     assert {r.doc_id for r in got if r.kept} == set(range(80, 200))
 
 
@@ -195,6 +201,9 @@ def test_toxicity_reads_words_of_any_script(spark):
     assert plain == {"miły", "příliš", "हिन्दी", "haaał", "白痴", "痴吧", "吧"}
 
 
+CAPTURES = "record_id long, url string, at timestamp, status int, headers map<string,string>, body string"
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     day = lambda n: dt.datetime(2024, 1, n)
     got = revisits.resolve_revisits(spark.createDataFrame([
@@ -202,13 +211,54 @@ def test_revisits_take_the_latest_earlier_response(spark):
         (2, "https://example.org/a?a=1&b=2", day(3), 304, {"etag": 'W/"1"', "x": "new", "content-length": "0"}, None),
         (3, "https://example.org/a?a=1&b=2", day(4), 304, {"etag": '"2"'}, None),
         (4, "https://example.org/none", day(4), 304, None, None),
-        (5, None, None, None, None, None)],
-        "record_id long, url string, at timestamp, status int, headers map<string,string>, body string")).collect()
+        (5, None, None, None, None, None)], CAPTURES)).collect()
     found = {r.record_id: r for r in got}
     assert [found[i].outcome for i in range(1, 6)] == ["full", "resolved", "changed", "unresolved", "other"]
     assert found[2].body == "one" and found[2].headers == {"etag": 'W/"1"', "x": "new", "content-length": "3"}
 
 
+def test_revisits_match_brute_force(spark):
+    rng = np.random.default_rng(5)
+    urls, rows = ["http://busy.example/"] * 6 + ["http://a.example/x", "http://b.example/y", None], []
+    for i in range(600):  # many captures of one URL, with ties in time
+        status = [200, 304, 304, 500, None][rng.integers(5)]
+        at = None if i % 17 == 0 else dt.datetime(2024, 1, 1) + dt.timedelta(seconds=int(rng.integers(200)))
+        tag = {} if i % 5 == 0 else {"etag": str(rng.integers(2))}
+        rows.append((None if i % 71 == 0 else i, urls[rng.integers(9)], at, status, tag, None if status == 304 else f"body {i}"))
+    rows += rows[:150]
+
+    def brute(row):
+        i, url, at, status, tag, body = row
+        if status != 304:
+            return i, "full" if status == 200 else "other", None, body
+        before = [r for r in rows if r[3] == 200 and r[0] is not None and r[1] == url and r[2] and at and url and r[2] < at]
+        if not before:
+            return i, "unresolved", None, None
+        full = max(before, key=lambda r: (r[2], r[0]))
+        if tag and full[4] and tag != full[4]:
+            return i, "changed", None, None
+        return i, "resolved", full[0], full[5]
+
+    got = revisits.resolve_revisits(spark.createDataFrame(rows, CAPTURES)).collect()
+    assert sorted(((r.record_id, r.outcome, r.refers_to, r.body) for r in got), key=str) == sorted(map(brute, rows), key=str)
+    assert revisits.resolve_revisits(spark.createDataFrame([], CAPTURES)).count() == 0
+
+
+def test_long_words_reach_the_letter_model(spark):
+    word = "ab" * 40
+    counts = toxicity.letter_counts(spark.createDataFrame([(f"{word} cab {word} x1",), (None,)], "text string"))
+    assert counts == {"^^a": 1, "^ab": 1, "aba": 39, "bab": 39, "ab$": 2, "^^c": 1, "^ca": 1, "cab": 1}
+
+
+def test_models_tell_held_out_documents_apart(spark, data_root):
+    tables = [spark.read.parquet(f"{data_root}/sf0.01/{t}.parquet") for t in ("documents", "labels")]
+    for score, label in ((quality.score_quality, "quality"), (toxicity.score_toxicity, "toxic")):
+        got = score(*tables).where("held_out").join(tables[1], "doc_id").where(f"{label} is not null").toPandas()
+        ranks, bad = got["score"].rank(), got[label] == 1
+        auc = (ranks[bad].sum() - bad.sum() * (bad.sum() + 1) / 2) / (bad.sum() * (~bad).sum())
+        assert bad.sum() >= 5 and auc > 0.9, label
+
+
 def test_operators_accept_empty_tables(spark, docs, labels):
     none, no_labels = docs.limit(0), labels.limit(0)
     for got in (simhash.near_duplicates(none), bpe.token_digests(none), credentials.scan_secrets(none),
