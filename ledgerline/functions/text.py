@@ -13,10 +13,10 @@ MISSING_TOKENS = (
     "#N/A", "#N/A N/A", "#NA", "<NA>", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-# Characters Python's str.strip() removes: ASCII whitespace, the four
-# information separators U+001C..U+001F, and the Unicode White_Space set.
-_WS = r"\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_OUTER_WS = f"^[{_WS}]+|[{_WS}]+$"
+#: Characters that Python's str.strip() removes: ASCII whitespace, the four
+#: information separators U+001C..U+001F, and the Unicode White_Space set.
+WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+              "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 
 
 def quoted(name: str) -> str:
@@ -37,10 +37,9 @@ def missing_to_null(c: Column | str, tokens: tuple[str, ...] = MISSING_TOKENS) -
 def strip_unicode(c: Column | str) -> Column:
     """Remove outer whitespace the way Python does, tabs and no-break spaces included.
 
-    Spark's ``trim`` only removes ASCII spaces, so a regex over the full
-    whitespace class is used instead.
+    Without a list of characters Spark's ``trim`` only removes ASCII spaces.
     """
-    return F.regexp_replace(_col(c), _OUTER_WS, "")
+    return F.trim(_col(c), F.lit(WHITESPACE))
 
 
 def blank_to_null(c: Column | str) -> Column:

@@ -5,138 +5,69 @@ aggregation buffer, and the final merge of a group runs in one task. A product
 with a tenth of all order lines (or the single group of a global median) would
 then load all of its distinct values into one task.
 
-:func:`exact_group_median` instead brackets the middle ranks with a mergeable
-quantile sketch and resolves the exact values from a narrow band:
-
-1. one partial aggregation gives, per group, the value count ``n`` and two
-   approximate quantiles ``lo``/``hi`` just below and above the middle
-   (``percentile_approx`` sketches are merged, so a hot group costs one small
-   sketch per task);
-2. a second partial aggregation builds the value histogram ``(group, value,
-   count)``, shuffled on ``(group, value)`` so a hot group spreads over all
-   partitions;
-3. per group, the count of values below ``lo`` and a running count over the
-   histogram rows inside ``[lo, hi]`` give the exact ranks ``(n+1) div 2`` and
-   ``n div 2 + 1``;
-4. a group whose band does not contain both middle ranks (the sketch bound
-   failed) is resolved from its whole histogram instead, so the result is exact
-   in every case.
+Exact medians here start from counts of equal values (:func:`value_counts`),
+which are shuffled by group and value, so a hot group spreads over all tasks.
+Counts of several tables add up, and a median of them reads no row again. Each
+group's values are cut into bands of about one percent of their size. Counts per band tell
+which band holds the middle ranks, and only its values are put in order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-#: Sketch accuracy used to bracket the middle for exact medians: the band
-#: ranked exactly holds about 0.6% of a group's values (fewer once duplicates
-#: are counted together), and smaller sketches keep the first pass cheap.
-BRACKET_ACCURACY = 1_000
+#: Bands per doubling of a value.
+BANDS = 64
 #: Sketch accuracy of approximate medians: rank error at most n/10,000.
 DEFAULT_ACCURACY = 10_000
 
 
-def _middle(vals: DataFrame, g: list[str], accuracy: int, delta: float) -> DataFrame:
-    """Per group: n, the two target ranks and the sketch bracket [lo, hi]."""
-    delta = min(max(delta, 0.0), 0.5)
-    stats = vals.groupBy(*g).agg(
-        F.count("_v").alias("_n"),
-        F.percentile_approx("_v", [0.5 - delta, 0.5 + delta], accuracy).alias("_b"))
-    return stats.select(
-        *g, "_n",
-        F.floor((F.col("_n") + 1) / 2).alias("_k_lo"),
-        (F.floor(F.col("_n") / 2) + 1).alias("_k_hi"),
-        F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
-
-
-def exact_group_median(df: DataFrame, group_cols: list[str], value_col: str,
-                       out_col: str = "median", out_type: DecimalType = DecimalType(18, 4),
-                       accuracy: int = BRACKET_ACCURACY, bracket: float | None = None
-                       ) -> DataFrame:
-    """Exact median of ``value_col`` per group (mean of the two middle values when even).
-
-    Null values are ignored; a group with no value has no row. A null group
-    key forms no group. With ``group_cols=[]`` the result is one row holding
-    the median of the whole column (no row when it is empty). The mean of the
-    two middle values is rounded half away from zero to ``out_type``'s scale.
-
-    ``bracket`` is the half-width, in quantile units, of the band around the
-    middle that is ranked exactly; it defaults to three times the sketch's
-    relative error ``1/accuracy``. Narrower brackets rank fewer rows but send
-    more groups to the whole-histogram path.
-    """
-    g = list(group_cols)
-    vals = df.select(*g, F.col(value_col).alias("_v")).where(F.col("_v").isNotNull())
-    for c in g:
-        vals = vals.where(F.col(c).isNotNull())
-    delta = 3.0 / accuracy if bracket is None else bracket
-    if not g:
-        return _whole_column_median(vals, out_col, out_type, accuracy, delta)
-
-    stats = _middle(vals, g, accuracy, delta)
-    hist = vals.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    h = hist.join(stats, g)
-
-    # Per group: how many values fall below the bracket and inside it. When the
-    # bracket holds both middle ranks, only its rows are ranked; otherwise
-    # (the sketch bound failed) the group's whole histogram is.
-    fit = h.groupBy(*g).agg(
-        F.first("_k_lo").alias("_k_lo"), F.first("_k_hi").alias("_k_hi"),
-        F.first("_lo").alias("_lo"), F.first("_hi").alias("_hi"),
-        F.coalesce(F.sum(F.when(F.col("_v") < F.col("_lo"), F.col("_c"))), F.lit(0))
-         .alias("_below"),
-        F.coalesce(F.sum(F.when(F.col("_v").between(F.col("_lo"), F.col("_hi")), F.col("_c"))),
-                   F.lit(0)).alias("_inside"))
-    ok = (F.col("_below") < F.col("_k_lo")) & (F.col("_below") + F.col("_inside") >= F.col("_k_hi"))
-    bounds = fit.select(
-        *g, "_k_lo", "_k_hi",
-        F.when(ok, F.col("_below")).otherwise(F.lit(0)).alias("_base"),
-        F.when(ok, F.col("_lo")).alias("_blo"), F.when(ok, F.col("_hi")).alias("_bhi"))
-
-    band = (hist.join(bounds, g)
-                .where(F.col("_blo").isNull()
-                       | F.col("_v").between(F.col("_blo"), F.col("_bhi"))))
-    w = Window.partitionBy(*g).orderBy("_v").rowsBetween(Window.unboundedPreceding,
-                                                         Window.currentRow)
-    ranked = band.withColumn("_cum", F.sum("_c").over(w) + F.col("_base"))
-    picked = ranked.groupBy(*g).agg(
-        F.min(F.when(F.col("_cum") >= F.col("_k_lo"), F.col("_v"))).alias("_v_lo"),
-        F.min(F.when(F.col("_cum") >= F.col("_k_hi"), F.col("_v"))).alias("_v_hi"))
-
-    median = F.round((F.col("_v_lo") + F.col("_v_hi")) / F.lit(2), out_type.scale).cast(out_type)
-    return picked.select(*g, median.alias(out_col))
-
-
-def _whole_column_median(vals: DataFrame, out_col: str, out_type: DecimalType, accuracy: int,
-                         delta: float) -> DataFrame:
-    """The same selection for a single group, with scalar subqueries instead of joins.
-
-    The bracket, the counts below and inside it, and the fallback decision are
-    one-row results used as constants, so no join on a constant key (which
-    would plan as a nested-loop join) is needed. Only the band is ranked in
-    one task.
+def value_counts(df: DataFrame, group_cols: list[str], value_col: str) -> DataFrame:
+    """Rows per group and value (null is a value), as column ``rows``."""
+    return df.groupBy(*group_cols, value_col).agg(F.count("*").alias("rows"))
+
+
+def _band(value: Column) -> Column:
+    """A whole number that never falls as the value rises; a few thousand cover all decimals."""
+    size = F.floor(F.log2(1 + F.abs(value).cast("double")) * BANDS)
+    return F.when(value < 0, -size).otherwise(size)
+
+
+def median_of_counts(counts: DataFrame, group_cols: list[str], value_col: str, out_col: str = "median",
+                     out_type: DecimalType = DecimalType(18, 4)) -> DataFrame:
+    """Exact median per group (mean of the two middle values when even) from ``rows`` per value.
+
+    A value may have several rows of counts. Null values are ignored; a group
+    with no value has no row. A null group key forms no group. With ``group_cols=[]`` the
+    result is one row holding the median of the whole column (no row when it is
+    empty). The mean of the two middle values is rounded half away from zero to
+    ``out_type``'s scale.
     """
-    vals = vals.withColumn("_g", F.lit(0))
-    stats = _middle(vals, ["_g"], accuracy, delta).drop("_g")
-    st = stats.select(F.struct("*")).scalar()
-    lo, hi, k_lo, k_hi = st["_lo"], st["_hi"], st["_k_lo"], st["_k_hi"]
-    hist = vals.groupBy("_v").agg(F.count(F.lit(1)).alias("_c"))
-    fit = hist.agg(
-        F.coalesce(F.sum(F.when(F.col("_v") < lo, F.col("_c"))), F.lit(0)).alias("_below"),
-        F.coalesce(F.sum(F.when(F.col("_v").between(lo, hi), F.col("_c"))), F.lit(0))
-         .alias("_inside")).select(F.struct("*")).scalar()
-    ok = F.coalesce((fit["_below"] < k_lo) & (fit["_below"] + fit["_inside"] >= k_hi),
-                    F.lit(False))
-    band = hist.where(~ok | F.col("_v").between(lo, hi))
-    w = Window.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = band.withColumn("_cum", F.sum("_c").over(w)
-                             + F.when(ok, fit["_below"]).otherwise(F.lit(0)))
-    picked = ranked.agg(
-        F.min(F.when(F.col("_cum") >= k_lo, F.col("_v"))).alias("_v_lo"),
-        F.min(F.when(F.col("_cum") >= k_hi, F.col("_v"))).alias("_v_hi"))
-    median = F.round((F.col("_v_lo") + F.col("_v_hi")) / F.lit(2), out_type.scale).cast(out_type)
-    return picked.where(F.col("_v_lo").isNotNull()).select(median.alias(out_col))
+    g = list(group_cols) or ["_all"]
+    counts = counts if group_cols else counts.withColumn("_all", F.lit(0))
+    counts = counts.select(*g, F.col(value_col).alias("_v"), "rows").dropna(subset=[*g, "_v"])
+    counts = counts.withColumn("_band", _band(F.col("_v")))
+    bands = counts.groupBy(*g, "_band").agg(F.sum("rows").alias("_n"))
+    group = Window.partitionBy(*g)
+    bands = bands.withColumns({"_before": F.sum("_n").over(group.orderBy("_band")) - F.col("_n"),
+                               "_total": F.sum("_n").over(group)})
+    low, high = F.expr("(_total + 1) div 2"), F.expr("_total div 2 + 1")  # the middle ranks
+    middle = bands.where((F.col("_before") < high) & (F.col("_before") + F.col("_n") >= low))
+    in_band = Window.partitionBy(*g, "_band").orderBy("_v")
+    ranked = (counts.join(middle.drop("_n"), [*g, "_band"])
+              .withColumn("_rank", F.col("_before") + F.sum("rows").over(in_band)))
+    picked = ranked.groupBy(*g).agg(F.min(F.when(F.col("_rank") >= low, F.col("_v"))).alias("_low"),
+                                    F.min(F.when(F.col("_rank") >= high, F.col("_v"))).alias("_high"))
+    median = F.round((F.col("_low") + F.col("_high")) / F.lit(2), out_type.scale).cast(out_type)
+    return picked.select(*group_cols, median.alias(out_col))
+
+
+def exact_group_median(df: DataFrame, group_cols: list[str], value_col: str, out_col: str = "median",
+                       out_type: DecimalType = DecimalType(18, 4)) -> DataFrame:
+    """:func:`median_of_counts` of a table's own rows."""
+    return median_of_counts(value_counts(df, group_cols, value_col), group_cols, value_col, out_col, out_type)
 
 
 def approx_group_median(df: DataFrame, group_cols: list[str], value_col: str,

@@ -106,13 +106,20 @@ def median_stage(spark: SparkSession, lines: DataFrame, layout: Layout,
                  digest: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Store the exact product medians, then the global median after the product fill.
 
-    They feed the fill as a join and a constant; storing them means a retry
-    never recomputes a median.
+    Both come from one stored count of lines per product and amount. They feed
+    the fill as a join and a constant; storing them means a retry never
+    recomputes a median.
     """
-    pm = keep_stage(spark, layout.path("product_medians"), digest,
-                    lambda: cleaning.product_median_amounts(lines))
+    counts = keep_stage(spark, layout.path("amount_counts"), digest, lambda: cleaning.amount_counts(lines))
+    return medians_of_counts(spark, counts, layout, digest)
+
+
+def medians_of_counts(spark: SparkSession, counts: DataFrame, layout: Layout,
+                      digest: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Store and return the product medians and the global median of counted amounts."""
+    pm = keep_stage(spark, layout.path("product_medians"), digest, lambda: cleaning.product_medians_of(counts))
     gm = keep_stage(spark, layout.path("global_median"), digest,
-                    lambda: cleaning.global_median_amount(lines, product_medians=pm).coalesce(1))
+                    lambda: cleaning.global_median_of(counts, pm).coalesce(1))
     return pm, gm
 
 

@@ -19,8 +19,8 @@ from ledgerline.functions.status import normalize_status
 from ledgerline.functions.text import (MISSING_TOKENS, blank_to_null, fill_unknown,
                                        is_valid_email, missing_to_null, quoted, strip_unicode)
 from ledgerline.operators.dedup import latest_per_key
-from ledgerline.operators.median import (BRACKET_ACCURACY, DEFAULT_ACCURACY, approx_group_median,
-                                         exact_group_median)
+from ledgerline.operators.median import (DEFAULT_ACCURACY, approx_group_median, median_of_counts,
+                                         value_counts)
 
 CUSTOMER_REQUIRED = ("customer_id", "name", "email", "region", "signup_date")
 ORDER_REQUIRED = ("order_id", "customer_id", "product", "amount", "order_date", "status")
@@ -187,10 +187,27 @@ def order_field_normalization(raw: DataFrame) -> DataFrame:
     return fields.select(*_present(fields, ORDER_FIELD_COLUMNS))
 
 
-def product_median_amounts(fields: DataFrame, accuracy: int = BRACKET_ACCURACY) -> DataFrame:
+def amount_counts(fields: DataFrame) -> DataFrame:
+    """Order lines per product and amount, null ones included: all that both medians need."""
+    return value_counts(fields, ["product"], "amount")
+
+
+def product_medians_of(counts: DataFrame) -> DataFrame:
+    """:func:`product_median_amounts` from :func:`amount_counts`, which may be those of several tables."""
+    return median_of_counts(counts, ["product"], "amount", "median_amount", AMOUNT_TYPE)
+
+
+def global_median_of(counts: DataFrame, product_medians: DataFrame) -> DataFrame:
+    """:func:`global_median_amount` from :func:`amount_counts`: a product's missing amounts count as its median."""
+    missing = counts.where(F.col("amount").isNull() & F.col("product").isNotNull())
+    filled = missing.join(product_medians, "product").select(F.col("median_amount").alias("amount"), "rows")
+    median = median_of_counts(counts.select("amount", "rows").unionByName(filled), [], "amount", "median_amount", AMOUNT_TYPE)
+    return counts.sparkSession.range(1).select(median.scalar().alias("median_amount"))
+
+
+def product_median_amounts(fields: DataFrame) -> DataFrame:
     """Exact median amount per non-null product, over all statuses."""
-    return exact_group_median(fields, ["product"], "amount", "median_amount", AMOUNT_TYPE,
-                              accuracy)
+    return product_medians_of(amount_counts(fields))
 
 
 def approx_product_median_amounts(fields: DataFrame, accuracy: int = DEFAULT_ACCURACY
@@ -212,17 +229,10 @@ def _fill_by_product(fields: DataFrame, medians: DataFrame) -> DataFrame:
                   .withColumn("_filled", F.coalesce(F.col("amount"), F.col("_pm"))))
 
 
-def _global_median_of(filled: DataFrame, accuracy: int) -> DataFrame:
-    return exact_group_median(filled, [], "_filled", "median_amount", AMOUNT_TYPE, accuracy)
-
-
-def global_median_amount(fields: DataFrame, accuracy: int = BRACKET_ACCURACY,
-                         product_medians: DataFrame | None = None) -> DataFrame:
+def global_median_amount(fields: DataFrame) -> DataFrame:
     """One row: exact median of all amounts after the product fill (null if none)."""
-    pm = product_medians if product_medians is not None else product_median_amounts(fields, accuracy)
-    med = _global_median_of(_fill_by_product(fields, pm), accuracy)
-    return fields.sparkSession.range(1).select(med.select("median_amount").scalar()
-                                               .alias("median_amount"))
+    counts = amount_counts(fields)
+    return global_median_of(counts, product_medians_of(counts))
 
 
 def approx_global_median_amount(fields: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
@@ -231,8 +241,7 @@ def approx_global_median_amount(fields: DataFrame, accuracy: int = DEFAULT_ACCUR
     return filled.agg(F.percentile_approx("_filled", 0.5, accuracy).alias("approx_median"))
 
 
-def impute_amounts(fields: DataFrame, accuracy: int = BRACKET_ACCURACY,
-                   product_medians: DataFrame | None = None,
+def impute_amounts(fields: DataFrame, product_medians: DataFrame | None = None,
                    global_median: DataFrame | None = None) -> DataFrame:
     """Recoverable lines with the final amount and the rule that supplied it.
 
@@ -241,9 +250,9 @@ def impute_amounts(fields: DataFrame, accuracy: int = BRACKET_ACCURACY,
     a constant by every task (no join). Precomputed (stored) medians can be
     passed in; otherwise both are derived from ``fields``.
     """
-    pm = product_medians if product_medians is not None else product_median_amounts(fields, accuracy)
+    pm = product_medians if product_medians is not None else product_median_amounts(fields)
     filled = _fill_by_product(fields, pm)
-    gm = global_median if global_median is not None else _global_median_of(filled, accuracy)
+    gm = global_median if global_median is not None else global_median_of(amount_counts(fields), pm)
     global_value = gm.select("median_amount").scalar()
     source = (F.when(F.col("amount").isNotNull(), F.lit("given"))
                .when(F.col("_pm").isNotNull(), F.lit("product_median"))
@@ -265,8 +274,7 @@ def with_any_amount(fields: DataFrame) -> DataFrame:
     return filled.select(*_present(filled, CLEAN_ORDER_COLUMNS), *_extras(filled, CLEAN_ORDER_COLUMNS))
 
 
-def clean_order_lines(fields: DataFrame, accuracy: int = BRACKET_ACCURACY,
-                      product_medians: DataFrame | None = None,
+def clean_order_lines(fields: DataFrame, product_medians: DataFrame | None = None,
                       global_median: DataFrame | None = None) -> DataFrame:
     """The clean order table from parsed lines (see :func:`order_fields`).
 
@@ -274,16 +282,15 @@ def clean_order_lines(fields: DataFrame, accuracy: int = BRACKET_ACCURACY,
     pass stored lines and stored medians (see ``plans.batch``) rather than a
     lazily parsed extract.
     """
-    imputed = impute_amounts(fields, accuracy, product_medians, global_median)
+    imputed = impute_amounts(fields, product_medians, global_median)
     return imputed.select(*_present(imputed, CLEAN_ORDER_COLUMNS),
                           *_extras(imputed, CLEAN_ORDER_COLUMNS + ["amount_source"]))
 
 
 def clean_orders(raw: DataFrame, tokens: tuple[str, ...] = MISSING_TOKENS,
-                 formats: tuple[str, ...] = ORDER_DATE_FORMATS,
-                 accuracy: int = BRACKET_ACCURACY) -> DataFrame:
+                 formats: tuple[str, ...] = ORDER_DATE_FORMATS) -> DataFrame:
     """The clean order table: one row per recoverable line, amounts filled by medians.
 
     Orders are not deduplicated: a re-sent line is a separate line.
     """
-    return clean_order_lines(order_fields(raw, tokens, formats), accuracy)
+    return clean_order_lines(order_fields(raw, tokens, formats))

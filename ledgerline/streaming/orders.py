@@ -15,8 +15,8 @@ change it. The clean table is therefore kept in two parts:
 
 Monthly revenue and category performance are additive, so each batch also
 stores the exact partial sums of its given lines, and only the re-filled
-lines' partials are recomputed. The medians themselves are recomputed from the
-stored product and amount columns.
+lines' partials are recomputed. The medians come from counts per product and amount,
+of which each batch stores its own, so no batch reads the given lines of earlier ones.
 """
 
 from __future__ import annotations
@@ -27,9 +27,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions.dates import ORDER_DATE_FORMATS, parse_mixed_date
 from ledgerline.plans import enrich
-from ledgerline.plans.batch import Layout, median_stage
-from ledgerline.plans.cleaning import (CLEAN_ORDER_COLUMNS, impute_amounts, order_fields,
-                                       unrecoverable, with_missing_as_null)
+from ledgerline.plans.batch import Layout, medians_of_counts
+from ledgerline.plans.cleaning import (CLEAN_ORDER_COLUMNS, amount_counts, impute_amounts,
+                                       order_fields, unrecoverable, with_missing_as_null)
 from ledgerline.plans.reports import REVENUE_STATUS, UNKNOWN
 from ledgerline.sources.stored import read_batches, read_table, write_table
 
@@ -92,7 +92,8 @@ def refresh(spark: SparkSession, out_dir: str, batch_id: int, outputs: tuple[str
     if revenue and catalog is None:
         raise ValueError("revenue tables need the catalog")
     lines = read_batches(spark, f"{out_dir}/lines")
-    pm, gm = median_stage(spark, lines, Layout(f"{out_dir}/medians"))
+    counts = read_batches(spark, f"{out_dir}/amount_counts")
+    pm, gm = medians_of_counts(spark, counts, Layout(f"{out_dir}/medians"))
 
     given_dir = f"{out_dir}/clean/given/batch_id={batch_id}"
     this_batch = read_table(spark, f"{out_dir}/lines/batch_id={batch_id}")
@@ -129,7 +130,9 @@ def start(spark: SparkSession, stream: DataFrame, out_dir: str, checkpoint_dir:
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_table(order_fields(batch), f"{out_dir}/lines/batch_id={batch_id}")
+        lines = f"{out_dir}/lines/batch_id={batch_id}"
+        write_table(order_fields(batch), lines)
+        write_table(amount_counts(read_table(spark, lines)), f"{out_dir}/amount_counts/batch_id={batch_id}")
         write_table(_counters(batch, batch_id), f"{out_dir}/counters/batch_id={batch_id}")
         refresh(spark, out_dir, batch_id, outputs, catalog)
 

@@ -3,7 +3,8 @@
 import random
 from decimal import ROUND_HALF_UP, Decimal
 
-from ledgerline.operators.median import approx_group_median, exact_group_median
+from ledgerline.operators.median import (approx_group_median, exact_group_median, median_of_counts,
+                                         value_counts)
 
 
 def brute_median(values):
@@ -44,13 +45,13 @@ def test_exact_group_median_matches_brute_force(spark):
         assert got == expected(rows)
 
 
-def test_exact_median_when_the_sketch_bracket_misses(spark):
-    # a zero-width bracket holds only the approximate median itself, so groups whose
-    # two middle values differ must take the whole-histogram path
-    rows = make_rows(3)
+def test_middle_values_far_apart_and_counts_of_several_tables(spark):
+    rows = [("wide", Decimal(v)) for v in (-10 ** 9, -3, 0, 10 ** 9, 10 ** 10, 7)] + make_rows(3)
     df = spark.createDataFrame(rows, "g string, v decimal(18,4)")
-    got = {r.g: r.m for r in exact_group_median(df, ["g"], "v", "m", bracket=0.0).collect()}
-    assert got == expected(rows)
+    assert {r.g: r.m for r in exact_group_median(df, ["g"], "v", "m").collect()} == expected(rows)
+    halves = value_counts(df, ["g"], "v").unionByName(value_counts(df.where("g != 'hot'"), ["g"], "v"))
+    twice = rows + [r for r in rows if r[0] not in ("hot", None)]
+    assert {r.g: r.m for r in median_of_counts(halves, ["g"], "v", "m").collect()} == expected(twice)
 
 
 def test_global_median_and_empty_input(spark):
@@ -58,10 +59,8 @@ def test_global_median_and_empty_input(spark):
     df = spark.createDataFrame(rows, "g string, v decimal(18,4)")
     [row] = exact_group_median(df, [], "v", "m").collect()
     assert row.m == brute_median([v for _, v in rows if v is not None])
-    [narrow] = exact_group_median(df, [], "v", "m", bracket=0.0).collect()
-    assert narrow.m == row.m
     pair = spark.createDataFrame([(Decimal(1),), (Decimal(2),)], "v decimal(18,4)")
-    assert exact_group_median(pair, [], "v", "m", bracket=0.0).collect()[0].m == Decimal("1.5")
+    assert exact_group_median(pair, [], "v", "m").collect()[0].m == Decimal("1.5")
     empty = df.where("v is null")
     assert exact_group_median(empty, [], "v", "m").collect() == []
 
