@@ -50,21 +50,23 @@ def text_cell(col: Column) -> Column:
     return F.coalesce(F.pmod(F.crc32(col.cast("binary")), F.lit(1 << BITS)), F.lit(0)).cast("long")
 
 
-def hilbert_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
+def hilbert_shards(docs: DataFrame, shards: int = 16, carry: Column | None = None) -> DataFrame:
     """Cut documents into ``shards`` runs of the curve over language, source and text size.
 
     Reads doc_id, text, lang and source; other columns are ignored. Shard row
     counts differ by one at most. Rows are ordered by curve index, then id, so
     a cell that holds much of the table is cut like any other. Null texts have
     size 1 and checksum 0; null ids sort first; an empty table gives no rows.
+    ``carry`` is a further column that stays with its row, as ``carried``.
     """
+    carried = [] if carry is None else [carry.alias("carried")]
     size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long")
     step = F.least(F.lit((1 << BITS) - 1), F.floor(F.log2(size) * 10)).cast("long")
     curve = F.pandas_udf(_curve, "long")
     rows = docs.select(
         "doc_id", size.alias("size"),
         F.coalesce(F.crc32(F.col("text").cast("binary")), F.lit(0)).alias("text_crc32"),
-        curve(text_cell(F.col("lang")), text_cell(F.col("source")), step).alias("curve"))
+        curve(text_cell(F.col("lang")), text_cell(F.col("source")), step).alias("curve"), *carried)
     order = ["curve", "doc_id", "text_crc32", "size"]
     placed = stored(rows.repartitionByRange(*order).sortWithinPartitions(*order)
                     .withColumn("at", F.monotonically_increasing_id()))
@@ -81,4 +83,16 @@ def hilbert_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
             .withColumn("rank", rank).withColumn("shard", shard)
             .select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard",
                     F.expr(f"rank - ((shard * total + {shards - 1}) div {shards})").alias("slot"),
-                    F.lit(None).cast("int").alias("grown_shard"), "curve"))
+                    F.lit(None).cast("int").alias("grown_shard"), "curve", *(["carried"] if carried else [])))
+
+
+def write_shards(docs: DataFrame, path: str, shards: int = 16) -> None:
+    """Store whole documents as Parquet below ``path``, a folder per shard, in curve order.
+
+    Each file covers a short run of the curve, so its languages, sources and sizes lie close
+    together and readers that filter on any of them skip most files. All columns
+    stay; one named ``shard`` is replaced. ``path`` must not exist yet.
+    """
+    placed = hilbert_shards(docs, shards, F.struct(*[c for c in docs.columns if c != "shard"]))
+    (placed.select("carried", "shard", "slot").repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+     .select("carried.*", "shard").write.partitionBy("shard").parquet(path))
