@@ -31,11 +31,15 @@ def _label(c: str) -> Column:
 
 # ----------------------------------------------------------------------------- monthly revenue
 
+def _months(enriched: DataFrame) -> DataFrame:
+    """Exact completed revenue per month, as ``_rev``."""
+    return (completed(enriched).where(F.col("order_year_month").isNotNull())
+            .groupBy("order_year_month").agg(F.coalesce(F.sum("amount"), F.lit(0)).alias("_rev")))
+
+
 def monthly_revenue(enriched: DataFrame) -> DataFrame:
     """Completed revenue per month, ascending; undated orders and empty months are absent."""
-    return (completed(enriched).where(F.col("order_year_month").isNotNull())
-            .groupBy("order_year_month")
-            .agg(exact_sum_as_double("amount").alias("total_revenue"))
+    return (_months(enriched).select("order_year_month", F.col("_rev").cast("double").alias("total_revenue"))
             .orderBy("order_year_month"))
 
 
@@ -154,13 +158,17 @@ def churn_by_signup_cohort(customers: DataFrame, enriched: DataFrame,
 
 # ----------------------------------------------------------------------------- categories
 
+def _categories(enriched: DataFrame) -> DataFrame:
+    """Exact completed revenue per category, as ``_rev``, with what the means and counts need."""
+    return (completed(enriched).groupBy(_label("category"))
+            .agg(F.coalesce(F.sum("amount"), F.lit(0)).alias("_rev"),
+                 F.count("amount").alias("_n_amounts"),
+                 F.count("order_id").alias("number_of_orders")))
+
+
 def category_performance(enriched: DataFrame) -> DataFrame:
     """Report: completed revenue, mean order value and order count per category."""
-    agg = (completed(enriched).groupBy(_label("category"))
-           .agg(F.coalesce(F.sum("amount"), F.lit(0)).alias("_rev"),
-                F.count("amount").alias("_n_amounts"),
-                F.count("order_id").alias("number_of_orders")))
-    return (agg.select("category", F.col("_rev").cast("double").alias("total_revenue"),
+    return (_categories(enriched).select("category", F.col("_rev").cast("double").alias("total_revenue"),
                        F.when(F.col("_n_amounts") > 0,
                               F.col("_rev").cast("double") / F.col("_n_amounts"))
                         .alias("average_order_value"),
@@ -257,16 +265,13 @@ def regional_analysis(enriched: DataFrame, customers: DataFrame) -> DataFrame:
 def revenue_reconciliation(enriched: DataFrame) -> DataFrame:
     """One row: completed revenue against the monthly, category and regional totals.
 
-    Each total sums that report's per-group exact sums, so the check fails if
+    Each total sums the exact values that the report itself gives out, so the check fails if
     a report drops or double-counts a group. Totals enter as scalar subqueries.
     """
     done = completed(enriched)
     exact = F.coalesce(F.sum("amount"), F.lit(0))
-    monthly = (done.where(F.col("order_year_month").isNotNull())
-               .groupBy("order_year_month").agg(exact.alias("r")).agg(F.sum("r")).scalar())
-    category = (done.groupBy(_label("category")).agg(exact.alias("r"))
-                .agg(F.sum("r")).scalar())
-    region = _region_orders_and_revenue(enriched).agg(F.sum("_rev")).scalar()
+    monthly, category, region = (report(enriched).agg(F.sum("_rev")).scalar()
+                                 for report in (_months, _categories, _region_orders_and_revenue))
     totals = done.agg(exact.alias("completed"),
                       F.coalesce(F.sum(F.when(F.col("order_year_month").isNull(),
                                               F.col("amount"))), F.lit(0)).alias("undated"))

@@ -169,5 +169,27 @@ def test_order_columns_named_like_customer_ones_are_set_apart(spark):
         [("P1", "w", "Tools", "1")])
     orders = orders.withColumns({"region": F.lit("dock 4"), "category": F.lit("bulk")})
     row = enrich.enrich_orders(orders, customers, catalog).first()
-    assert (row.region, row.region_order) == ("South", "dock 4")
+    assert (row.region_customer, row.region_order) == ("South", "dock 4")
+    assert enrich.report_columns(enriched).first().region == "South"
     assert (row.category, row.category_order) == ("Tools", "bulk")
+
+
+def test_region_revenue_lists_only_regions_with_completed_orders(spark):
+    orders, customers, catalog = tables(spark, [
+        o("1", "A", "w", None, D(2024, 1, 1), "completed", 1), o("2", "B", "w", 20, D(2024, 1, 1), "refunded", 2),
+        o("3", "GHOST", "w", 30, None, "completed", 3),
+    ], [c("A", "Ann", "North", 1), c("B", "Bo", "East", 2), c("Z", "Zed", "West", 3)], [("P1", "w", "Tools", "1")])
+    enriched = enrich.enrich_orders(orders, customers, catalog)
+    assert {r.region: r.total_revenue for r in reports.region_revenue(enriched).collect()} == {"North": 0.0, "Unknown": 30.0}
+    assert {r.region: r.number_of_orders for r in reports.region_order_count(enriched).collect()} == {
+        "North": 1, "East": 1, "Unknown": 1}
+
+
+def test_a_fault_in_one_report_shows_in_the_reconciliation(spark, monkeypatch):
+    orders, customers, catalog = tables(spark, [o("1", "A", "w", 5, D(2024, 1, 1), "completed", 1)],
+                                        [c("A", "Ann", "North", 1)], [("P1", "w", "Tools", "1")])
+    enriched = enrich.enrich_orders(orders, customers, catalog)
+    assert reports.revenue_reconciliation(enriched).first().consistent
+    whole = reports._categories
+    monkeypatch.setattr(reports, "_categories", lambda e: whole(e).where("category != 'Tools'"))
+    assert not reports.revenue_reconciliation(enriched).first().consistent
