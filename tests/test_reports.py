@@ -168,7 +168,8 @@ def test_order_columns_named_like_customer_ones_are_set_apart(spark):
         spark, [o("1", "C1", "w", 10, D(2024, 1, 1), "completed", 1)], [c("C1", "Ann", "South", 1)],
         [("P1", "w", "Tools", "1")])
     orders = orders.withColumns({"region": F.lit("dock 4"), "category": F.lit("bulk")})
-    row = enrich.enrich_orders(orders, customers, catalog).first()
+    enriched = enrich.enrich_orders(orders, customers, catalog)
+    row = enriched.first()
     assert (row.region_customer, row.region_order) == ("South", "dock 4")
     assert enrich.report_columns(enriched).first().region == "South"
     assert (row.category, row.category_order) == ("Tools", "bulk")
