@@ -9,71 +9,94 @@ from ledgerline.llm.common import let, stored, words
 
 #: Shares of documents between which a term's document frequency must lie. The lower
 #: one bounds the lexicon: distinct terms per document, on average, over this share.
-BAND = (0.002, 0.2)
-#: Every other subset keeps one lexicon term in 32, the rest one in 128: few terms each, so
-#: that an edit leaves some of them whole.
-RATES = (32, 128) * 8
+BAND = (0.002, 0.05)
+#: A subset keeps one lexicon term in so many. Short texts need dense subsets, long ones sparse
+#: subsets of which an edit leaves some whole.
+RATES = (16, 32, 64, 128, 256)
+#: Subsets per rate. All of them fit the bits of one long.
+SUBSETS = 12
 
 
 def with_next(docs: DataFrame) -> DataFrame:
     """(doc_id, text, next_text): the text of the next lower id; the lowest id is followed by the highest.
 
-    Ids are cut into ranges at approximate quantiles, four per shuffle partition, so the
-    driver's list of ranges depends on the session and not on the table. The first row of
-    each range is also sent to the range before it, so that each range is complete in itself.
+    Rows without an id come last; equal ids follow each other by a hash of their texts. This
+    order is cut into ranges at approximate quantiles, four per shuffle partition, so the
+    driver's list of ranges depends on the session and not on the table, and many texts
+    under one id are spread as well. The first row of each range is also sent to the range
+    before it, so that each range is complete in itself.
     """
+    digest = F.xxhash64("text")
+    # The id, then the top 16 bits of the hash; a missing id is below all others.
+    place = (F.coalesce(F.col("doc_id").cast("decimal(20,0)"), F.lit(str(-(1 << 63) - 1)).cast("decimal(20,0)"))
+             * F.lit(1 << 16).cast("decimal(6,0)") + F.shiftright(digest, 48)).cast("decimal(30,0)")
+    docs = docs.select("doc_id", "text", place.alias("place"), digest.alias("digest"))
     wanted = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = docs.agg(F.percentile_approx("doc_id", [i / wanted for i in range(1, wanted)] or [0.5],
-                                        10 * wanted + 1000)).first()[0] or [0]
-    cuts = sorted(set(cuts)) or [0]
-    bounds = F.array(*[F.lit(c) for c in cuts]) if len(cuts) < 50 else F.from_json(
-        F.lit(str(cuts)), "array<bigint>")
-    # Binary search: the number of cuts below the id.
+    cuts = docs.agg(F.percentile_approx("place", [i / wanted for i in range(1, wanted)],
+                                        10 * wanted + 1000)).first()[0] or []
+    cuts = sorted({int(c) for c in cuts}) or [0]
+    bounds = F.from_json(F.lit(str(cuts)), "array<decimal(30,0)>")
+    # Binary search: the number of cuts below the row's place.
     steps = [1 << k for k in range(len(cuts).bit_length() - 1, -1, -1)]
     at = F.aggregate(F.array(*[F.lit(k) for k in steps]), F.lit(0), lambda a, k: F.when(
-        F.coalesce(F.get(bounds, a + k - 1) < F.col("doc_id"), F.lit(False)), a + k).otherwise(a))
-    rows = docs.select("doc_id", "text", F.coalesce(at, F.lit(0)).alias("range"))
-    heads = {r.range: r.head for r in rows.groupBy("range").agg(F.max("doc_id").alias("head")).collect()}
+        F.coalesce(F.get(bounds, a + k - 1) < F.col("place"), F.lit(False)), a + k).otherwise(a))
+    rows = docs.withColumn("range", at)
+    heads = {r.range: r.head for r in rows.groupBy("range").agg(
+        F.max(F.struct("place", "digest")).alias("head")).collect()}
     order = sorted(heads, reverse=True)
-    before = {r: order[i - 1] for i, r in enumerate(order)}  # the first range follows the last
-    table = docs.sparkSession.createDataFrame(
-        [(r, heads[r], before[r]) for r in order] or [(0, None, 0)], "range int, head long, before int")
+    table = docs.sparkSession.createDataFrame(  # the first range follows the last
+        [(r, *heads[r], order[i - 1]) for i, r in enumerate(order)],
+        "range int, head_place decimal(30,0), head_digest long, before int")
     rows = rows.join(F.broadcast(table), "range")  # one row per range
-    is_head = F.col("doc_id").eqNullSafe(F.col("head"))
+    is_head = (F.col("place") == F.col("head_place")) & (F.col("digest") == F.col("head_digest"))
     copies = F.array(F.struct(F.col("range").alias("group"), F.lit(False).alias("guest")),
                      F.struct(F.when(is_head, F.col("before")).alias("group"), F.lit(True).alias("guest")))
     copies = F.filter(copies, lambda c: c["group"].isNotNull())
-    by_id = Window.partitionBy("group").orderBy("guest", F.desc_nulls_last("doc_id"), F.xxhash64("text"))
-    return (rows.select("doc_id", "text", F.explode(copies).alias("c")).select("doc_id", "text", "c.*")
-            .withColumn("next_text", F.lead("text").over(by_id)).where(~F.col("guest"))
-            .withColumn("row", F.row_number().over(by_id)).drop("guest"))
+    in_order = Window.partitionBy("group").orderBy("guest", F.desc("place"), F.desc("digest"))
+    return (rows.select("doc_id", "text", "place", "digest", F.explode(copies).alias("c"))
+            .select("doc_id", "text", "place", "digest", "c.*")
+            .withColumn("next_text", F.lead("text").over(in_order))
+            .withColumn("row", F.row_number().over(in_order)).where(~F.col("guest"))
+            .drop("guest", "place", "digest"))
 
 
 def lexicon(docs: DataFrame, band: tuple[float, float] = BAND) -> DataFrame:
     """(term, mask): terms within the band, each with the randomised subsets that hold it."""
     terms = docs.select(F.explode(F.array_distinct(words(F.lower("text")))).alias("term"))
     n = docs.count()
-    mask = sum((F.when(F.pmod(F.xxhash64("term", F.lit(i)), F.lit(r)) == 0, F.lit(1 << i)).otherwise(0)
-                for i, r in enumerate(RATES)), F.lit(0))
+    bits = [F.when(F.pmod(F.xxhash64("term", F.lit(i)), F.lit(RATES[i // SUBSETS])) == 0, F.lit(1 << i)).otherwise(0)
+            for i in range(len(RATES) * SUBSETS)]
+    mask = sum(bits, F.lit(0))
     return (terms.groupBy("term").agg(F.count("*").alias("df"))
             .where(F.col("df").between(max(2, band[0] * n), max(2, band[1] * n))).select("term", mask.alias("mask")))
 
 
-def _hashes(terms: Column) -> Column:
-    """One hash for all sorted terms, then one per subset; null where a subset holds none of them."""
-    part = lambda keep: F.transform(F.filter(terms, keep), lambda t: t["term"])
-    digest = lambda a: F.when(F.size(a) > 0, F.lower(F.hex(F.xxhash64(a))))
-    within = lambda bit: lambda t: t["mask"].bitwiseAND(F.lit(bit)) != 0
-    subsets = [let(part(within(1 << i)), digest) for i in range(len(RATES))]
-    return F.array(let(part(lambda t: F.lit(True)), digest), *subsets)
+def _subset_hashes(terms: Column) -> Column:
+    """One hash of the sorted terms per subset; null where a subset holds none of them."""
+    within = lambda bits: lambda t: t["mask"].bitwiseAND(F.lit(bits)) != 0
+    nothing = F.hash(F.array().cast("array<int>"))
+
+    def of_rate(first: int) -> Column:
+        # Few terms are in any subset of a rate, so each subset looks through those alone.
+        return let(F.filter(terms, within(((1 << SUBSETS) - 1) << first)), lambda part: F.array(
+            *[F.hash(F.filter(part, within(1 << i))) for i in range(first, first + SUBSETS)]))
+
+    groups = [of_rate(first) for first in range(0, len(RATES) * SUBSETS, SUBSETS)]
+    return F.transform(F.concat(*groups), lambda h: F.when(h != nothing, h))
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Share of equal hashes among those present in either fingerprint; 1 for equal fingerprints."""
-    pairs = F.zip_with(a, b, lambda x, y: F.struct(x.alias("x"), y.alias("y")))
-    present = F.filter(pairs, lambda p: p["x"].isNotNull() | p["y"].isNotNull())
-    return F.coalesce(F.try_divide(F.size(F.filter(present, lambda p: p["x"] == p["y"])), F.size(present)),
-                      F.lit(1.0)).cast("double")
+    same = F.array_compact(F.zip_with(a["subsets"], b["subsets"], lambda x, y: F.when(
+        x.isNotNull() | y.isNotNull(), x.eqNullSafe(y))))
+    return let(F.array_append(same, a["terms"] == b["terms"]),
+               lambda s: F.size(F.filter(s, lambda x: x)) / F.size(s))
+
+
+def as_text(fingerprint: Column) -> Column:
+    """The hash of all terms and those of the subsets in hexadecimal, with ``-`` for empty subsets."""
+    parts = F.transform(fingerprint["subsets"], lambda h: F.hex(h.cast("long").bitwiseAND(F.lit((1 << 32) - 1))))
+    return F.lower(F.concat_ws(".", F.hex(fingerprint["terms"]), F.array_join(parts, ".", "-")))
 
 
 def compare_edited(docs: DataFrame, band: tuple[float, float] = BAND) -> DataFrame:
@@ -81,7 +104,8 @@ def compare_edited(docs: DataFrame, band: tuple[float, float] = BAND) -> DataFra
 
     The edit replaces the last half of a text by the start of the next document,
     by descending id. Texts without a term in the band are known by the hash of
-    the whole text. Null texts count as empty; repeated ids follow each other.
+    the whole text. Null texts count as empty; repeated ids follow each other, and
+    missing ids come last. An empty table gives an empty result.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     n = F.length("text")
@@ -91,23 +115,28 @@ def compare_edited(docs: DataFrame, band: tuple[float, float] = BAND) -> DataFra
         "group", "row", "doc_id", n.cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"),
         F.posexplode(F.array("text", edited)).alias("side", "body"))
     known = F.broadcast(lexicon(docs, band))  # bounded by the band, whatever the corpus
-    key = ["group", "row", "doc_id", "n_chars", "edited_sha256", "side"]
-    terms = pairs.select(*key, F.xxhash64("body").alias("whole"),
-                         F.explode(F.array_append(F.array_distinct(words(F.lower("body"))), F.lit(""))).alias("term"))
+    # The empty term stands for the text itself and alone carries its columns.
+    about = F.struct("doc_id", "n_chars", "edited_sha256", F.xxhash64("body").alias("whole"))
+    terms = pairs.select("group", "row", "side", about.alias("about"), F.explode(
+        F.array_append(F.array_distinct(words(F.lower("body"))), F.lit(""))).alias("term"))
+    terms = terms.withColumn("about", F.when(F.col("term") == "", F.col("about")))
     terms = terms.join(known, "term", "left").where(F.col("mask").isNotNull() | (F.col("term") == ""))
     found = F.sort_array(F.collect_set(F.when(F.col("mask").isNotNull(), F.struct("term", "mask"))))
-    prints = terms.groupBy(*key).agg(F.any_value("whole").alias("whole"), found.alias("terms"))
-    empty = F.array(F.lower(F.hex("whole")), *[F.lit(None).cast("string")] * len(RATES))
-    prints = prints.select(*key, F.when(F.size("terms") == 0, empty).otherwise(_hashes(F.col("terms"))).alias("h"))
-    both = prints.groupBy(*key[:-1]).agg(F.max(F.when(F.col("side") == 0, F.col("h"))).alias("own"),
-                                         F.max(F.when(F.col("side") == 1, F.col("h"))).alias("edit"))
-    both = stored(both)
-    following = with_following(both)
-    joined = lambda c: F.array_join(c, ".", "-")
-    return following.select("doc_id", "n_chars", "edited_sha256", joined("own").alias("fingerprint"),
-                            joined("edit").alias("edited_fingerprint"),
-                            likeness(F.col("own"), F.col("edit")).alias("near_edited"),
-                            likeness(F.col("own"), F.col("next_own")).alias("near_next"))
+    prints = terms.groupBy("group", "row", "side").agg(
+        F.any_value("about", F.lit(True)).alias("about"), found.alias("terms"))
+    everything = F.when(F.size("terms") == 0, F.col("about.whole")).otherwise(F.xxhash64("terms"))
+    prints = prints.withColumn("print", F.struct(everything.alias("terms"),
+                                                 _subset_hashes(F.col("terms")).alias("subsets")))
+    both = prints.groupBy("group", "row").agg(
+        F.any_value("about", F.lit(True)).alias("about"),
+        F.any_value(F.when(F.col("side") == 0, F.col("print")), F.lit(True)).alias("own"),
+        F.any_value(F.when(F.col("side") == 1, F.col("print")), F.lit(True)).alias("edit"))
+    both = stored(both.select("group", "row", "about.doc_id", "about.n_chars", "about.edited_sha256", "own", "edit"))
+    return with_following(both).select(
+        "doc_id", "n_chars", "edited_sha256", as_text(F.col("own")).alias("fingerprint"),
+        as_text(F.col("edit")).alias("edited_fingerprint"),
+        likeness(F.col("own"), F.col("edit")).alias("near_edited"),
+        likeness(F.col("own"), F.col("next_own")).alias("near_next"))
 
 
 def with_following(prints: DataFrame) -> DataFrame:
