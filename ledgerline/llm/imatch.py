@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,17 +42,20 @@ def with_next(docs: DataFrame) -> DataFrame:
     steps = [1 << k for k in range(len(cuts).bit_length() - 1, -1, -1)]
     at = F.aggregate(F.array(*[F.lit(k) for k in steps]), F.lit(0), lambda a, k: F.when(
         F.coalesce(F.get(bounds, a + k - 1) < F.col("place"), F.lit(False)), a + k).otherwise(a))
-    rows = docs.withColumn("range", at)
+    rows = docs.withColumn("range", F.coalesce(at, F.lit(0)))
     heads = {r.range: r.head for r in rows.groupBy("range").agg(
         F.max(F.struct("place", "digest")).alias("head")).collect()}
     order = sorted(heads, reverse=True)
-    table = docs.sparkSession.createDataFrame(  # the first range follows the last
-        [(r, *heads[r], order[i - 1]) for i, r in enumerate(order)],
-        "range int, head_place decimal(30,0), head_digest long, before int")
-    rows = rows.join(F.broadcast(table), "range")  # one row per range
-    is_head = (F.col("place") == F.col("head_place")) & (F.col("digest") == F.col("head_digest"))
+    before = {r: order[i - 1] for i, r in enumerate(order)}  # the first range follows the last
+    every = range(len(cuts) + 1)
+    of_range = lambda values, kind: F.get(F.from_json(F.lit(json.dumps(values)), f"array<{kind}>"), F.col("range"))
+    head_places = [int(heads[r].place) if r in heads else None for r in every]
+    head_digests = [heads[r].digest if r in heads else None for r in every]
+    is_head = ((F.col("place") == of_range(head_places, "decimal(30,0)"))
+               & (F.col("digest") == of_range(head_digests, "bigint")))
+    to_before = F.when(is_head, of_range([before.get(r) for r in every], "int"))
     copies = F.array(F.struct(F.col("range").alias("group"), F.lit(False).alias("guest")),
-                     F.struct(F.when(is_head, F.col("before")).alias("group"), F.lit(True).alias("guest")))
+                     F.struct(to_before.alias("group"), F.lit(True).alias("guest")))
     copies = F.filter(copies, lambda c: c["group"].isNotNull())
     in_order = Window.partitionBy("group").orderBy("guest", F.desc("place"), F.desc("digest"))
     return (rows.select("doc_id", "text", "place", "digest", F.explode(copies).alias("c"))
@@ -64,25 +69,25 @@ def lexicon(docs: DataFrame, band: tuple[float, float] = BAND) -> DataFrame:
     """(term, mask): terms within the band, each with the randomised subsets that hold it."""
     terms = docs.select(F.explode(F.array_distinct(words(F.lower("text")))).alias("term"))
     n = docs.count()
-    bits = [F.when(F.pmod(F.xxhash64("term", F.lit(i)), F.lit(RATES[i // SUBSETS])) == 0, F.lit(1 << i)).otherwise(0)
-            for i in range(len(RATES) * SUBSETS)]
-    mask = sum(bits, F.lit(0))
+    rate = lambda i: F.get(F.array(*[F.lit(r) for r in RATES]), (i / SUBSETS).cast("int"))
+    bit = lambda i: F.call_function("shiftleft", F.lit(1).cast("long"), i)
+    mask = F.aggregate(F.sequence(F.lit(0), F.lit(len(RATES) * SUBSETS - 1)), F.lit(0).cast("long"), lambda m, i: F.when(
+        F.pmod(F.xxhash64("term", i), rate(i)) == 0, m + bit(i)).otherwise(m))
     return (terms.groupBy("term").agg(F.count("*").alias("df"))
             .where(F.col("df").between(max(2, band[0] * n), max(2, band[1] * n))).select("term", mask.alias("mask")))
 
 
 def _subset_hashes(terms: Column) -> Column:
     """One hash of the sorted terms per subset; null where a subset holds none of them."""
-    within = lambda bits: lambda t: t["mask"].bitwiseAND(F.lit(bits)) != 0
+    numbers = lambda n: F.sequence(F.lit(0), F.lit(n - 1))
+    subset = lambda part, i: F.hash(F.filter(part, lambda t: F.getbit(t["mask"], i) == 1))
+    # Few terms are in any subset of a rate, so each subset looks through those alone.
+    of_rate = lambda r: F.filter(terms, lambda t: F.call_function("shiftright", t["mask"], r * SUBSETS).bitwiseAND(
+        F.lit((1 << SUBSETS) - 1)) != 0)
+    hashes = F.flatten(F.transform(numbers(len(RATES)), lambda r: let(of_rate(r), lambda part: F.transform(
+        numbers(SUBSETS), lambda k: subset(part, r * SUBSETS + k)))))
     nothing = F.hash(F.array().cast("array<int>"))
-
-    def of_rate(first: int) -> Column:
-        # Few terms are in any subset of a rate, so each subset looks through those alone.
-        return let(F.filter(terms, within(((1 << SUBSETS) - 1) << first)), lambda part: F.array(
-            *[F.hash(F.filter(part, within(1 << i))) for i in range(first, first + SUBSETS)]))
-
-    groups = [of_rate(first) for first in range(0, len(RATES) * SUBSETS, SUBSETS)]
-    return F.transform(F.concat(*groups), lambda h: F.when(h != nothing, h))
+    return F.transform(hashes, lambda h: F.when(h != nothing, h))
 
 
 def likeness(a: Column, b: Column) -> Column:
