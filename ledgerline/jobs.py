@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.joins import null_safe_left_join
-from ledgerline.plans import batch, cleaning, enrich, quality, reports, retention, views
+from ledgerline.plans import (batch, cleaning, enrich, forecast, history, matching, quality, reports, retention,
+                              views)
 from ledgerline.session import new_run_dir
 from ledgerline.sources import extracts, stored
 
@@ -312,6 +313,34 @@ def churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.churn_risk(flags, history)
 
 
+def customer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who appear under several ids, linked by trimmed ids and shared email addresses."""
+    records = cleaning.customer_fields(_customers_raw(spark, data_dir))
+    orders = cleaning.drop_unrecoverable_orders(_orders_raw(spark, data_dir))
+    return matching.customer_identities(records, orders, lambda df: _stored(spark, "links", df))
+
+
+def order_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.order_status_changes(_clean_orders(spark, data_dir))
+
+
+def regional_revenue_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed revenue by the region known when each line landed and by today's region."""
+    return history.regional_revenue_shift(_clean_orders(spark, data_dir),
+                                          cleaning.customer_fields(_customers_raw(spark, data_dir)),
+                                          _clean_customers(spark, data_dir))
+
+
+def product_name_repair(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
+    return matching.product_name_repair(_clean_orders(spark, data_dir), _catalog(spark, data_dir), max_distance)
+
+
+def category_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per category for the next three months, with a backtest on the last three full ones."""
+    return forecast.category_revenue_forecast(_stored_order_fields(spark, data_dir), _catalog(spark, data_dir),
+                                              lambda df: _stored(spark, "monthly", df))
+
+
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_customers(_enriched(spark, data_dir)[0])
 

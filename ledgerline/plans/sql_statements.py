@@ -426,6 +426,43 @@ SELECT table_name, column_name, value, count(*) AS rows_affected, min(line_no) A
 FROM t WHERE value != '' AND NOT read GROUP BY ALL
 """
 
+ORDER_STATUS_CHANGES_SQL = """
+WITH lines AS (
+  SELECT order_id, status, amount, CAST(loaded_at AS DATE) AS day,
+         lag(status) OVER w AS from_status, lag(CAST(loaded_at AS DATE)) OVER w AS from_day
+  FROM clean_orders WHERE order_id IS NOT NULL
+  WINDOW w AS (PARTITION BY order_id ORDER BY line_no))
+SELECT from_status, status AS to_status, count(*) AS changes, count(DISTINCT order_id) AS orders,
+       avg(day - from_day) AS average_days, CAST(coalesce(sum(amount), 0) AS DOUBLE) AS total_amount
+FROM lines WHERE from_status != status GROUP BY ALL
+"""
+
+# Every record that had landed by then is ranked anew for each line.
+REGIONAL_REVENUE_SHIFT_SQL = """
+WITH known AS (
+  SELECT o.line_no, c.region,
+         row_number() OVER (PARTITION BY o.line_no ORDER BY c.signup_date DESC NULLS LAST, c.line_no DESC) AS rn
+  FROM clean_orders o JOIN customer_fields c
+    ON o.customer_id IS NOT DISTINCT FROM c.customer_id AND c.loaded_at <= o.loaded_at)
+SELECT coalesce(k.region, 'Unknown') AS region_then, coalesce(c.region, 'Unknown') AS region_now,
+       count(*) AS order_rows, CAST(coalesce(sum(o.amount), 0) AS DOUBLE) AS total_revenue
+FROM clean_orders o LEFT JOIN (SELECT * FROM known WHERE rn = 1) k ON o.line_no = k.line_no
+LEFT JOIN clean_customers c ON o.customer_id IS NOT DISTINCT FROM c.customer_id
+WHERE o.status = 'completed' GROUP BY ALL
+"""
+
+# Compares every lost name with every listed one.
+PRODUCT_NAME_REPAIR_SQL = f"""
+WITH listed AS (SELECT DISTINCT product_name FROM catalog WHERE {_trim('product_name')} != ''),
+lost AS (
+  SELECT product, count(*) AS order_rows,
+         CAST(coalesce(sum(amount) FILTER (status = 'completed'), 0) AS DOUBLE) AS completed_revenue
+  FROM clean_orders WHERE product NOT IN (SELECT product_name FROM listed) GROUP BY product),
+pairs AS (SELECT *, levenshtein(lower(product), lower({_trim('product_name')})) AS distance FROM lost, listed)
+SELECT product, product_name, distance, order_rows, completed_revenue FROM pairs
+WHERE distance <= 2 QUALIFY rank() OVER (PARTITION BY product ORDER BY distance) = 1
+"""
+
 # Shared steps, in dependency order.
 _STEPS = {
     "customer_fields": CUSTOMER_FIELDS_SQL,
@@ -497,6 +534,9 @@ _FINAL = {
     "revenue_overstatement": REVENUE_OVERSTATEMENT_SQL,
     "late_line_share": LATE_LINE_SHARE_SQL,
     "unread_values": UNREAD_VALUES_SQL,
+    "order_status_changes": ORDER_STATUS_CHANGES_SQL,
+    "regional_revenue_shift": REGIONAL_REVENUE_SHIFT_SQL,
+    "product_name_repair": PRODUCT_NAME_REPAIR_SQL,
 }
 
 STATEMENT_NAMES = tuple(_FINAL)

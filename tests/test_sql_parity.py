@@ -22,7 +22,8 @@ CHECKED = ("customer_field_normalization", "clean_customers", "dedup_latest_cust
            "customer_version_history", "load_batch_accounting", "row_accounting",
            "unparsed_date_count", "cohort_retention", "repeat_purchase_rate",
            "customer_value_scores", "category_cross_sell", "revenue_overstatement",
-           "late_line_share", "unread_values", "region_revenue")
+           "late_line_share", "unread_values", "region_revenue", "order_status_changes",
+           "regional_revenue_shift", "product_name_repair")
 
 
 def canon(value):
