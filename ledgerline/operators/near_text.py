@@ -51,6 +51,9 @@ def near_pairs(left: DataFrame, right: DataFrame, errors: int) -> DataFrame:
     An edit inserts, deletes or replaces one character. Texts up to a length that depends on
     ``errors`` are looked up by their shortened forms, which few unlike texts share; longer ones
     by a piece that the errors left whole. No pair is missed, and both sides are joined by key.
+
+    A text has up to :data:`MOST_FORMS` keys or so, which Spark does not foresee when it sizes the tables.
+    The hint keeps it from sending all keys of one side to the driver for a broadcast.
     """
     short = round((MOST_FORMS * factorial(errors)) ** (1 / max(errors, 1)))
     none = F.array().cast("array<bigint>")
@@ -60,5 +63,5 @@ def near_pairs(left: DataFrame, right: DataFrame, errors: int) -> DataFrame:
     keys_b = F.when(size_b <= short, _shortened(F.col("b"), errors)).otherwise(_pieces(F.col("b"), errors, range(1)))
     a = left.toDF("a").where("a is not null").distinct().select("a", F.explode(keys_a).alias("key"))
     b = right.toDF("b").where("b is not null").distinct().select("b", F.explode(keys_b).alias("key"))
-    pairs = a.join(b, "key").select("a", "b").distinct()
+    pairs = a.hint("merge").join(b, "key").select("a", "b").distinct()
     return pairs.withColumn("distance", F.levenshtein("a", "b", errors).cast("bigint")).where("distance >= 0")

@@ -44,7 +44,8 @@ def product_name_repair(orders: DataFrame, catalog: DataFrame, max_distance: int
     """For each order product that no catalog row has: the nearest catalog names and the revenue at stake.
 
     Names are compared without outer whitespace and case. Products further than ``max_distance``
-    edits from every name are absent; names equally near give a row each.
+    edits from every name are absent; names equally near give a row each. Only products that
+    equal no name in this plain form are searched for by their edits.
     """
     listed = catalog_table(catalog).select("product_name").distinct()
     lines = orders.where("product is not null").groupBy("product").agg(
@@ -53,8 +54,10 @@ def product_name_repair(orders: DataFrame, catalog: DataFrame, max_distance: int
     plain = lambda c: F.lower(strip_unicode(c))
     lost = null_safe_anti_join(lines, listed, "product", "product_name").withColumn("a", plain("product"))
     names = listed.withColumn("b", plain("product_name")).where("b != ''")
-    pairs = near_pairs(lost.select("a"), names.select("b"), max_distance)
+    same = F.col("a") == F.col("b")
+    pairs = near_pairs(lost.join(names, same, "left_anti").select("a"), names.select("b"), max_distance)
     nearest = (pairs.withColumn("nth", F.rank().over(Window.partitionBy("a").orderBy("distance")))
                .where("nth = 1").drop("nth"))
-    return lost.join(nearest, "a").join(names, "b").select(
+    found = lost.join(names, same).withColumn("distance", F.lit(0).cast("bigint"))
+    return found.unionByName(lost.join(nearest, "a").join(names, "b")).select(
         "product", "product_name", "distance", "order_rows", "completed_revenue")

@@ -78,6 +78,12 @@ def test_no_near_pair_is_missed(spark, errors):
     assert len(got) == len(want) and {tuple(r) for r in got} == want
 
 
+def test_keys_of_near_texts_are_never_broadcast(spark):
+    table = spark.range(50).selectExpr("concat('some name ', id) t")
+    plan = near_pairs(table, table, 2)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def persons(records, orders):
     """By hand: ids linked by their trimmed form and by valid addresses."""
     ids = {i for i in [r[0] for r in records] + orders if i is not None and i.strip()}
