@@ -1,11 +1,10 @@
 """Upserting arriving customer records into the clean customer table.
 
-The winning record per customer_id lives in Structured Streaming state: a
-streaming aggregation keeps, per id, the maximum of (has a date, signup date,
-line_no, record), which is exactly the cleaning rule's winner. In update mode
-each micro-batch emits only the ids whose winner changed; the sink merges those
-rows into the stored table by customer_id. A replayed batch merges the same
-winners again, which changes nothing.
+Each micro-batch stores the winning record of every customer_id that it holds,
+under its own batch id. The current table takes the winner among the batches,
+which is exactly the cleaning rule's winner over all records received. So a
+batch costs what its own records cost, however large the table has grown. A
+replayed batch replaces the winners stored under its id, which changes nothing.
 """
 
 from __future__ import annotations
@@ -15,43 +14,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.operators.dedup import latest_per_key
-from ledgerline.plans.cleaning import CLEAN_CUSTOMER_COLUMNS, customer_fields
-from ledgerline.sources.stored import is_complete, read_table, write_table
-
-_PAYLOAD = [c for c in CLEAN_CUSTOMER_COLUMNS if c != "customer_id"]
-
-
-def winners(fields: DataFrame) -> DataFrame:
-    """Per customer_id, the winning cleaned record as a struct (works on streams too)."""
-    rank = F.struct(F.col("signup_date").isNotNull().alias("has_date"),
-                    F.col("signup_date").alias("date"), F.col("line_no").alias("seq"),
-                    F.struct(*_PAYLOAD).alias("row"))
-    return fields.groupBy("customer_id").agg(F.max(rank).alias("_best"))
-
-
-def merged(table: DataFrame, changed: DataFrame) -> DataFrame:
-    """``table`` with the rows of ``changed`` added, the winner kept per customer_id."""
-    return latest_per_key(table.unionByName(changed), "customer_id",
-                          [F.col("signup_date").desc_nulls_last(), F.col("line_no").desc()])
+from ledgerline.plans.cleaning import CLEAN_CUSTOMER_COLUMNS, clean_customers
+from ledgerline.sources.stored import read_batches, write_table
 
 
 def start(spark: SparkSession, stream: DataFrame, table_dir: str, checkpoint_dir: str,
           available_now: bool = True) -> StreamingQuery:
     """Start the upsert stream; the clean customer table is kept at ``table_dir``."""
-    best = winners(customer_fields(stream))
 
-    def sink(changed: DataFrame, batch_id: int) -> None:
-        rows = changed.select("customer_id", "_best.row.*").select(*CLEAN_CUSTOMER_COLUMNS)
-        if is_complete(spark, table_dir):
-            rows = merged(read_table(spark, table_dir), rows)
-        write_table(rows, table_dir)
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_table(clean_customers(batch).select(*CLEAN_CUSTOMER_COLUMNS), f"{table_dir}/batch_id={batch_id}")
 
-    writer = (best.writeStream.outputMode("update").foreachBatch(sink)
-              .option("checkpointLocation", checkpoint_dir))
+    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The clean customer table as of the last committed batch."""
-    return read_table(spark, table_dir)
+    return latest_per_key(read_batches(spark, table_dir), "customer_id",
+                          [F.col("signup_date").desc_nulls_last(), F.col("line_no").desc()])
