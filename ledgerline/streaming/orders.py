@@ -7,16 +7,15 @@ restart.
 
 A line's clean values are final when it lands, except for a missing amount:
 its fill is a median over every line received so far, so a later line can
-change it. The clean table is therefore kept in two parts:
+change it. Batches therefore store only what stays true, and medians are applied when a
+table is read:
 
-* ``clean/given/batch_id=N``: lines whose amount was given, written once;
-* ``clean/filled``: lines with a missing amount, re-filled after every batch
-  from the current medians (a small share of all lines).
+* ``lines/batch_id=N``: the parsed lines, missing amounts not filled;
+* ``amount_counts/batch_id=N``: lines per product and amount, of which both medians are made;
+* ``parts/batch_id=N/<report>``: exact partial sums per report row, with the lines
+  that lack an amount counted per product, so that a median fills them all at once.
 
-Monthly revenue and category performance are additive, so each batch also
-stores the exact partial sums of its given lines, and only the re-filled
-lines' partials are recomputed. The medians come from counts per product and amount,
-of which each batch stores its own, so no batch reads the given lines of earlier ones.
+So a batch costs what its own lines cost, however many came before.
 """
 
 from __future__ import annotations
@@ -46,79 +45,38 @@ def _counters(batch: DataFrame, batch_id: int) -> DataFrame:
                    .alias("dates_unparsed"))
 
 
+def _parts(batch: DataFrame, key: str) -> DataFrame:
+    """Sums per ``key`` of the given amounts, and per product the number of lines without one."""
+    unfilled = F.col("amount").isNull()
+    return (batch.groupBy(key, unfilled.alias("unfilled"), F.when(unfilled, F.col("product")).alias("product"))
+            .agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("lines"), F.count("order_id").alias("orders")))
+
+
 def _monthly_parts(enriched: DataFrame) -> DataFrame:
-    done = enriched.where((F.col("status") == REVENUE_STATUS)
-                          & F.col("order_year_month").isNotNull())
-    return done.groupBy("order_year_month").agg(F.sum("amount").alias("rev"))
+    return _parts(enriched.where(F.col("order_year_month").isNotNull()), "order_year_month")
 
 
 def _category_parts(enriched: DataFrame) -> DataFrame:
-    done = enriched.where(F.col("status") == REVENUE_STATUS)
-    return (done.groupBy(F.coalesce(F.col("category"), F.lit(UNKNOWN)).alias("category"))
-            .agg(F.sum("amount").alias("rev"), F.count("amount").alias("n_amounts"),
-                 F.count("order_id").alias("n_orders")))
+    return _parts(enriched.withColumn("category", F.coalesce(F.col("category"), F.lit(UNKNOWN))), "category")
 
 
 _PARTS = {"monthly_revenue": _monthly_parts, "category_performance": _category_parts}
 
 
-def _write_parts(enriched: DataFrame, folder: str, outputs: tuple[str, ...]) -> None:
-    for name in outputs:
-        if name in _PARTS:
-            write_table(_PARTS[name](enriched).coalesce(1), f"{folder}/{name}")
-
-
-def _final_monthly(parts: DataFrame) -> DataFrame:
-    return (parts.groupBy("order_year_month")
-            .agg(F.coalesce(F.sum("rev"), F.lit(0)).cast("double").alias("total_revenue"))
-            .orderBy("order_year_month"))
-
-
-def _final_category(parts: DataFrame) -> DataFrame:
-    agg = parts.groupBy("category").agg(F.coalesce(F.sum("rev"), F.lit(0)).alias("_rev"),
-                                        F.sum("n_amounts").alias("_n"),
-                                        F.sum("n_orders").alias("number_of_orders"))
-    return (agg.select("category", F.col("_rev").cast("double").alias("total_revenue"),
-                       F.when(F.col("_n") > 0, F.col("_rev").cast("double") / F.col("_n"))
-                        .alias("average_order_value"),
-                       F.col("number_of_orders").cast("bigint").alias("number_of_orders"), "_rev")
-            .orderBy(F.col("_rev").desc(), F.col("category").asc()).drop("_rev"))
-
-
-def refresh(spark: SparkSession, out_dir: str, batch_id: int, outputs: tuple[str, ...],
-            catalog: DataFrame | None = None) -> None:
-    """Bring the clean and revenue tables up to date after batch ``batch_id`` is stored."""
-    revenue = tuple(o for o in outputs if o in REVENUE_TABLES)
-    if revenue and catalog is None:
-        raise ValueError("revenue tables need the catalog")
-    lines = read_batches(spark, f"{out_dir}/lines")
+def _with_fills(spark: SparkSession, out_dir: str, df: DataFrame) -> DataFrame:
+    """``df`` with its missing amounts filled by the medians of all lines received so far."""
     counts = read_batches(spark, f"{out_dir}/amount_counts")
     pm, gm = medians_of_counts(spark, counts, Layout(f"{out_dir}/medians"))
-
-    given_dir = f"{out_dir}/clean/given/batch_id={batch_id}"
-    this_batch = read_table(spark, f"{out_dir}/lines/batch_id={batch_id}")
-    write_table(this_batch.where(F.col("amount").isNotNull()).select(*CLEAN_ORDER_COLUMNS),
-                given_dir)
-    filled = impute_amounts(lines.where(F.col("amount").isNull()), product_medians=pm,
-                            global_median=gm).select(*CLEAN_ORDER_COLUMNS)
-    write_table(filled, f"{out_dir}/clean/filled")
-
-    if revenue:
-        given = read_table(spark, given_dir)
-        _write_parts(enrich.join_products(given, catalog),
-                     f"{out_dir}/parts/given/batch_id={batch_id}", revenue)
-        refilled = read_table(spark, f"{out_dir}/clean/filled")
-        _write_parts(enrich.join_products(refilled, catalog),
-                     f"{out_dir}/parts/filled", revenue)
-        for name in revenue:
-            parts = _read_parts(spark, out_dir, name)
-            final = _final_monthly(parts) if name == "monthly_revenue" else _final_category(parts)
-            write_table(final.coalesce(1), f"{out_dir}/{name}")
+    return impute_amounts(df, product_medians=pm, global_median=gm)
 
 
-def _read_parts(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    given = read_batches(spark, f"{out_dir}/parts/given", name)
-    return given.unionByName(read_table(spark, f"{out_dir}/parts/filled/{name}"))
+def _totals(spark: SparkSession, out_dir: str, name: str, key: str) -> DataFrame:
+    """Per ``key``: exact revenue, lines with an amount and orders, over all batches."""
+    parts = _with_fills(spark, out_dir, read_batches(spark, f"{out_dir}/parts", name))
+    times = F.when(F.col("unfilled"), F.col("lines")).otherwise(F.lit(1))
+    return parts.groupBy(key).agg(F.coalesce(F.sum(F.col("amount") * times), F.lit(0)).alias("_rev"),
+                                  F.sum(F.when(F.col("amount").isNotNull(), F.col("lines"))).alias("_n"),
+                                  F.sum("orders").alias("number_of_orders"))
 
 
 def start(spark: SparkSession, stream: DataFrame, out_dir: str, checkpoint_dir: str,
@@ -128,13 +86,20 @@ def start(spark: SparkSession, stream: DataFrame, out_dir: str, checkpoint_dir:
 
     ``catalog`` is a static table, needed when ``outputs`` includes the revenue tables.
     """
+    revenue = tuple(o for o in outputs if o in REVENUE_TABLES)
+    if revenue and catalog is None:
+        raise ValueError("revenue tables need the catalog")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         lines = f"{out_dir}/lines/batch_id={batch_id}"
         write_table(order_fields(batch), lines)
         write_table(amount_counts(read_table(spark, lines)), f"{out_dir}/amount_counts/batch_id={batch_id}")
         write_table(_counters(batch, batch_id), f"{out_dir}/counters/batch_id={batch_id}")
-        refresh(spark, out_dir, batch_id, outputs, catalog)
+        if revenue:
+            done = read_table(spark, lines).where(F.col("status") == REVENUE_STATUS)
+            enriched = enrich.join_products(done, catalog)
+            for name in revenue:
+                write_table(_PARTS[name](enriched), f"{out_dir}/parts/batch_id={batch_id}/{name}")
 
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -142,9 +107,8 @@ def start(spark: SparkSession, stream: DataFrame, out_dir: str, checkpoint_dir:
 
 
 def clean_orders(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current clean order table: given-amount lines plus re-filled lines."""
-    given = read_batches(spark, f"{out_dir}/clean/given")
-    return given.unionByName(read_table(spark, f"{out_dir}/clean/filled"))
+    """The current clean order table: all lines received, missing amounts filled by today's medians."""
+    return _with_fills(spark, out_dir, read_batches(spark, f"{out_dir}/lines")).select(*CLEAN_ORDER_COLUMNS)
 
 
 def running_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -155,9 +119,14 @@ def running_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def monthly_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_table(spark, f"{out_dir}/monthly_revenue").orderBy("order_year_month")
+    totals = _totals(spark, out_dir, "monthly_revenue", "order_year_month")
+    return (totals.select("order_year_month", F.col("_rev").cast("double").alias("total_revenue"))
+            .orderBy("order_year_month"))
 
 
 def category_performance(spark: SparkSession, out_dir: str) -> DataFrame:
-    return (read_table(spark, f"{out_dir}/category_performance")
-            .orderBy(F.col("total_revenue").desc(), F.col("category")))
+    revenue = F.col("_rev").cast("double")
+    return (_totals(spark, out_dir, "category_performance", "category")
+            .orderBy(F.col("_rev").desc(), F.col("category").asc())
+            .select("category", revenue.alias("total_revenue"),
+                    F.when(F.col("_n") > 0, revenue / F.col("_n")).alias("average_order_value"), "number_of_orders"))

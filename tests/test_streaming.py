@@ -2,6 +2,7 @@
 tables equal the batch jobs over the same rows."""
 
 import datetime as dt
+import os
 
 from ledgerline.plans import cleaning, enrich, reports
 from ledgerline.sources.csv import CUSTOMER_EXTRACT_SCHEMA, ORDER_EXTRACT_SCHEMA
@@ -41,6 +42,12 @@ def land(spark, rows, schema, folder, pieces):
         spark.createDataFrame(part, schema).coalesce(1).write.parquet(f"{folder}/piece_{k:03d}")
 
 
+def stored_rows(spark, folder, batch_id):
+    """Rows that one micro-batch wrote below ``folder``."""
+    files = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
+    return files.parquet(f"{folder}/batch_id={batch_id}").count()
+
+
 def canon(rows):
     return sorted((tuple(r) for r in rows), key=lambda r: tuple((x is None, str(x)) for x in r))
 
@@ -72,6 +79,8 @@ def test_order_stream_restarts_and_matches_batch(spark, scratch):
     counts = order_stream.running_counts(spark, out).collect()[0]
     assert (counts.rows_received, counts.rows_dropped) == (len(rows), 1)
     enriched = enrich.enrich_orders(batch_clean, customers, catalog)
+    late = [f"{out}/{d}" for d in sorted(os.listdir(out)) if d not in ("medians", "parts")]
+    assert [stored_rows(spark, d, 3) <= 11 for d in late] == [True] * 3  # no batch stores earlier lines again
     assert order_stream.monthly_revenue(spark, out).collect() \
         == reports.monthly_revenue(enriched).collect()
     assert order_stream.category_performance(spark, out).collect() \
@@ -85,5 +94,6 @@ def test_customer_upserts_restart_and_match_batch(spark, scratch):
     customer_stream.start(spark, customer_source(spark, landing, 1), table, chk).awaitTermination()
     land(spark, rows[25:], CUSTOMER_EXTRACT_SCHEMA, f"{landing}/later", 2)
     customer_stream.start(spark, customer_source(spark, landing, 1), table, chk).awaitTermination()
+    assert stored_rows(spark, table, 4) <= 8  # the last batch stores its own records only
     batch = cleaning.clean_customers(spark.createDataFrame(rows, CUSTOMER_EXTRACT_SCHEMA))
     assert canon(customer_stream.current_table(spark, table).collect()) == canon(batch.collect())
