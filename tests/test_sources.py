@@ -133,6 +133,8 @@ def test_never_replaces_a_folder_it_did_not_write(spark, scratch):
     stored.write_table(df, f"{scratch}/table")
     stored.write_table(df, f"{scratch}/table")  # replacing its own table is fine
     assert stored.read_table(spark, f"{scratch}/table").count() == 1
+    files = stored.read_table(spark, f"{scratch}/table").inputFiles()
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
 
 
 def test_a_stopped_write_is_neither_read_nor_in_the_way(spark, scratch):
