@@ -4,8 +4,11 @@ tables equal the batch jobs over the same rows."""
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from ledgerline.plans import cleaning, enrich, reports
 from ledgerline.sources.csv import CUSTOMER_EXTRACT_SCHEMA, ORDER_EXTRACT_SCHEMA
+from ledgerline.sources.stored import read_table
 from ledgerline.streaming import customers as customer_stream
 from ledgerline.streaming import orders as order_stream
 from ledgerline.streaming.sources import customer_stream as customer_source
@@ -81,6 +84,9 @@ def test_order_stream_restarts_and_matches_batch(spark, scratch):
     enriched = enrich.enrich_orders(batch_clean, customers, catalog)
     late = [f"{out}/{d}" for d in sorted(os.listdir(out)) if d not in ("medians", "parts")]
     assert [stored_rows(spark, d, 3) <= 11 for d in late] == [True] * 3  # no batch stores earlier lines again
+    for name in outputs[1:]:  # sums of the last batch cover its own lines, twice those of the product listed twice
+        parts = read_table(spark, f"{out}/parts/batch_id=3/{name}")
+        assert 0 < parts.agg(F.sum("lines")).first()[0] <= 22
     assert order_stream.monthly_revenue(spark, out).collect() \
         == reports.monthly_revenue(enriched).collect()
     assert order_stream.category_performance(spark, out).collect() \
