@@ -48,13 +48,14 @@ def _with_file_order(df: DataFrame) -> DataFrame:
     """Add ``line_no``: rows numbered upwards by file name, then by place in the file.
 
     A multi-line file is read by one task, so the row numbers that Spark gives
-    within a task rise along each file. The name list is the scan's own file listing.
+    within a task rise along each file. The name list is the scan's own file listing. It is
+    broadcast, as a join by shuffle would gather the rows of each file in one task.
     """
     names = [(name, i) for i, name in enumerate(sorted(df.inputFiles()))]
     files = df.sparkSession.createDataFrame(names, "_file string, _nth long")
     rows = df.withColumns({"_file": F.input_file_name(), "_row": F.monotonically_increasing_id()})
     in_task = F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))
-    return (rows.join(files, "_file")
+    return (rows.join(F.broadcast(files), "_file")
             .withColumn("line_no", F.shiftleft("_nth", 33).bitwiseOR(in_task))
             .drop("_file", "_nth", "_row"))
 

@@ -71,6 +71,17 @@ def test_rows_without_numbers_keep_file_order(spark, scratch):
     assert [r.name for r in clean_customers(df).collect()] == ["last"]
 
 
+def test_numbering_rows_leaves_them_in_the_tasks_that_read_them(spark, scratch):
+    write(f"{scratch}/in/a.csv", "customer_id,name,email,region,signup_date\nC1,a,,,2024-1-1\n")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for rows too large to broadcast
+    try:
+        df = read_extract_csv(spark, f"{scratch}/in", CUSTOMER_EXTRACT_SCHEMA)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_extra_columns_stay_and_rows_can_be_counted(spark, scratch):
     write(f"{scratch}/in/a 1.csv", 'note,customer_id,name,email,region,signup_date,unit.size\n'
           'NA,C1,,,,2024-1-1\n"x, y",C2,b,,,2024-1-1,4 kg\n')
