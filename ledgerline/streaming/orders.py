@@ -20,29 +20,26 @@ So a batch costs what its own lines cost, however many came before.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerline.functions.dates import ORDER_DATE_FORMATS, parse_mixed_date
 from ledgerline.plans import enrich
 from ledgerline.plans.batch import Layout, medians_of_counts
-from ledgerline.plans.cleaning import (CLEAN_ORDER_COLUMNS, amount_counts, impute_amounts,
-                                       order_fields, unrecoverable, with_missing_as_null)
+from ledgerline.plans.cleaning import CLEAN_ORDER_COLUMNS, amount_counts, impute_amounts, order_fields
 from ledgerline.plans.reports import REVENUE_STATUS, UNKNOWN
 from ledgerline.sources.stored import read_batches, read_table, write_table
 
 REVENUE_TABLES = ("monthly_revenue", "category_performance")
 
 
-def _counters(batch: DataFrame, batch_id: int) -> DataFrame:
-    df = with_missing_as_null(batch)
-    lost = unrecoverable(df)
-    return df.agg(F.lit(batch_id).alias("batch_id"),
-                  F.count(F.lit(1)).alias("rows_received"),
-                  F.count_if(lost).alias("rows_dropped"),
-                  F.count_if(~lost & parse_mixed_date("order_date", ORDER_DATE_FORMATS).isNull())
-                   .alias("dates_unparsed"))
+def _counters(received: int, lines: DataFrame, batch_id: int) -> DataFrame:
+    """A batch's lines received, dropped and without a readable date; ``lines`` are its stored ones."""
+    total = F.lit(received).cast("long")
+    return lines.agg(F.lit(batch_id).alias("batch_id"),
+                     total.alias("rows_received"),
+                     (total - F.count("*")).alias("rows_dropped"),
+                     F.count_if(F.col("order_date").isNull()).alias("dates_unparsed"))
 
 
 def _parts(batch: DataFrame, key: str) -> DataFrame:
@@ -91,12 +88,13 @@ def start(spark: SparkSession, stream: DataFrame, out_dir: str, checkpoint_dir:
         raise ValueError("revenue tables need the catalog")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        lines = f"{out_dir}/lines/batch_id={batch_id}"
-        write_table(order_fields(batch), lines)
-        write_table(amount_counts(read_table(spark, lines)), f"{out_dir}/amount_counts/batch_id={batch_id}")
-        write_table(_counters(batch, batch_id), f"{out_dir}/counters/batch_id={batch_id}")
+        landed = Observation()  # counts while the lines are parsed: a second look would read the batch again
+        write_table(order_fields(batch.observe(landed, F.count("*").alias("rows"))), f"{out_dir}/lines/batch_id={batch_id}")
+        lines = read_table(spark, f"{out_dir}/lines/batch_id={batch_id}")
+        write_table(amount_counts(lines), f"{out_dir}/amount_counts/batch_id={batch_id}")
+        write_table(_counters(landed.get["rows"], lines, batch_id), f"{out_dir}/counters/batch_id={batch_id}")
         if revenue:
-            done = read_table(spark, lines).where(F.col("status") == REVENUE_STATUS)
+            done = lines.where(F.col("status") == REVENUE_STATUS)
             enriched = enrich.join_products(done, catalog)
             for name in revenue:
                 write_table(_PARTS[name](enriched), f"{out_dir}/parts/batch_id={batch_id}/{name}")

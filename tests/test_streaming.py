@@ -93,6 +93,23 @@ def test_order_stream_restarts_and_matches_batch(spark, scratch):
         == reports.category_performance(enriched).collect()
 
 
+def test_order_dates_are_read_once_per_landed_line(spark, scratch):
+    rows = order_rows()
+    land(spark, rows, ORDER_EXTRACT_SCHEMA, f"{scratch}/landing", 2)
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        reads.add(1)
+        return text
+
+    lines = order_source(spark, f"{scratch}/landing", 1).withColumn("order_date", counted("order_date"))
+    order_stream.start(spark, lines, f"{scratch}/out", f"{scratch}/chk").awaitTermination()
+    assert reads.value == len(rows)
+    counts = order_stream.running_counts(spark, f"{scratch}/out").first()
+    assert tuple(counts) == (len(rows), 1, 1)
+
+
 def test_customer_upserts_restart_and_match_batch(spark, scratch):
     rows = customer_rows()
     landing, table, chk = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/chk"
