@@ -8,6 +8,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from ledgerline.functions.text import MISSING_TOKENS, quoted
 from ledgerline.plans.cleaning import with_missing_as_null
+from ledgerline.sources.csv_pieces import read_in_pieces
 
 #: Marks the end of a row whose fields are counted.
 _END = "\x03end"
@@ -29,8 +30,8 @@ CATALOG_SCHEMA = StructType([StructField(c, StringType())
                              for c in ("product_id", "product_name", "category", "unit_price")])
 
 
-def _check_files(spark: SparkSession, path: str) -> None:
-    """Absent input, and a file without a single byte, are errors that name the path."""
+def _check_files(spark: SparkSession, path: str) -> int:
+    """Bytes of the largest file. Absent input, and a file without a single byte, are errors that name the path."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -42,6 +43,12 @@ def _check_files(spark: SparkSession, path: str) -> None:
     for file in files:
         if file.getLen() == 0:
             raise ValueError(f"file is empty: {file.getPath().toString()}")
+    return max(file.getLen() for file in files)
+
+
+def _piece_bytes(spark: SparkSession) -> int:
+    """How much of a file one task reads."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
 
 def _with_file_order(df: DataFrame) -> DataFrame:
@@ -84,10 +91,10 @@ def read_extract_csv(spark: SparkSession, path: str, schema: StructType = ORDER_
     Without ``line_no`` rows are numbered in file order, and without ``loaded_at``
     there is no landing time. A row with fewer fields than the header is filled up with nulls; one
     with more fails the read. Quoted fields may hold commas, quotes, tabs and
-    line breaks (``multiLine``), and outer whitespace is kept. A multi-line CSV
-    file cannot be split, so large extracts should arrive as many files.
+    line breaks (``multiLine``), and outer whitespace is kept. Spark reads a multi-line CSV
+    file in one task, so files above ``spark.sql.files.maxPartitionBytes`` are read in pieces instead.
     """
-    _check_files(spark, path)
+    largest = _check_files(spark, path)
     reader = spark.read.options(header=True, multiLine=True, escape='"', ignoreLeadingWhiteSpace=False,
                                 ignoreTrailingWhiteSpace=False)
     header = reader.csv(path).columns
@@ -96,11 +103,13 @@ def read_extract_csv(spark: SparkSession, path: str, schema: StructType = ORDER_
         raise ValueError(f"{path} lacks column(s) {', '.join(absent)}; its header reads {', '.join(header)}")
     odd = "_odd" + "_" * max(map(len, header))
     text = StructType([StructField(c, StringType()) for c in [*header, odd]])
-    df = _without_long_rows(
-        reader.schema(text).options(enforceSchema=False, mode="PERMISSIVE", columnNameOfCorruptRecord=odd).csv(path),
-        header, odd)
-    if "line_no" in schema.fieldNames() and "line_no" not in header:
-        df = _with_file_order(df)
+    numbered = "line_no" in schema.fieldNames() and "line_no" not in header
+    if largest > _piece_bytes(spark):
+        rows = read_in_pieces(spark, path, text, odd, "line_no" if numbered else None)
+    else:
+        rows = reader.schema(text).options(enforceSchema=False, mode="PERMISSIVE", columnNameOfCorruptRecord=odd).csv(path)
+        rows = _with_file_order(rows) if numbered else rows
+    df = _without_long_rows(rows, header, odd)
     if "loaded_at" in schema.fieldNames() and "loaded_at" not in header:
         df = df.withColumn("loaded_at", F.lit(None).cast("timestamp"))
     extra = [c for c in header if c not in schema.fieldNames()]

@@ -7,7 +7,7 @@ import pytest
 
 from ledgerline.plans.cleaning import clean_customers
 from ledgerline.sources import stored
-from ledgerline.sources.csv import CUSTOMER_EXTRACT_SCHEMA, read_extract_csv
+from ledgerline.sources.csv import CUSTOMER_EXTRACT_SCHEMA, ORDER_EXTRACT_SCHEMA, read_extract_csv
 
 HEADER = "order_id,customer_id,product,amount,order_date,status,line_no,loaded_at\n"
 
@@ -158,3 +158,41 @@ def test_a_stopped_write_is_neither_read_nor_in_the_way(spark, scratch):
     assert stored.read_table(spark, f"{scratch}/table").count() == 1
     stored.write_table(two, f"{scratch}/table")
     assert stored.read_table(spark, f"{scratch}/table").count() == 2
+
+
+def _in_pieces(spark, path, schema, size):
+    """Rows of a CSV delivery read by many tasks, each taking ``size`` bytes, and how many tasks there were."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    try:
+        df = read_extract_csv(spark, path, schema)
+        return df.collect(), df.rdd.getNumPartitions()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize("size", [70, 500])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_file_is_read_by_many_tasks_with_the_same_rows(spark, scratch, size, line_end):
+    # Made-up fields: line breaks, doubled and stray quotes, commas, short rows and a record longer than several pieces.
+    odd = ['"a\nb"', '"x ""y""\n\n, ""\n"', 'tall 5" pipe', '"q"z', '""', '" \n"', "é", '"' + "long\nfield, " * 15 + '"', "\tt "]
+    for name, shift in (("b", 0), ("a", 5)):
+        rows = [",".join([f"C{i}", odd[(i + shift) % len(odd)], odd[i * i % len(odd)], "N/A", f"2024-1-{i % 28 + 1}"][:3 if i % 10 == 9 else 5])
+                for i in range(20)]
+        write(f"{scratch}/in/{name}.csv", "customer_id,name,email,region,signup_date\n".replace("\n", line_end)
+              + "".join(r + line_end + (line_end if i == 7 else "") for i, r in enumerate(rows)))
+    whole = read_extract_csv(spark, f"{scratch}/in", CUSTOMER_EXTRACT_SCHEMA).orderBy("line_no").collect()
+    pieces, tasks = _in_pieces(spark, f"{scratch}/in", CUSTOMER_EXTRACT_SCHEMA, size)
+    assert len(whole) == 40 and tasks > 4
+    assert [r[:5] for r in sorted(pieces, key=lambda r: r.line_no)] == [r[:5] for r in whole]
+    assert len({r.line_no for r in pieces}) == 40
+
+
+def test_pieces_of_a_large_file_keep_its_checks(spark, scratch):
+    write(f"{scratch}/long.csv", HEADER + "O1,C1,p,1,2021-7-4,done,1,2021-07-04T00:00:00Z\n" * 9
+          + "O1,C1,p,1,2021-7-4,done,1,2021-07-04T00:00:00Z,extra\n")
+    with pytest.raises(Exception, match="more fields"):
+        _in_pieces(spark, f"{scratch}/long.csv", ORDER_EXTRACT_SCHEMA, 50)
+    write(f"{scratch}/two/a.csv", HEADER + "O1,C1,p,1,2021-7-4,done,1,2021-07-04T00:00:00Z\n" * 3)
+    write(f"{scratch}/two/b.csv", "O1,C1,p,1,2021-7-4,done,1,2021-07-04T00:00:00Z\n" * 3)
+    with pytest.raises(Exception, match="b.csv has another header"):
+        _in_pieces(spark, f"{scratch}/two", ORDER_EXTRACT_SCHEMA, 50)
