@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import (ORDER_DATE_FORMATS, SIGNUP_DATE_FORMATS, clean_text,
                                   coerce_boolean, is_valid_email, missing_to_null,
                                   normalize_email, normalize_status, parse_amount,
-                                  parse_mixed_date, usd)
+                                  parse_mixed_date, strip_unicode, usd)
 
 
 def one_col(spark, values, expr, dtype="string"):
@@ -28,6 +28,12 @@ def test_trim_removes_unicode_whitespace(spark):
     assert got == ["Ada", "Bo", None, "a b", None, "x"]
 
 
+def test_trim_equals_python_strip(spark):
+    ends = ["", " ", "\t", "\x1f", "\x7f", "\x85", "\u00a0", "\u00e9", "\u3000", "\u200b", "!", "~"]
+    values = [a + "b c" + z for a in ends for z in ends] + ends
+    assert one_col(spark, values, strip_unicode) == [v.strip() for v in values]
+
+
 def test_email_normalized_and_flagged(spark):
     values = [" A@B.C ", "a@@b.c", "@.", "a.b@c", "a@b.c@d", None, "", "nodomain"]
     emails = one_col(spark, values, normalize_email)
